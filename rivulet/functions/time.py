@@ -25,4 +25,10 @@ def epoch_millis_to_utc_ntz(ms: Column) -> Column:
     """
     millis = ms.cast("bigint")
     secs = F.floor(millis / F.lit(1000))
-    return F.timestampadd("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def utc_moment(moment) -> Column:
+    """A ``datetime`` read as UTC wall time, as a TIMESTAMP instant."""
+    text = moment.strftime("%Y-%m-%d %H:%M:%S") + "+00:00"
+    return F.to_timestamp(F.lit(text), "yyyy-MM-dd HH:mm:ssXXX")

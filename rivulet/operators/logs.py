@@ -45,8 +45,8 @@ _BLANK = r"(?U)^\s*$"
 def parse_logs(raw: DataFrame) -> DataFrame:
     """Parse every raw line and classify it; one row per input row.
 
-    Adds ``reason`` (NULL for valid records), ``mid``, ``is_new_in`` (text of
-    ``common.is_new``), ``claim`` (the record claims a first visit), the member texts
+    Adds ``reason`` (NULL for valid records), ``mid`` and ``is_new_in`` (text of
+    ``common.is_new``; both NULL on rejects), ``claim`` (the record claims a first visit), the member texts
     ``start``, ``page``, ``actions``, ``ts``, the ``common`` variant, ``displays``
     (ARRAY<VARIANT>), ``n_displays`` and ``route`` (NULL for rejects). Raw columns are
     kept, including ``value``.
@@ -73,8 +73,8 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     out = parsed.select(
         "*",
         reason.alias("reason"),
-        F.when(key_ok, F.try_variant_get(common, "$.mid", "string")).alias("mid"),
-        is_new_in.alias("is_new_in"),
+        F.when(reason.isNull(), F.try_variant_get(common, "$.mid", "string")).alias("mid"),
+        F.when(reason.isNull(), is_new_in).alias("is_new_in"),
         common.alias("common"),
         r["start"].alias("start"),
         r["page"].alias("page"),

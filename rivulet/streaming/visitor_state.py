@@ -1,0 +1,62 @@
+"""New-visitor repair over a stream, with the per-device claim kept in streaming state.
+
+Only records that claim a first visit enter the stateful step; every other valid record
+passes straight through with its flag, and rejects never reach it. The state per device
+is the ``seq`` of its kept claim. It never expires: a device is new once, ever, so a
+timeout would change results. Use the RocksDB state store provider for large device
+counts; the shuffle partition count is fixed by the first checkpoint.
+
+Within one micro-batch a device's claims can arrive in several Arrow chunks and in any
+order, so the lowest ``seq`` is found over all of them before anything is emitted; only
+that device's claims of that micro-batch are held. Stream equals batch when micro-batches
+follow arrival order, which a topic source guarantees per partition.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rivulet.operators import logs as L
+
+STATE_SCHEMA = "first_seq LONG"
+OUTPUT_SCHEMA = "seq LONG, mid STRING, is_new STRING"
+
+
+def repair_claims(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the flags of one device's claims in one micro-batch.
+
+    With a stored claim every new claim becomes "0". Otherwise the lowest ``seq`` of the
+    micro-batch keeps "1", the rest become "0", and that ``seq`` is stored.
+    """
+    (mid,) = key
+    if state.exists:
+        for chunk in chunks:
+            yield pd.DataFrame({"seq": chunk["seq"].to_numpy(), "mid": mid, "is_new": "0"})
+        return
+    seqs = np.concatenate([chunk["seq"].to_numpy() for chunk in chunks])
+    if seqs.size == 0:
+        return
+    first = int(seqs.min())
+    state.update((first,))
+    yield pd.DataFrame({"seq": seqs, "mid": mid, "is_new": np.where(seqs == first, "1", "0")})
+
+
+def repair_stream(parsed: DataFrame) -> DataFrame:
+    """Repaired flags of a parsed log stream: ``seq, mid, is_new`` per valid record."""
+    # Ship the state function by value so Python workers need not import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    valid = L.valid_records(parsed)
+    claims = valid.where(F.col("claim")).select("mid", "seq")
+    decided = claims.groupBy("mid").applyInPandasWithState(
+        repair_claims, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    others = valid.where(~F.col("claim")).select("seq", "mid", F.col("is_new_in").alias("is_new"))
+    return decided.unionByName(others)
