@@ -59,7 +59,8 @@ def classify_changes(feed: DataFrame) -> DataFrame:
     live = feed.where(F.col("value").isNotNull())
     parts = F.split(F.col("topic"), r"\.", -1)
     msg = F.from_json(F.col("value"), CHANGE_SCHEMA, PERMISSIVE)
-    out = live.withColumn("_msg", msg).select(
+    # One-element explode: filters on parsed fields stay above the parse (see parse_logs).
+    out = live.select("*", F.explode(F.array(msg)).alias("_msg")).select(
         "*",
         F.get(parts, 0).alias("server"),
         F.get(parts, 1).alias("database"),

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import PERMISSIVE, variant_array, variant_is_missing, variant_text
+from rivulet.workspace import checkpoint_root
 
 # Known members of an app-log record. `common` and `displays` stay VARIANT so their JSON
 # types can be checked; the other members are read as STRING, which yields a string as
@@ -42,17 +43,15 @@ ROUTE_TOPICS = {"start": START_TOPIC, "display": DISPLAY_TOPIC, "page": PAGE_TOP
 _BLANK = r"(?U)^\s*$"
 
 
-def parse_logs(raw: DataFrame) -> DataFrame:
-    """Parse every raw line and classify it; one row per input row.
+# The members that decide validity and the device's claim; enough for the claim pass.
+CLAIM_SCHEMA = "common VARIANT, displays VARIANT, _corrupt_record STRING"
 
-    Adds ``reason`` (NULL for valid records), ``mid`` and ``is_new_in`` (text of
-    ``common.is_new``; both NULL on rejects), ``claim`` (the record claims a first visit), the member texts
-    ``start``, ``page``, ``actions``, ``ts``, the ``common`` variant, ``displays``
-    (ARRAY<VARIANT>), ``n_displays`` and ``route`` (NULL for rejects). Raw columns are
-    kept, including ``value``.
-    """
-    rec = F.from_json(F.col("value"), LOG_SCHEMA, PERMISSIVE)
-    parsed = raw.withColumn("_rec", rec)
+
+def _parse(raw: DataFrame, schema: str) -> DataFrame:
+    rec = F.from_json(F.col("value"), schema, PERMISSIVE)
+    # The parse sits in a one-element explode: filters on fields derived from it then
+    # stay above it instead of being pushed down with a copy of the parse each.
+    parsed = raw.select("*", F.explode(F.array(rec)).alias("_rec"))
     r = F.col("_rec")
     common = r["common"]
     mid_v = F.try_variant_get(common, "$.mid", "variant")
@@ -69,28 +68,49 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     )
     n_displays = F.when(displays.isNull(), F.lit(0)).otherwise(F.size(displays))
     is_new_in = variant_text(F.try_variant_get(common, "$.is_new", "variant"))
-
+    members = [
+        r[name].alias(name) for name in ("start", "page", "actions", "ts") if f"{name} STRING" in schema
+    ]
     out = parsed.select(
         "*",
         reason.alias("reason"),
         F.when(reason.isNull(), F.try_variant_get(common, "$.mid", "string")).alias("mid"),
         F.when(reason.isNull(), is_new_in).alias("is_new_in"),
         common.alias("common"),
-        r["start"].alias("start"),
-        r["page"].alias("page"),
-        r["actions"].alias("actions"),
-        r["ts"].alias("ts"),
+        *members,
         displays.alias("displays"),
         n_displays.cast("int").alias("n_displays"),
     ).drop("_rec")
+    claim = F.col("reason").isNull() & F.coalesce(F.col("is_new_in") == F.lit("1"), F.lit(False))
+    return out.withColumn("claim", claim)
+
+
+def parse_logs(raw: DataFrame) -> DataFrame:
+    """Parse every raw line and classify it; one row per input row.
+
+    Adds ``reason`` (NULL for valid records), ``mid`` and ``is_new_in`` (text of
+    ``common.is_new``; both NULL on rejects), ``claim`` (the record claims a first visit),
+    the member texts ``start``, ``page``, ``actions``, ``ts``, the ``common`` variant,
+    ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route`` (NULL for rejects). Raw
+    columns are kept, including ``value``.
+    """
+    out = _parse(raw, LOG_SCHEMA)
     route = (
         F.when(F.col("reason").isNotNull(), F.lit(None).cast("string"))
         .when(F.coalesce(F.length("start"), F.lit(0)) > 0, F.lit("start"))
         .when(F.col("n_displays") > 0, F.lit("display"))
         .otherwise(F.lit("page"))
     )
-    claim = F.col("reason").isNull() & F.coalesce(F.col("is_new_in") == F.lit("1"), F.lit(False))
-    return out.withColumn("claim", claim).withColumn("route", route)
+    return out.withColumn("route", route)
+
+
+def first_claims(raw: DataFrame) -> DataFrame:
+    """Each device's first new-visitor claim straight from raw lines: ``mid, first_seq``.
+
+    Reads only the members that decide validity and the claim, so this pass skips
+    copying the launch, page and action payloads.
+    """
+    return claim_winners(_parse(raw, CLAIM_SCHEMA))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -113,18 +133,38 @@ def claim_winners(valid: DataFrame) -> DataFrame:
     return valid.groupBy("mid").agg(first).where(F.col("first_seq").isNotNull())
 
 
-def repair_new_visitor(valid: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+# Most kept claims joined back by broadcasting them: a (seq, flag) pair is about 16 bytes,
+# so the broadcast stays near 32 MB. Beyond it only claim records are shuffled.
+BROADCAST_CLAIMS_LIMIT = 2_000_000
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage in the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def repair_new_visitor(
+    valid: DataFrame, winners: DataFrame | None = None, broadcast_limit: int = BROADCAST_CLAIMS_LIMIT
+) -> DataFrame:
     """Add ``is_new`` (repaired flag text) and ``repaired`` (flag changed from 1 to 0).
 
-    The winners are joined back on ``seq``, which is unique and evenly spread, instead of
-    on the skewed device id; adaptive execution broadcasts them when they turn out small.
-    ``winners`` may be given (``first_seq`` column) when claims were decided elsewhere,
-    for example against streaming state.
+    A claim keeps "1" when its ``seq`` is its device's first claim. The kept claims are
+    materialized once and counted: up to ``broadcast_limit`` they are broadcast, so no
+    record moves. Past it, only records that claim are shuffled, on ``seq`` (unique and
+    evenly spread, unlike the device id); all other records bypass the join. ``winners``
+    (with ``first_seq``) may be given when claims were decided elsewhere, for example
+    against streaming state.
     """
     if winners is None:
         winners = claim_winners(valid)
-    keep = winners.select(F.col("first_seq").alias("seq"), F.lit(True).alias("_kept"))
-    joined = valid.join(keep, "seq", "left")
+    keep = materialized(winners.select(F.col("first_seq").alias("seq"), F.lit(True).alias("_kept")))
+    if keep.count() <= broadcast_limit:
+        joined = valid.join(F.broadcast(keep), "seq", "left")
+    else:
+        claims = valid.where(F.col("claim")).join(keep, "seq", "left")
+        others = valid.where(~F.col("claim")).withColumn("_kept", F.lit(None).cast("boolean"))
+        joined = claims.unionByName(others)
     won = F.coalesce(F.col("_kept"), F.lit(False))
     is_new = F.when(F.col("claim") & ~won, F.lit("0")).otherwise(F.col("is_new_in"))
     return joined.withColumn("is_new", is_new).withColumn("repaired", F.col("claim") & ~won).drop("_kept")
@@ -139,18 +179,12 @@ def _patched_common(common: Column, flag: Column) -> Column:
     return F.to_variant_object(patched)
 
 
-def common_out(repaired: DataFrame) -> Column:
-    """The ``common`` variant as emitted: patched only where the repair changed the flag."""
-    return F.when(F.col("repaired"), _patched_common(F.col("common"), F.col("is_new"))).otherwise(
-        F.col("common")
-    )
-
-
 def whole_record_json(repaired: DataFrame) -> Column:
     """The whole record as JSON text, every member kept, with the repaired flag.
 
-    The line is re-read as MAP<STRING, VARIANT> so unknown members survive with their JSON
-    types, and the output is strict JSON even when the line used single quotes.
+    A line whose flag is unchanged and that has no single quote is already strict JSON
+    and is kept as sent. Otherwise it is re-read as MAP<STRING, VARIANT>, so unknown
+    members survive with their JSON types, patched, and written as strict JSON.
     """
     as_map = F.from_json(F.col("value"), "MAP<STRING, VARIANT>", PERMISSIVE)
     patched = F.transform_values(
@@ -159,7 +193,44 @@ def whole_record_json(repaired: DataFrame) -> Column:
             v
         ),
     )
-    return F.to_json(patched)
+    as_sent = ~F.col("repaired") & (F.instr(F.col("value"), "'") == 0)
+    return F.when(as_sent, F.col("value")).otherwise(F.to_json(patched))
+
+
+def _json_string(text: Column) -> Column:
+    """A string as a JSON string literal (quoted and escaped)."""
+    return F.to_json(text.cast("variant"))
+
+
+def _member(name: str, json_text: Column) -> Column:
+    """``,"name":<json>`` or an empty string when the member is missing."""
+    return F.coalesce(F.concat(F.lit(f',"{name}":'), json_text), F.lit(""))
+
+
+def display_parent_json() -> dict[str, Column]:
+    """Per-record JSON pieces shared by all impression rows of a display record.
+
+    ``common`` (with the repaired flag) and the ``actions``, ``page`` and ``ts`` texts are
+    serialized once per record rather than once per element.
+    """
+    repaired = F.col("repaired")
+    common = F.when(repaired, _patched_common(F.col("common"), F.col("is_new"))).otherwise(F.col("common"))
+    return {
+        "_common_json": F.to_json(common),
+        "_members_json": F.concat(
+            _member("actions", _json_string(F.col("actions"))),
+            _member("page", _json_string(F.col("page"))),
+            _member("ts", _json_string(F.col("ts"))),
+        ),
+    }
+
+
+def display_value(element: Column) -> Column:
+    """``{common, actions, page, ts, displays}`` for one element, from the parent pieces."""
+    element_json = F.when(variant_is_missing(element), F.lit(None).cast("string")).otherwise(F.to_json(element))
+    return F.concat(
+        F.lit('{"common":'), F.col("_common_json"), F.col("_members_json"), _member("displays", element_json), F.lit("}")
+    )
 
 
 def start_rows(repaired: DataFrame) -> DataFrame:
@@ -186,22 +257,15 @@ def display_rows(repaired: DataFrame) -> DataFrame:
     where ``actions``, ``page`` and ``ts`` are JSON strings holding the members' text
     and ``displays`` is the single element. Repeats and null elements are kept.
     """
-    rows = repaired.where(F.col("route") == F.lit("display"))
+    rows = repaired.where(F.col("route") == F.lit("display")).withColumns(display_parent_json())
     exploded = rows.select("*", F.posexplode("displays").alias("_pos", "_elem")).drop("displays")
     elem = F.col("_elem")
     elem = F.when(variant_is_missing(elem), F.lit(None).cast("variant")).otherwise(elem)
     exploded = exploded.withColumn("element_v", elem).withColumn("pos", (F.col("_pos") + 1).cast("int"))
-    value = F.to_json(
-        F.struct(
-            common_out(exploded).alias("common"),
-            F.col("actions").alias("actions"),
-            F.col("page").alias("page"),
-            F.col("ts").alias("ts"),
-            F.col("element_v").alias("displays"),
-        )
-    )
-    return exploded.withColumn("element", F.to_json(F.col("element_v"))).withColumn("value", value).drop(
-        "_pos", "_elem"
+    return (
+        exploded.withColumn("element", F.to_json(F.col("element_v")))
+        .withColumn("value", display_value(F.col("element_v")))
+        .drop("_pos", "_elem", "_common_json", "_members_json")
     )
 
 
@@ -217,19 +281,8 @@ def cleaned_rows(parsed: DataFrame, winners: DataFrame | None = None) -> DataFra
     if winners is None:
         winners = claim_winners(parsed)
     rep = repair_new_visitor(parsed, winners)
-    common = common_out(rep)
-
-    def display_value(e: Column) -> Column:
-        e = F.when(variant_is_missing(e), F.lit(None).cast("variant")).otherwise(e)
-        return F.to_json(
-            F.struct(
-                common.alias("common"),
-                F.col("actions").alias("actions"),
-                F.col("page").alias("page"),
-                F.col("ts").alias("ts"),
-                e.alias("displays"),
-            )
-        )
+    is_display = F.col("route") == F.lit("display")
+    rep = rep.withColumns({k: F.when(is_display, v) for k, v in display_parent_json().items()})
 
     per_element = F.transform(
         F.col("displays"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import collector as R
 from rivulet.operators import logs as L
 from rivulet.sources.sinks import read_text_archive, write_text_archive
-from rivulet.sources.tables import COLLECTOR_HITS, read_table, with_table_position
+from rivulet.sources.tables import COLLECTOR_HITS, read_table, spread, with_table_position
 from rivulet.sources.topics import land_in_order
 from rivulet.workspace import run_folder
 
@@ -28,7 +28,7 @@ ARRIVAL_ORDER = ["received_at", "file_name", "row_index"]
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """The request table with each row's table position."""
-    return with_table_position(read_table(spark, root, COLLECTOR_HITS))
+    return spread(with_table_position(read_table(spark, root, COLLECTOR_HITS, balance=False)))
 
 
 def request_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def requests_to_detail_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "requests_to_detail_job")
     landed = land_raw_lines(spark, root, f"{folder}/ods_base_log")
     write_text_archive(R.with_archive_day(landed), f"{folder}/archive")
-    out = L.cleaned_rows(L.parse_logs(landed))
+    out = L.cleaned_rows(L.parse_logs(landed), L.first_claims(landed))
     return out.select("topic", "seq", "pos", "mid", "is_new", "reason")
 
 

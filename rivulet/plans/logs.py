@@ -29,9 +29,14 @@ def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
     return L.parse_logs(read_table(spark, root, RAW_APP_LOGS))
 
 
+def claims(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's first new-visitor claim: ``mid, first_seq``."""
+    return L.first_claims(read_table(spark, root, RAW_APP_LOGS))
+
+
 def repaired_logs(spark: SparkSession, root: str) -> DataFrame:
     """Valid records with the repaired new-visitor flag."""
-    return L.repair_new_visitor(L.valid_records(parsed_logs(spark, root)))
+    return L.repair_new_visitor(L.valid_records(parsed_logs(spark, root)), claims(spark, root))
 
 
 def log_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +155,7 @@ def log_page_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_output(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the log cleaning (start, display, page and rejects) with ``topic``."""
-    return L.cleaned_rows(parsed_logs(spark, root))
+    return L.cleaned_rows(parsed_logs(spark, root), claims(spark, root))
 
 
 def log_cleaning_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -254,13 +259,15 @@ def visitor_claim_state(spark: SparkSession, root: str) -> DataFrame:
 def new_visitor_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Records whose flag the repair changed from 1 to 0, with the device's kept claim.
 
-    The join on the device id is skew-prone when one device holds many corrections;
-    adaptive execution splits such partitions, and the winners side has one row per device.
+    The kept claims (one row per device) are broadcast when their count is small; past
+    that, the join on the device id relies on adaptive execution to split a device with
+    very many corrections, since the other side holds one row per device.
     """
     valid = L.valid_records(parsed_logs(spark, root))
-    winners = L.claim_winners(valid)
+    winners = L.materialized(claims(spark, root))
     fixed = L.repair_new_visitor(valid, winners).where(F.col("repaired"))
-    return fixed.join(winners, "mid").select("seq", "mid", F.col("first_seq").alias("winner_seq"), "route")
+    side = F.broadcast(winners) if winners.count() <= L.BROADCAST_CLAIMS_LIMIT else winners
+    return fixed.join(side, "mid").select("seq", "mid", F.col("first_seq").alias("winner_seq"), "route")
 
 
 def log_reject_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +314,7 @@ def log_repair_partition_order(spark: SparkSession, root: str) -> DataFrame:
     by_partition = L.repair_new_visitor(valid, winners).select(
         "seq", "kafka_partition", "kafka_offset", "mid", "is_new_in", F.col("is_new").alias("is_new")
     )
-    by_seq = L.repair_new_visitor(valid).select("seq", F.col("is_new").alias("_seq_order_flag"))
+    by_seq = L.repair_new_visitor(valid, claims(spark, root)).select("seq", F.col("is_new").alias("_seq_order_flag"))
     return by_partition.join(by_seq, "seq").withColumn(
         "agrees", F.col("is_new").eqNullSafe(F.col("_seq_order_flag"))
     ).drop("_seq_order_flag")

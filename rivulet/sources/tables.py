@@ -19,9 +19,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, balance: bool = True) -> DataFrame:
+    """Batch read of one landed table, spread over the cluster when the scan is narrow."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if balance else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when its scan yields fewer partitions than the session's cores.
+
+    A Parquet file is split by row groups, so a small table with one big row group is
+    read by a single task; the per-row JSON work that follows would then use one core.
+    Large tables already yield many partitions and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def with_table_position(df: DataFrame) -> DataFrame:

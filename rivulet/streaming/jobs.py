@@ -83,7 +83,7 @@ class LogCleaningJob:
         batch = batch.persist()
         try:
             parsed = L.parse_logs(batch)
-            winners = L.claim_winners(parsed)
+            winners = L.first_claims(batch)
             known = _read_or_none(spark, self.state, "mid STRING, first_seq BIGINT, batch_id BIGINT")
             if known is not None:
                 earlier = known.where(F.col("batch_id") < F.lit(batch_id)).select("mid")

@@ -326,3 +326,25 @@ def test_partition_order_repair_keeps_one_claim(spark, small):
     rows = P.log_repair_partition_order(spark, small).collect()
     per_mid = Counter(r.mid for r in rows if r.is_new == "1")
     assert per_mid and max(per_mid.values()) == 1
+
+
+def test_repair_paths_agree(spark, small):
+    parsed = P.parsed_logs(spark, small)
+    winners = P.claims(spark, small)
+    valid = L.valid_records(parsed)
+    cols = ["seq", "is_new", "repaired"]
+    broadcast = L.repair_new_visitor(valid, winners).select(*cols)
+    shuffled = L.repair_new_visitor(valid, winners, broadcast_limit=0).select(*cols)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_log_plan_has_no_python_and_keeps_the_parse_single(spark, small):
+    df = P.cleaning_output(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    scan = P.read_table(spark, small, "raw_app_logs")
+    optimized = L.valid_records(L.parse_logs(scan))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in optimized.splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)
