@@ -180,14 +180,6 @@ def log_detail_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def topic_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned rows written to one destination per topic; rows per topic and value read back."""
-    path = run_folder(spark, "topic_sink")
-    write_topics(cleaning_output(spark, root).select("topic", "value"), path)
-    stored = read_topics(spark, path, "value STRING, topic STRING")
-    return stored.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("count"))
-
-
 def new_visitors_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Records that keep the repaired new-visitor flag, per arrival day."""
     kept = repaired_logs(spark, root).where(F.col("is_new") == F.lit("1"))

@@ -76,6 +76,15 @@ def log_cleaning_job(spark: SparkSession, root: str) -> DataFrame:
     return job.read_output(spark)
 
 
+def topic_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows written by the streaming job to one folder per topic, across a restart.
+
+    Returns, per topic and value text, how many rows the destinations hold.
+    """
+    written = log_cleaning_job(spark, root)
+    return written.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
 def _fixed_moment(spark: SparkSession, folder: str, moment) -> F.Column:
     """The start moment stored with the job, written on first start and read on restarts."""
     path = f"{folder}/start_moment"

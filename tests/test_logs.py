@@ -311,15 +311,12 @@ def test_resend_duplicates(spark, case):
     assert sorted(tuple(r) for r in P.log_resend_duplicates(spark, root).collect()) == exp
 
 
-def test_partitioned_write_and_topic_sink(spark, small):
+def test_partitioned_write(spark, small):
     rows = Counter((r.topic, r.day) for r in P.cleaning_output(spark, small).withColumn(
         "day", F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM-dd")
     ).collect())
     got = {(r.topic, r.day): r.rows for r in P.log_detail_partitioned_write(spark, small).collect()}
     assert got == dict(rows)
-    sink = {(r.topic, r.value): r["count"] for r in P.topic_sink(spark, small).collect()}
-    exp = Counter((r.topic, r.value) for r in P.cleaning_output(spark, small).collect())
-    assert sink == dict(exp)
 
 
 def test_partition_order_repair_keeps_one_claim(spark, small):
