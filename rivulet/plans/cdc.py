@@ -213,19 +213,25 @@ def cdc_snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _copy_groups(messages: DataFrame) -> DataFrame:
-    """First arrival of every set of identical messages (topic, key with nulls equal, text)."""
-    return messages.groupBy("topic", "msg_key", "value").agg(F.min("seq").alias("first_seq"))
+def _repeated_groups(messages: DataFrame) -> DataFrame:
+    """Sets of identical messages (topic, key with nulls equal, text) seen more than once,
+    with their first arrival."""
+    groups = messages.groupBy("topic", "msg_key", "value").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies")
+    )
+    return groups.where(F.col("copies") > 1).drop("copies")
 
 
 def cdc_redelivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered again: an earlier message has the same topic, key and text.
 
-    The first arrival of each copy group comes from a map-side-combined ``min``; joining it
-    back needs a null-safe key match, and adaptive execution splits a hot copy group.
+    Copy groups come from a map-side-combined aggregate; only groups seen more than once
+    are joined back (null-safe on the key), so the join side is small when redeliveries
+    are rare and adaptive execution can broadcast it; a hot copy group is split by the
+    skew-join handling.
     """
     live = feed(spark, root).where(F.col("value").isNotNull())
-    first = _copy_groups(live).withColumnsRenamed({"topic": "_t", "msg_key": "_k", "value": "_v"})
+    first = _repeated_groups(live).withColumnsRenamed({"topic": "_t", "msg_key": "_k", "value": "_v"})
     cond = (
         (F.col("topic") == F.col("_t"))
         & F.col("msg_key").eqNullSafe(F.col("_k"))

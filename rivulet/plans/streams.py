@@ -1,9 +1,10 @@
 """Streaming jobs run end to end over the landed tables.
 
-Each function lands a table as a file-backed topic (in arrival order, in segments), runs
-the streaming job over the first half, stops, lands the second half and restarts from the
-same checkpoint, then returns what the job wrote. On a cluster the same jobs read Kafka
-and run continuously; the split run shows that a restart neither loses nor repeats rows.
+Each function lands a table as a file-backed topic in arrival order, segment by segment;
+after each segment the streaming job starts from its checkpoint, processes what is new
+and stops. It then returns what the job wrote. On a cluster the same jobs read Kafka and
+run continuously; the stop-and-restart runs show that a restart neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
@@ -16,22 +17,24 @@ from rivulet.operators import logs as L
 from rivulet.functions.time import utc_moment
 from rivulet.plans.cdc import START_MOMENT
 from rivulet.sources.tables import BINLOG_FEED, RAW_APP_LOGS, read_table
-from rivulet.sources.topics import land_segments, read_topic_stream
+from rivulet.sources.topics import land_segment, read_topic_stream, segment_bounds
 from rivulet.streaming.jobs import CurrentTableJob, LogCleaningJob, run_file_sink
 from rivulet.streaming.visitor_state import repair_stream
 from rivulet.workspace import run_folder
 
-# Segments landed before and after the restart.
-SEGMENTS_PER_RUN = 2
+# Segments landed one after another; the job stops and restarts after each one.
+SEGMENTS = 3
 
 
-def _in_two_runs(spark: SparkSession, table: DataFrame, topic: str, run) -> None:
-    """Land ``table`` in two halves by ``seq`` and call ``run()`` after each half."""
-    (median,) = table.approxQuantile("seq", [0.5], 0.001)
-    land_segments(table.where(F.col("seq") < F.lit(median)), topic, SEGMENTS_PER_RUN)
-    run()
-    land_segments(table.where(F.col("seq") >= F.lit(median)), topic, SEGMENTS_PER_RUN)
-    run()
+def _in_runs(spark: SparkSession, table: DataFrame, topic: str, run) -> None:
+    """Land ``table`` in ``seq`` order, segment by segment, calling ``run()`` after each.
+
+    Each call starts the job from its checkpoint, takes what was landed since the last
+    run as one micro-batch, and stops.
+    """
+    for low, high in segment_bounds(table, SEGMENTS):
+        land_segment(table, topic, low, high)
+        run()
 
 
 def topic_source(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +47,7 @@ def topic_source(spark: SparkSession, root: str) -> DataFrame:
         stream = read_topic_stream(spark, topic, table.schema).select("seq", "value")
         run_file_sink(stream, sink, f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
 
 
@@ -58,7 +61,7 @@ def new_visitor_repair_stream(spark: SparkSession, root: str) -> DataFrame:
         parsed = L.parse_logs(read_topic_stream(spark, topic, table.schema))
         run_file_sink(repair_stream(parsed), sink, f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return spark.read.schema("seq BIGINT, mid STRING, is_new STRING").parquet(sink)
 
 
@@ -72,7 +75,7 @@ def log_cleaning_job(spark: SparkSession, root: str) -> DataFrame:
     def run():
         job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return job.read_output(spark)
 
 
@@ -109,7 +112,7 @@ def db_change_capture_job(spark: SparkSession, root: str) -> DataFrame:
         shop = C.filter_changes(latest, ["shop"])
         run_file_sink(C.envelope_full(shop).select("seq", "value"), sink, f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
 
 
@@ -124,7 +127,7 @@ def table_change_capture_job(spark: SparkSession, root: str) -> DataFrame:
         cate = C.only_table(changes, "test", "cate_info")
         run_file_sink(C.envelope_after(cate), sink, f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
 
 
@@ -149,7 +152,7 @@ def cdc_current_table_stream(spark: SparkSession, root: str) -> DataFrame:
     def run():
         job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return job.read_current(spark).select("id", "price", "sku_name", "last_seq")
 
 
@@ -176,5 +179,5 @@ def change_feed_to_current_tables_job(spark: SparkSession, root: str) -> DataFra
     def run():
         job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
 
-    _in_two_runs(spark, table, topic, run)
+    _in_runs(spark, table, topic, run)
     return job.read_current(spark).select("table_name", "id", "row_json", "last_seq")

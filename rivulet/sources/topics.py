@@ -2,8 +2,8 @@
 
 Offline, a topic is a folder of Parquet files. Landing writes rows in arrival order and
 numbers them with a dense arrival position; streaming reads the folder with the file
-source, one or more files per micro-batch, in the order the files were landed. With
-Spark's Kafka connector the same jobs read ``format("kafka")`` instead.
+source in the order the files were landed. With Spark's Kafka connector the same jobs
+read :func:`read_kafka_stream` instead.
 """
 
 from __future__ import annotations
@@ -35,25 +35,60 @@ def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFr
     )
 
 
-def land_segments(df: DataFrame, path: str, segments: int, order_col: str = "seq") -> list[int]:
-    """Land ``df`` as ``segments`` files in ``order_col`` order, one write per segment.
+def segment_bounds(df: DataFrame, segments: int, order_col: str = "seq") -> list[tuple]:
+    """``(low, high)`` ranges of ``order_col`` that split ``df`` into about equal segments.
 
-    Each segment is written after the previous one, so the file source, which takes files
-    oldest first, replays the rows in order with one segment per micro-batch. Returns the
-    segment boundaries. This stands in for a topic's retained log.
+    Only ``segments - 1`` approximate quantiles reach the driver. ``None`` leaves a side open.
     """
-    bounds = df.approxQuantile(order_col, [i / segments for i in range(1, segments)], 0.001)
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order_col) >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col(order_col) < F.lit(hi))
-        part.sortWithinPartitions(order_col).coalesce(1).write.mode("append").parquet(path)
-    return [int(b) for b in bounds]
-
-
-def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Read a landed topic folder as a stream, ``files_per_trigger`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    cuts = df.approxQuantile(order_col, [i / segments for i in range(1, segments)], 0.001)
+    edges = [None, *sorted(set(cuts)), None]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def land_segment(df: DataFrame, path: str, low, high, order_col: str = "seq") -> None:
+    """Append the rows with ``low <= order_col < high`` to a topic folder.
+
+    One write per segment, with the DataFrame's own parallelism. The file source takes
+    files oldest first, so segments landed one after another are replayed in order.
+    """
+    part = df
+    if low is not None:
+        part = part.where(F.col(order_col) >= F.lit(low))
+    if high is not None:
+        part = part.where(F.col(order_col) < F.lit(high))
+    part.write.mode("append").parquet(path)
+
+
+def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed topic folder as a stream.
+
+    Without ``files_per_trigger`` each micro-batch takes every file landed since the last
+    one; with it, at most that many files, oldest first.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+                      options: dict | None = None) -> DataFrame:
+    """Read a Kafka topic as ``kafka_partition, kafka_offset, received_at, value``.
+
+    ``starting`` is ``earliest`` or ``latest`` (the start modes of the capture jobs).
+    Needs Spark's Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .options(**(options or {}))
+        .load()
+    )
+    return raw.select(
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("value"),
+    )
