@@ -47,7 +47,11 @@ _BLANK = r"(?U)^\s*$"
 CLAIM_SCHEMA = "common VARIANT, displays VARIANT, _corrupt_record STRING"
 
 
-def _parse(raw: DataFrame, schema: str) -> DataFrame:
+# Members read as text by the full parse.
+TEXT_MEMBERS = ("start", "page", "actions", "ts")
+
+
+def _parse(raw: DataFrame, schema: str, text_members: tuple[str, ...]) -> DataFrame:
     rec = F.from_json(F.col("value"), schema, PERMISSIVE)
     # The parse sits in a one-element explode: filters on fields derived from it then
     # stay above it instead of being pushed down with a copy of the parse each.
@@ -68,9 +72,7 @@ def _parse(raw: DataFrame, schema: str) -> DataFrame:
     )
     n_displays = F.when(displays.isNull(), F.lit(0)).otherwise(F.size(displays))
     is_new_in = variant_text(F.try_variant_get(common, "$.is_new", "variant"))
-    members = [
-        r[name].alias(name) for name in ("start", "page", "actions", "ts") if f"{name} STRING" in schema
-    ]
+    members = [r[name].alias(name) for name in text_members]
     out = parsed.select(
         "*",
         reason.alias("reason"),
@@ -94,7 +96,7 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route`` (NULL for rejects). Raw
     columns are kept, including ``value``.
     """
-    out = _parse(raw, LOG_SCHEMA)
+    out = _parse(raw, LOG_SCHEMA, TEXT_MEMBERS)
     route = (
         F.when(F.col("reason").isNotNull(), F.lit(None).cast("string"))
         .when(F.coalesce(F.length("start"), F.lit(0)) > 0, F.lit("start"))
@@ -110,7 +112,7 @@ def first_claims(raw: DataFrame) -> DataFrame:
     Reads only the members that decide validity and the claim, so this pass skips
     copying the launch, page and action payloads.
     """
-    return claim_winners(_parse(raw, CLAIM_SCHEMA))
+    return claim_winners(_parse(raw, CLAIM_SCHEMA, ()))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -234,7 +236,7 @@ def display_value(element: Column) -> Column:
 
 
 def start_rows(repaired: DataFrame) -> DataFrame:
-    """Launch records, whole: ``seq, mid, is_new, value`` plus raw columns as ``raw_*``."""
+    """Launch records, each with ``value``: the whole record with the repaired flag."""
     return _whole_rows(repaired, "start")
 
 
