@@ -59,7 +59,8 @@ def new_visitor_repair_stream(spark: SparkSession, root: str) -> DataFrame:
 
     def run():
         parsed = L.parse_logs(read_topic_stream(spark, topic, table.schema))
-        run_file_sink(repair_stream(parsed), sink, f"{folder}/checkpoint")
+        cores = spark.sparkContext.defaultParallelism
+        run_file_sink(repair_stream(parsed), sink, f"{folder}/checkpoint", state_partitions=cores)
 
     _in_runs(spark, table, topic, run)
     return spark.read.schema("seq BIGINT, mid STRING, is_new STRING").parquet(sink)

@@ -16,6 +16,7 @@ replaying a batch after a failure rewrites the same files and output is never re
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,25 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "5 seconds")
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` state partitions, leaving the session as it was.
+
+    A stateful query keeps the partition count it started with in its checkpoint, so this
+    only matters for a new checkpoint.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_file_sink(
     stream: DataFrame,
     path: str,
@@ -40,16 +60,19 @@ def run_file_sink(
     available_now: bool = True,
     interval: str | None = None,
     partition_by: list[str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write a stream to a Parquet file sink with a checkpoint; wait when ``available_now``.
 
     The file sink commits each micro-batch once, so a restart from the checkpoint neither
-    loses nor repeats rows.
+    loses nor repeats rows. ``state_partitions`` sets the partition count of a stateful
+    stream's state when its checkpoint is new.
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = _trigger(writer, available_now, interval).start(path)
+    with _state_partitions(stream.sparkSession, state_partitions):
+        query = _trigger(writer, available_now, interval).start(path)
     if available_now:
         query.awaitTermination()
     return query
