@@ -7,9 +7,9 @@ timeout would change results. Use the RocksDB state store provider for large dev
 counts; the shuffle partition count is fixed by the first checkpoint.
 
 Within one micro-batch a device's claims can arrive in several Arrow chunks and in any
-order, so the lowest ``seq`` is found over all of them before anything is emitted; only
-that device's claims of that micro-batch are held. Stream equals batch when micro-batches
-follow arrival order, which a topic source guarantees per partition.
+order; only the lowest ``seq`` seen so far is held back until the last chunk. Stream
+equals batch when micro-batches follow arrival order, which a topic source guarantees
+per partition.
 """
 
 from __future__ import annotations
@@ -30,23 +30,37 @@ STATE_SCHEMA = "first_seq LONG"
 OUTPUT_SCHEMA = "seq LONG, mid STRING, is_new STRING"
 
 
+def _flags(seqs: np.ndarray, mid: str, flag: str) -> pd.DataFrame:
+    return pd.DataFrame({"seq": seqs, "mid": mid, "is_new": flag})
+
+
 def repair_claims(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide the flags of one device's claims in one micro-batch.
 
     With a stored claim every new claim becomes "0". Otherwise the lowest ``seq`` of the
-    micro-batch keeps "1", the rest become "0", and that ``seq`` is stored.
+    micro-batch keeps "1" and is stored. Only the running lowest claim is held back while
+    chunks arrive; every other claim is emitted as "0" at once, so a device with a very
+    large share of the rows needs no more memory than one chunk.
     """
     (mid,) = key
     if state.exists:
         for chunk in chunks:
-            yield pd.DataFrame({"seq": chunk["seq"].to_numpy(), "mid": mid, "is_new": "0"})
-        return
-    seqs = np.concatenate([chunk["seq"].to_numpy() for chunk in chunks])
-    if seqs.size == 0:
+            yield _flags(chunk["seq"].to_numpy(), mid, "0")
         return
-    first = int(seqs.min())
-    state.update((first,))
-    yield pd.DataFrame({"seq": seqs, "mid": mid, "is_new": np.where(seqs == first, "1", "0")})
+    lowest = None
+    for chunk in chunks:
+        seqs = chunk["seq"].to_numpy()
+        if seqs.size == 0:
+            continue
+        low = int(seqs.min())
+        if lowest is None or low < lowest:
+            if lowest is not None:
+                yield _flags(np.array([lowest], dtype=np.int64), mid, "0")
+            lowest = low
+        yield _flags(seqs[seqs != lowest], mid, "0")
+    if lowest is not None:
+        state.update((lowest,))
+        yield _flags(np.array([lowest], dtype=np.int64), mid, "1")
 
 
 def repair_stream(parsed: DataFrame) -> DataFrame:

@@ -1,0 +1,49 @@
+"""The per-device state step, driven directly with chunks in any order."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from rivulet.streaming.visitor_state import repair_claims
+
+
+class FakeState:
+    """Stands in for Spark's GroupState in a unit test."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+
+def _run(chunks, state):
+    frames = [pd.DataFrame({"seq": np.array(c, dtype=np.int64)}) for c in chunks]
+    out = pd.concat(list(repair_claims(("m",), iter(frames), state)), ignore_index=True)
+    assert out["seq"].is_unique
+    return dict(zip(out["seq"].tolist(), out["is_new"].tolist()))
+
+
+def test_lowest_claim_over_all_chunks_wins():
+    state = FakeState()
+    flags = _run([[50, 40], [70, 10, 90], [30]], state)
+    assert flags == {10: "1", 30: "0", 40: "0", 50: "0", 70: "0", 90: "0"}
+    assert state.value == (10,)
+
+
+def test_stored_claim_turns_every_new_claim_to_zero():
+    state = FakeState((5,))
+    assert _run([[8, 6], [7]], state) == {6: "0", 7: "0", 8: "0"}
+    assert state.value == (5,)
+
+
+def test_every_claim_emitted_once():
+    rng = np.random.default_rng(7)
+    seqs = rng.permutation(1000)
+    flags = _run([seqs[i:i + 37] for i in range(0, 1000, 37)], FakeState())
+    assert len(flags) == 1000 and [s for s, f in flags.items() if f == "1"] == [0]
