@@ -110,6 +110,26 @@ def filter_changes(changes: DataFrame, databases: Iterable[str], tables: Iterabl
     return kept
 
 
+def start_initial(changes: DataFrame, handover_path: str) -> DataFrame:
+    """Start mode initial: snapshot rows, then the binlog changes after the hand-over.
+
+    The hand-over position is the last snapshot ``seq`` of each server. It is stored at
+    ``handover_path`` on the first start and read back on every later start, so a restart
+    never takes a new snapshot or moves the position.
+    """
+    spark = changes.sparkSession
+    try:
+        stored = spark.read.parquet(handover_path)
+    except Exception:
+        snap = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
+        snap.groupBy("server").agg(F.max("seq").alias("handover_seq")).write.mode("overwrite").parquet(handover_path)
+        stored = spark.read.parquet(handover_path)
+    snapshot = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
+    binlog = changes.where(F.col("snapshot") == F.lit(BINLOG_MARKER)).join(stored, "server", "left")
+    after = binlog.where(F.col("handover_seq").isNull() | (F.col("seq") > F.col("handover_seq"))).drop("handover_seq")
+    return snapshot.unionByName(after)
+
+
 def only_table(changes: DataFrame, database: str, table: str) -> DataFrame:
     """Changes of one table."""
     return changes.where((F.col("database") == F.lit(database)) & (F.col("table_name") == F.lit(table)))

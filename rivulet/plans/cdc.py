@@ -99,15 +99,8 @@ def cdc_start_initial(spark: SparkSession, root: str) -> DataFrame:
     The hand-over position (the last snapshot ``seq`` of each server) is stored with the
     run, so a restart resumes from it instead of taking a new snapshot.
     """
-    all_changes = changes(spark, root)
-    snap = all_changes.where(F.col("snapshot").isin(*C.SNAPSHOT_MARKERS))
-    handover = snap.groupBy("server").agg(F.max("seq").alias("handover_seq"))
-    path = run_folder(spark, "cdc_start_initial") + "/handover"
-    handover.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    binlog = all_changes.where(F.col("snapshot") == F.lit(C.BINLOG_MARKER)).join(stored, "server", "left")
-    after = binlog.where(F.col("handover_seq").isNull() | (F.col("seq") > F.col("handover_seq")))
-    return snap.select(*_CHANGE_COLS).unionByName(after.select(*_CHANGE_COLS))
+    handover = run_folder(spark, "cdc_start_initial") + "/handover"
+    return C.start_initial(changes(spark, root), handover).select(*_CHANGE_COLS)
 
 
 def cdc_typed_table(spark: SparkSession, root: str) -> DataFrame:

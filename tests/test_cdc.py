@@ -280,3 +280,15 @@ def test_fanout_and_inventory(spark, case):
     snap = Counter((c["database"], c["table_name"]) for c in changes if c["snapshot"] in ("true", "last"))
     got = {(r.database, r.table_name): r.rows for r in P.cdc_snapshot_inventory(spark, root).collect()}
     assert got == dict(snap)
+
+
+def test_initial_start_reuses_its_handover(spark, small, tmp_path):
+    path = str(tmp_path / "handover")
+    first = {r.seq for r in C.start_initial(P.changes(spark, small), path).collect()}
+    stored = spark.read.parquet(path).collect()
+    # A restart over a feed whose snapshot rows are gone keeps the stored position.
+    later = P.changes(spark, small).where(~F.col("snapshot").isin(*C.SNAPSHOT_MARKERS))
+    again = {r.seq for r in C.start_initial(later, path).collect()}
+    assert spark.read.parquet(path).collect() == stored
+    snapshot = {r.seq for r in P.changes(spark, small).where(F.col("snapshot").isin(*C.SNAPSHOT_MARKERS)).collect()}
+    assert again == first - snapshot

@@ -345,3 +345,21 @@ def test_log_plan_has_no_python_and_keeps_the_parse_single(spark, small):
     optimized = L.valid_records(L.parse_logs(scan))._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in optimized.splitlines() if "Filter" in line]
     assert filters and not any("from_json" in line for line in filters)
+
+
+def test_rerunning_a_day_replaces_only_that_day(spark, small, tmp_path):
+    from rivulet.sources.sinks import write_partitioned
+
+    rows = P.cleaning_output(spark, small).withColumn(
+        "day", F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM-dd")
+    ).drop("received_at")
+    path = str(tmp_path / "detail")
+    write_partitioned(rows, path, ["topic", "day"])
+    before = Counter((r.topic, r.day) for r in spark.read.parquet(path).collect())
+    day = sorted({d for _, d in before})[0]
+    write_partitioned(rows.where((F.col("day") == day) & (F.col("topic") == L.PAGE_TOPIC)).limit(1), path, ["topic", "day"])
+    after = Counter((r.topic, r.day) for r in spark.read.parquet(path).collect())
+    assert after[(L.PAGE_TOPIC, day)] == 1
+    assert {k: v for k, v in after.items() if k != (L.PAGE_TOPIC, day)} == {
+        k: v for k, v in before.items() if k != (L.PAGE_TOPIC, day)
+    }
