@@ -172,6 +172,11 @@ def repair_new_visitor(
     return joined.withColumn("is_new", is_new).withColumn("repaired", F.col("claim") & ~won).drop("_kept")
 
 
+def without_repair(valid: DataFrame) -> DataFrame:
+    """Valid records shaped like repaired ones, flags as sent, for work that ignores them."""
+    return valid.withColumn("is_new", F.col("is_new_in")).withColumn("repaired", F.lit(False))
+
+
 def _patched_common(common: Column, flag: Column) -> Column:
     """``common`` with ``is_new`` replaced by ``flag`` (a string)."""
     as_map = F.try_variant_get(common, "$", "map<string,variant>")

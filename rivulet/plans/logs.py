@@ -39,6 +39,11 @@ def repaired_logs(spark: SparkSession, root: str) -> DataFrame:
     return L.repair_new_visitor(L.valid_records(parsed_logs(spark, root)), claims(spark, root))
 
 
+def unrepaired_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid records with flags as sent, for reports that do not read the flag."""
+    return L.without_repair(L.valid_records(parsed_logs(spark, root)))
+
+
 def log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Valid records with their known fields as text, one row per record."""
     valid = L.valid_records(parsed_logs(spark, root))
@@ -118,7 +123,7 @@ def log_start_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def log_display_typed(spark: SparkSession, root: str) -> DataFrame:
     """Impression detail as typed columns; null elements are skipped."""
-    rows = L.display_rows(repaired_logs(spark, root)).where(F.col("element_v").isNotNull())
+    rows = L.display_rows(unrepaired_logs(spark, root)).where(F.col("element_v").isNotNull())
     e = F.col("element_v")
     return rows.select(
         "seq",
@@ -209,7 +214,7 @@ def approx_active_devices_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def top_display_items(spark: SparkSession, root: str) -> DataFrame:
     """The most displayed sku items, ties broken by item."""
-    rows = L.display_rows(repaired_logs(spark, root)).where(F.col("element_v").isNotNull())
+    rows = L.display_rows(unrepaired_logs(spark, root)).where(F.col("element_v").isNotNull())
     e = F.col("element_v")
     skus = rows.where(_member_text(e, "item_type") == F.lit(SKU_ITEM_TYPE)).select(
         _member_text(e, "item").alias("item")
@@ -226,7 +231,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_start_loading_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of launch loading time per channel."""
-    rows = L.start_rows(repaired_logs(spark, root))
+    rows = L.valid_records(parsed_logs(spark, root)).where(F.col("route") == F.lit("start"))
     lt = F.from_json(F.col("start"), "loading_time VARIANT", {"mode": "PERMISSIVE"})["loading_time"]
     numeric = F.schema_of_variant(lt).isin(*_INTEGRAL) | F.schema_of_variant(lt).startswith("DECIMAL") | F.schema_of_variant(lt).isin("DOUBLE", "FLOAT")
     values = rows.select(
