@@ -78,6 +78,26 @@ def run_file_sink(
     return query
 
 
+def run_kafka_sink(
+    stream: DataFrame,
+    checkpoint: str,
+    options: dict,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write ``topic, value`` rows of a stream to Kafka, unkeyed, as strings.
+
+    ``options`` carry ``kafka.bootstrap.servers`` and producer settings. Kafka delivery
+    is at least once: a replayed micro-batch is sent again. Needs Spark's Kafka connector.
+    """
+    rows = stream.select("topic", F.col("value").cast("string").alias("value"))
+    writer = rows.writeStream.format("kafka").option("checkpointLocation", checkpoint).options(**options)
+    query = _trigger(writer, available_now, interval).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     reader = spark.read.schema(schema) if schema else spark.read
     try:
