@@ -148,7 +148,8 @@ def cdc_current_table_stream(spark: SparkSession, root: str) -> DataFrame:
     table = read_table(spark, root, BINLOG_FEED)
     folder = run_folder(spark, "cdc_current_table_stream")
     topic = f"{folder}/binlog"
-    job = CurrentTableJob(f"{folder}/sku_info", ["id"], ["price", "sku_name"], _sku_rows)
+    # Compacting every other micro-batch keeps the base and the deltas both in use.
+    job = CurrentTableJob(f"{folder}/sku_info", ["id"], ["price", "sku_name"], _sku_rows, compact_every=2)
 
     def run():
         job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")

@@ -6,8 +6,8 @@
   four outputs come from one pass over it.
 * :func:`run_file_sink` runs any stateless or stateful stream into an exactly-once file
   sink (the change-capture envelope jobs, the repair stream, the topic copy).
-* :class:`CurrentTableJob` keeps current copies of keyed tables by merging each
-  micro-batch of changes into a new version of the target.
+* :class:`CurrentTableJob` keeps current copies of keyed tables: each micro-batch appends
+  its latest row per key, and compaction folds those deltas into a new base.
 
 Every write inside ``foreachBatch`` is keyed by the batch id and overwrites that key, so
 replaying a batch after a failure rewrites the same files and output is never repeated.
@@ -159,52 +159,83 @@ class LogCleaningJob:
 
 
 class CurrentTableJob:
-    """Keep current copies of keyed tables from a change stream.
-
-    ``to_rows`` turns a micro-batch of raw change messages into merge rows with
-    ``keys``, ``last_seq``, ``deleted`` and the payload. Each micro-batch merges into the
-    previous version and writes ``version=<batch_id>``; deletes stay as tombstones so an
-    older change can never bring a deleted row back. A small marker records the newest
-    complete version. With a table format that supports ``MERGE INTO`` the rewrite becomes
-    an in-place merge.
+    """Keep current copies of keyed tables from a change stream, merge-on-read.
+
+    ``to_rows`` turns a micro-batch of raw change messages into merge rows with ``keys``,
+    ``last_seq``, ``deleted`` and the payload. Each micro-batch writes only its latest row
+    per key (deletes kept as tombstones) to ``delta/batch_id=<n>``, so a micro-batch costs
+    in proportion to its own size. Every ``compact_every`` batches the deltas are folded
+    into a new ``base/version=<n>``. Readers merge the newest base with the later deltas;
+    per key the highest ``last_seq`` wins, and tombstones keep a deleted row from coming
+    back. Writes are keyed by batch id, so a replayed batch rewrites the same files.
     """
 
     def __init__(self, target: str, keys: list[str], payload: list[str],
-                 to_rows: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None):
+                 to_rows: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None,
+                 compact_every: int = 10):
         self.target = target
         self.keys = keys
         self.payload = payload
         self.to_rows = to_rows
         self.partition_by = partition_by or []
+        self.compact_every = compact_every
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.target}/version={version}"
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Latest row per key; ``max_by`` is combined map-side, so hot keys are cheap."""
+        row = F.struct("deleted", *self.payload)
+        merged = rows.groupBy(*self.keys).agg(F.max_by(row, "last_seq").alias("_r"), F.max("last_seq").alias("last_seq"))
+        return merged.select(*self.keys, "last_seq", "_r.deleted", *[F.col(f"_r.{c}").alias(c) for c in self.payload])
 
-    def current_version(self, spark: SparkSession) -> int | None:
-        marker = _read_or_none(spark, f"{self.target}/_current", "version BIGINT")
+    def base_version(self, spark: SparkSession) -> int | None:
+        marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
         if marker is None:
             return None
         row = marker.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def merge(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if previous is not None:
-            rows = previous.unionByName(rows)
-        row = F.struct("deleted", *self.payload)
-        merged = rows.groupBy(*self.keys).agg(F.max_by(row, "last_seq").alias("_r"), F.max("last_seq").alias("last_seq"))
-        return merged.select(*self.keys, "last_seq", "_r.deleted", *[F.col(f"_r.{c}").alias(c) for c in self.payload])
+    def _merged_view(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """Base plus the deltas after it (up to batch ``upto``), merged per key."""
+        version = self.base_version(spark)
+        parts = []
+        if version is not None:
+            parts.append(spark.read.parquet(f"{self.target}/base/version={version}"))
+        deltas = _read_or_none(spark, f"{self.target}/delta")
+        if deltas is not None:
+            if version is not None:
+                deltas = deltas.where(F.col("batch_id") > F.lit(version))
+            if upto is not None:
+                deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
+            parts.append(deltas.drop("batch_id"))
+        if not parts:
+            return None
+        rows = parts[0]
+        for more in parts[1:]:
+            rows = rows.unionByName(more)
+        return self.merge(rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Batch ids are consecutive and every batch writes its version, so the previous
-        # version is always batch_id - 1, also when a batch is replayed.
-        previous = spark.read.parquet(self._version_path(batch_id - 1)) if batch_id > 0 else None
-        merged = self.merge(previous, self.to_rows(batch))
+        latest = self.merge(self.to_rows(batch))
+        (
+            latest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.target}/delta")
+        )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold the base and the deltas up to batch ``upto`` into ``base/version=<upto>``."""
+        merged = self._merged_view(spark, upto)
+        if merged is None:
+            return
         writer = merged.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._version_path(batch_id))
-        spark.createDataFrame([(batch_id,)], "version BIGINT").write.mode("overwrite").parquet(f"{self.target}/_current")
+        writer.parquet(f"{self.target}/base/version={upto}")
+        spark.createDataFrame([(upto,)], "version BIGINT").write.mode("overwrite").parquet(f"{self.target}/_base")
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
             interval: str | None = None) -> StreamingQuery:
@@ -215,8 +246,6 @@ class CurrentTableJob:
         return query
 
     def read_current(self, spark: SparkSession) -> DataFrame | None:
-        """Present rows of the newest version, without tombstones."""
-        version = self.current_version(spark)
-        if version is None:
-            return None
-        return spark.read.parquet(self._version_path(version)).where(~F.col("deleted"))
+        """Present rows: base and later deltas merged per key, without tombstones."""
+        merged = self._merged_view(spark)
+        return None if merged is None else merged.where(~F.col("deleted"))
