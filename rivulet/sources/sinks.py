@@ -33,10 +33,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     """Write Parquet partitioned by ``partition_cols``, replacing only the partitions present.
 
     Dynamic partition overwrite means rerunning one day rewrites that day and leaves the
-    other days as they are.
+    other days as they are. Rows are rebalanced on the partition columns first: adaptive
+    execution splits a large day into several tasks, so files stay few and no day is
+    written by a single task.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -46,12 +49,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None:
     """Write raw lines as text files partitioned by day, one line per value, verbatim.
 
-    Rows are clustered by day so each day is written by few tasks, and kept in arrival
-    order inside a day when the input carries ``received_at``.
+    Rows are rebalanced by day (adaptive execution splits a large day over several
+    tasks) and sorted by arrival inside each file when the input carries ``received_at``.
     """
     order = [day_col, "received_at"] if "received_at" in lines.columns else [day_col]
     (
-        lines.repartition(day_col)
+        lines.hint("rebalance", day_col)
         .sortWithinPartitions(*order)
         .select(day_col, "value")
         .write.mode("overwrite")
