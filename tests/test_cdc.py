@@ -292,3 +292,10 @@ def test_initial_start_reuses_its_handover(spark, small, tmp_path):
     assert spark.read.parquet(path).collect() == stored
     snapshot = {r.seq for r in P.changes(spark, small).where(F.col("snapshot").isin(*C.SNAPSHOT_MARKERS)).collect()}
     assert again == first - snapshot
+
+
+def test_envelope_path_does_not_shuffle_by_key(spark, small):
+    for df in (P.cdc_envelope_full(spark, small), P.cdc_envelope_after(spark, small), P.cdc_filter(spark, small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
