@@ -255,6 +255,17 @@ def latest_per_key(changes: DataFrame, keys: list[str], payload: list[str]) -> D
     return latest.select(*keys, "last_seq", *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
+def merge_latest(rows: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+    """Merge rows of ``keys, last_seq, deleted`` and payload: per key the highest ``last_seq`` wins.
+
+    Deletes stay as tombstones (``deleted``), so merging a target with later changes equals
+    one merge over all changes, even when a later run holds an older change of a key.
+    """
+    row = F.struct("deleted", *payload)
+    merged = rows.groupBy(*keys).agg(F.max_by(row, "last_seq").alias("_r"), F.max("last_seq").alias("last_seq"))
+    return merged.select(*keys, "last_seq", "_r.deleted", *[F.col(f"_r.{c}").alias(c) for c in payload])
+
+
 def current_table(changes: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Current rows of a keyed table: the latest change per key decides, deletes remove.
 

@@ -290,17 +290,10 @@ ORDER_DETAIL = {"order_id": "bigint", "sku_id": "bigint", "sku_num": "int", "ord
 
 
 def merge_changes(target: DataFrame | None, rows: DataFrame, payload: list[str]) -> DataFrame:
-    """Merge keyed change rows into a target that keeps deletes as tombstones.
-
-    Both sides carry ``id, last_seq, deleted`` and the payload; per id the highest
-    ``last_seq`` wins. Keeping tombstones makes two merges equal one merge over all
-    changes, even when a later run holds an older change of a key.
-    """
+    """Merge keyed change rows (``id, last_seq, deleted`` and payload) into a target."""
     if target is not None:
         rows = target.unionByName(rows)
-    row = F.struct("deleted", *payload)
-    merged = rows.groupBy("id").agg(F.max_by(row, "last_seq").alias("_r"), F.max("last_seq").alias("last_seq"))
-    return merged.select("id", "last_seq", "_r.deleted", *[F.col(f"_r.{c}").alias(c) for c in payload])
+    return C.merge_latest(rows, ["id"], payload)
 
 
 def _as_merge_rows(rows: DataFrame, payload: dict[str, str]) -> DataFrame:

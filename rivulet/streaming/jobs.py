@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.operators import cdc as C
 from rivulet.operators import logs as L
 
 # Stored columns of the cleaned-log topics.
@@ -182,9 +183,7 @@ class CurrentTableJob:
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Latest row per key; ``max_by`` is combined map-side, so hot keys are cheap."""
-        row = F.struct("deleted", *self.payload)
-        merged = rows.groupBy(*self.keys).agg(F.max_by(row, "last_seq").alias("_r"), F.max("last_seq").alias("last_seq"))
-        return merged.select(*self.keys, "last_seq", "_r.deleted", *[F.col(f"_r.{c}").alias(c) for c in self.payload])
+        return C.merge_latest(rows, self.keys, self.payload)
 
     def base_version(self, spark: SparkSession) -> int | None:
         marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
