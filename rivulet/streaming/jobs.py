@@ -115,7 +115,8 @@ class LogCleaningJob:
     ``output`` receives ``topic=<name>/batch_id=<n>`` folders; ``state`` receives the
     devices whose first claim was kept, one ``batch_id=<n>`` folder per micro-batch. A
     micro-batch reads only the state of earlier batches, so a replay sees what the first
-    attempt saw.
+    attempt saw. The state is scanned once per micro-batch and filtered against a
+    broadcast of the batch's claiming devices, so it is never shuffled.
     """
 
     def __init__(self, output: str, state: str):
@@ -127,10 +128,14 @@ class LogCleaningJob:
         batch = batch.persist()
         try:
             parsed = L.parse_logs(batch)
-            winners = L.first_claims(batch)
+            winners = L.materialized(L.first_claims(batch))
             known = _read_or_none(spark, self.state, "mid STRING, first_seq BIGINT, batch_id BIGINT")
             if known is not None:
                 earlier = known.where(F.col("batch_id") < F.lit(batch_id)).select("mid")
+                if winners.count() <= L.BROADCAST_CLAIMS_LIMIT:
+                    # This batch's claiming devices are few: filter the state against them
+                    # map-side instead of shuffling the whole state table.
+                    earlier = earlier.join(F.broadcast(winners.select("mid")), "mid", "left_semi")
                 winners = winners.join(earlier, "mid", "left_anti")
             state_path = f"{self.state}/batch_id={batch_id}"
             winners.write.mode("overwrite").parquet(state_path)
