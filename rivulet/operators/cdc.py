@@ -130,6 +130,39 @@ def start_initial(changes: DataFrame, handover_path: str) -> DataFrame:
     return snapshot.unionByName(after)
 
 
+def snapshot_changes(snapshot: DataFrame, server: str, database: str, table: str, seq: int,
+                     operation: str = "read") -> DataFrame:
+    """Rows of a table snapshot as change rows, for starting capture without a feed snapshot.
+
+    ``snapshot`` is any DataFrame of the table's rows, for example a partitioned
+    ``spark.read.jdbc`` taken at the moment whose binlog position is ``seq``. Each row
+    becomes one change with the given ``operation`` and the row as its after image; all
+    share the snapshot's position ``seq``.
+    """
+    after = F.to_variant_object(F.struct(*[F.col(c) for c in snapshot.columns]))
+    return snapshot.select(
+        F.lit(seq).cast("bigint").alias("seq"),
+        F.lit(f"{server}.{database}.{table}").alias("topic"),
+        F.lit(server).alias("server"),
+        F.lit(database).alias("database"),
+        F.lit(table).alias("table_name"),
+        F.lit(operation).alias("operation"),
+        F.lit("true").alias("snapshot"),
+        F.lit(None).cast("variant").alias("before"),
+        after.alias("after"),
+    )
+
+
+def start_from_snapshot(snapshot: DataFrame, changes: DataFrame, cut: int) -> DataFrame:
+    """Start mode initial from an external snapshot: its rows, then changes after ``cut``.
+
+    ``snapshot`` comes from :func:`snapshot_changes`; ``changes`` are normalized changes.
+    The caller keeps ``cut`` with the job so that a restart does not take a new snapshot.
+    """
+    later = changes.where(F.col("seq") > F.lit(cut)).select(*snapshot.columns)
+    return snapshot.unionByName(later)
+
+
 def only_table(changes: DataFrame, database: str, table: str) -> DataFrame:
     """Changes of one table."""
     return changes.where((F.col("database") == F.lit(database)) & (F.col("table_name") == F.lit(table)))

@@ -299,3 +299,16 @@ def test_envelope_path_does_not_shuffle_by_key(spark, small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_start_from_an_external_snapshot(spark, edge):
+    # A made-up two-row table snapshot, as a JDBC read would return it.
+    snap = spark.createDataFrame([("1111", "blue fish"), ("2", None)], "id STRING, cate_title STRING")
+    rows = C.snapshot_changes(snap, "srv", "test", "cate_info", seq=1)
+    started = C.start_from_snapshot(rows, C.normalize_changes(edge), cut=3)
+    got = sorted((r.seq, r.operation) for r in started.collect())
+    assert got == [(1, "read"), (1, "read"), (4, "delete"), (5, "read"), (6, "create"), (7, "create")]
+    images = {json.loads(r.value)["value"]["id"] for r in C.envelope_full(rows).collect()}
+    assert images == {"1111", "2"}
+    typed = {(r.id, r.cate_title) for r in C.typed_images(rows, P.CATE_INFO).collect()}
+    assert typed == {("1111", "blue fish"), ("2", None)}
