@@ -315,3 +315,43 @@ def log_repair_partition_order(spark: SparkSession, root: str) -> DataFrame:
     return by_partition.join(by_seq, "seq").withColumn(
         "agrees", F.col("is_new").eqNullSafe(F.col("_seq_order_flag"))
     ).drop("_seq_order_flag")
+
+
+# An upload counts as buffered when the device time is this far behind arrival.
+BUFFERED_AFTER_MS = 3_600_000
+
+
+def device_clock_skew_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How far device time (``ts``) departs from arrival time, per arrival day.
+
+    Valid records only. ``ahead`` counts records whose device time is later than their
+    arrival (clock skew), ``buffered`` those more than an hour behind (uploads held on the
+    device), ``no_ts`` those without a numeric ``ts``; ``max_behind_ms`` is the largest
+    delay. The flag repair ignores ``ts``; this report shows how much it would disagree.
+    """
+    valid = L.valid_records(parsed_logs(spark, root))
+    lag = F.unix_millis(F.col("received_at")) - F.col("ts").try_cast("bigint")
+    return valid.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(lag < 0, F.lit(1))).alias("ahead"),
+        F.count(F.when(lag > BUFFERED_AFTER_MS, F.lit(1))).alias("buffered"),
+        F.count(F.when(lag.isNull(), F.lit(1))).alias("no_ts"),
+        F.max(lag).alias("max_behind_ms"),
+    )
+
+
+def page_transitions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Page-to-page moves per arrival day: ``day, last_page_id, page_id, moves``.
+
+    Every valid record with a ``page.page_id`` counts, whatever its route, so page views
+    with impressions are included; a missing ``last_page_id`` (an entry page) is its own
+    value.
+    """
+    valid = L.valid_records(parsed_logs(spark, root))
+    page = F.from_json(F.col("page"), "page_id STRING, last_page_id STRING", {"mode": "PERMISSIVE"})
+    views = valid.select(
+        utc_day(F.col("received_at")).alias("day"),
+        page["last_page_id"].alias("last_page_id"),
+        page["page_id"].alias("page_id"),
+    ).where(F.col("page_id").isNotNull())
+    return views.groupBy("day", "last_page_id", "page_id").agg(F.count(F.lit(1)).alias("moves"))

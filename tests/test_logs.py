@@ -363,3 +363,32 @@ def test_rerunning_a_day_replaces_only_that_day(spark, small, tmp_path):
     assert {k: v for k, v in after.items() if k != (L.PAGE_TOPIC, day)} == {
         k: v for k, v in before.items() if k != (L.PAGE_TOPIC, day)
     }
+
+
+def test_clock_skew_and_page_transitions(spark, case):
+    root, items, _ = case
+    skew = defaultdict(lambda: [0, 0, 0, 0, None])
+    moves = Counter()
+    for i in _valid(items):
+        day = B.utc_day(i["received_at"])
+        s = skew[day]
+        s[0] += 1
+        ts = i["rec"].get("ts")
+        try:
+            ts = int(ts) if not isinstance(ts, bool) and ts is not None and float(ts).is_integer() else None
+        except (TypeError, ValueError):
+            ts = None
+        if ts is None:
+            s[3] += 1
+        else:
+            lag = int(i["received_at"].timestamp() * 1000) - ts
+            s[1] += lag < 0
+            s[2] += lag > P.BUFFERED_AFTER_MS
+            s[4] = lag if s[4] is None else max(s[4], lag)
+        page = i["rec"].get("page")
+        if isinstance(page, dict) and page.get("page_id") is not None:
+            moves[(day, B.text_of(page.get("last_page_id")), B.text_of(page.get("page_id")))] += 1
+    got = {r.day: [r.records, r.ahead, r.buffered, r.no_ts, r.max_behind_ms] for r in P.device_clock_skew_by_day(spark, root).collect()}
+    assert got == {d: v for d, v in skew.items()}
+    got = {(r.day, r.last_page_id, r.page_id): r.moves for r in P.page_transitions_by_day(spark, root).collect()}
+    assert got == dict(moves)
