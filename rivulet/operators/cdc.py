@@ -277,6 +277,32 @@ def bag_table(retractions: DataFrame, columns: list[str]) -> DataFrame:
     return retractions.groupBy(*columns).agg(weight).where(F.col("copies") > 0)
 
 
+# Rows produced from one weighted row per step when a bag is expanded.
+EXPAND_CHUNK = 100_000
+
+
+def expand_bag(bag: DataFrame, weight: str = "copies", chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One row per copy of each weighted row of a bag (the weight column is dropped).
+
+    Expansion runs in two steps: first one row per chunk of ``chunk`` copies, spread over
+    the cluster, then the copies of each chunk. No single array holds more than ``chunk``
+    entries, so a row inserted millions of times does not land in one task.
+    """
+    w = F.col(weight)
+    chunks = bag.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((w - 1) / F.lit(chunk)).cast("bigint"))).alias("_chunk")
+    ).hint("rebalance")
+    size = F.least(F.lit(chunk).cast("bigint"), w - F.col("_chunk") * F.lit(chunk))
+    rows = chunks.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy"))
+    return rows.drop(weight, "_chunk", "_copy")
+
+
+def table_query(current: DataFrame, view: str, sql: str) -> DataFrame:
+    """Run ``sql`` over a table's current contents registered as the temp view ``view``."""
+    current.createOrReplaceTempView(view)
+    return current.sparkSession.sql(sql)
+
+
 def latest_per_key(changes: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """For each key, the change with the highest ``seq``: ``keys``, ``last_seq`` and payload.
 

@@ -130,6 +130,16 @@ def cdc_table_query_bag(spark: SparkSession, root: str) -> DataFrame:
 CATE_INFO_VIEW = "cate_info"
 
 
+def cdc_table_query(spark: SparkSession, root: str) -> DataFrame:
+    """``SELECT * FROM cate_info`` over the keyless table's current contents.
+
+    The table has no key, so its contents are a bag: a row with net weight n appears n
+    times. Any SQL can run over the registered view in the same way.
+    """
+    current = C.expand_bag(cdc_table_query_bag(spark, root))
+    return C.table_query(current, f"{CATE_INFO_VIEW}_current", f"SELECT * FROM {CATE_INFO_VIEW}_current")
+
+
 def changing_table_sql_job(spark: SparkSession, root: str) -> DataFrame:
     """Declare test.cate_info as a typed changing table and run ``select *`` over it.
 

@@ -312,3 +312,15 @@ def test_start_from_an_external_snapshot(spark, edge):
     assert images == {"1111", "2"}
     typed = {(r.id, r.cate_title) for r in C.typed_images(rows, P.CATE_INFO).collect()}
     assert typed == {("1111", "blue fish"), ("2", None)}
+
+
+def test_table_query_repeats_rows_by_weight(spark, small):
+    bag = {tuple(r[:5]): r.copies for r in P.cdc_table_query_bag(spark, small).collect()}
+    rows = Counter(tuple(r) for r in P.cdc_table_query(spark, small).collect())
+    assert rows == Counter(bag)
+
+
+def test_expand_bag_in_chunks(spark):
+    bag = spark.createDataFrame([("a", 7), ("b", 1), ("c", 10)], "k STRING, copies BIGINT")
+    got = Counter(r.k for r in C.expand_bag(bag, chunk=3).collect())
+    assert got == {"a": 7, "b": 1, "c": 10}
