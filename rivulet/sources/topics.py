@@ -71,9 +71,22 @@ def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger:
     return reader.parquet(path)
 
 
+# Bits of an arrival position that hold the topic partition (up to 1,024 partitions).
+PARTITION_BITS = 10
+
+
+def kafka_seq(partition, offset):
+    """A unique BIGINT arrival position from a Kafka partition and offset.
+
+    It grows with the offset inside each partition, which is all the order a topic with
+    several partitions has.
+    """
+    return (offset.cast("bigint") * F.lit(1 << PARTITION_BITS) + partition.cast("bigint")).alias("seq")
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                       options: dict | None = None) -> DataFrame:
-    """Read a Kafka topic as ``kafka_partition, kafka_offset, received_at, value``.
+    """Read a Kafka topic as ``seq, kafka_partition, kafka_offset, received_at, value``.
 
     ``starting`` is ``earliest`` or ``latest`` (the start modes of the capture jobs).
     Needs Spark's Kafka connector on the classpath.
@@ -87,6 +100,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: s
         .load()
     )
     return raw.select(
+        kafka_seq(F.col("partition"), F.col("offset")),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("received_at"),

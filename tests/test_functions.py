@@ -54,3 +54,14 @@ def test_variant_text_and_object_text(spark):
     assert (r.a, r.b, r.f, r.g, r.h) == ("x", "1", None, "true", None)
     assert r.c == '{"d":null,"e":[1]}'
     assert r.obj == '{"e":[1]}'
+
+
+def test_kafka_positions_are_unique_and_ordered_per_partition(spark):
+    from rivulet.sources.topics import kafka_seq
+
+    df = spark.createDataFrame([(p, o) for p in range(3) for o in (0, 1, 5, 1 << 40)], "partition INT, offset BIGINT")
+    rows = df.select("partition", "offset", kafka_seq(F.col("partition"), F.col("offset"))).collect()
+    assert len({r.seq for r in rows}) == len(rows)
+    for p in range(3):
+        mine = sorted((r.offset, r.seq) for r in rows if r.partition == p)
+        assert [s for _, s in mine] == sorted(s for _, s in mine)
