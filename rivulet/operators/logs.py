@@ -147,7 +147,10 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def repair_new_visitor(
-    valid: DataFrame, winners: DataFrame | None = None, broadcast_limit: int = BROADCAST_CLAIMS_LIMIT
+    valid: DataFrame,
+    winners: DataFrame | None = None,
+    broadcast_limit: int = BROADCAST_CLAIMS_LIMIT,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``is_new`` (repaired flag text) and ``repaired`` (flag changed from 1 to 0).
 
@@ -156,11 +159,13 @@ def repair_new_visitor(
     record moves. Past it, only records that claim are shuffled, on ``seq`` (unique and
     evenly spread, unlike the device id); all other records bypass the join. ``winners``
     (with ``first_seq``) may be given when claims were decided elsewhere, for example
-    against streaming state.
+    against streaming state; pass ``materialize=False`` when they are already stored.
     """
     if winners is None:
         winners = claim_winners(valid)
-    keep = materialized(winners.select(F.col("first_seq").alias("seq"), F.lit(True).alias("_kept")))
+    keep = winners.select(F.col("first_seq").alias("seq"), F.lit(True).alias("_kept"))
+    if materialize:
+        keep = materialized(keep)
     if keep.count() <= broadcast_limit:
         joined = valid.join(F.broadcast(keep), "seq", "left")
     else:
@@ -276,7 +281,7 @@ def display_rows(repaired: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_rows(parsed: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def cleaned_rows(parsed: DataFrame, winners: DataFrame | None = None, materialize: bool = True) -> DataFrame:
     """All outputs of the log cleaning as one DataFrame with a ``topic`` column.
 
     Columns: ``topic, seq, pos, mid, is_new, reason, value`` plus ``received_at`` when
@@ -287,7 +292,7 @@ def cleaned_rows(parsed: DataFrame, winners: DataFrame | None = None) -> DataFra
     extra = ["received_at"] if "received_at" in parsed.columns else []
     if winners is None:
         winners = claim_winners(parsed)
-    rep = repair_new_visitor(parsed, winners)
+    rep = repair_new_visitor(parsed, winners, materialize=materialize)
     is_display = F.col("route") == F.lit("display")
     rep = rep.withColumns({k: F.when(is_display, v) for k, v in display_parent_json().items()})
 

@@ -140,7 +140,7 @@ class LogCleaningJob:
             state_path = f"{self.state}/batch_id={batch_id}"
             winners.write.mode("overwrite").parquet(state_path)
             kept = spark.read.parquet(state_path)
-            out = L.cleaned_rows(parsed, kept).drop("received_at").withColumn("batch_id", F.lit(batch_id))
+            out = L.cleaned_rows(parsed, kept, materialize=False).drop("received_at").withColumn("batch_id", F.lit(batch_id))
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
