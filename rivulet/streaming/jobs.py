@@ -169,9 +169,9 @@ class CurrentTableJob:
 
     ``to_rows`` turns a micro-batch of raw change messages into merge rows with ``keys``,
     ``last_seq``, ``deleted`` and the payload. Each micro-batch writes only its latest row
-    per key (deletes kept as tombstones) to ``delta/batch_id=<n>``, so a micro-batch costs
-    in proportion to its own size. Every ``compact_every`` batches the deltas are folded
-    into a new ``base/version=<n>``. Readers merge the newest base with the later deltas;
+    per key (deletes kept as tombstones) to ``delta/[<partition_by>/]batch_id=<n>``, so a
+    micro-batch costs in proportion to its own size. Every ``compact_every`` batches the
+    deltas are folded into a new ``base/version=<n>``. Readers merge the newest base with the later deltas;
     per key the highest ``last_seq`` wins, and tombstones keep a deleted row from coming
     back. Writes are keyed by batch id, so a replayed batch rewrites the same files.
     """
@@ -224,7 +224,7 @@ class CurrentTableJob:
             latest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*self.partition_by, "batch_id")
             .parquet(f"{self.target}/delta")
         )
         if (batch_id + 1) % self.compact_every == 0:
