@@ -113,15 +113,57 @@ class LogCleaningJob:
     """The streaming log cleaning job: raw log topic in, four topic folders out.
 
     ``output`` receives ``topic=<name>/batch_id=<n>`` folders; ``state`` receives the
-    devices whose first claim was kept, one ``batch_id=<n>`` folder per micro-batch. A
-    micro-batch reads only the state of earlier batches, so a replay sees what the first
-    attempt saw. The state is scanned once per micro-batch and filtered against a
-    broadcast of the batch's claiming devices, so it is never shuffled.
+    devices whose first claim was kept, one ``batches/batch_id=<n>`` folder per
+    micro-batch, folded into ``base/version=<n>`` every ``compact_every`` batches so the
+    number of state files stays small. A micro-batch reads only the state of earlier
+    batches, so a replay sees what the first attempt saw. The state is scanned once per
+    micro-batch and filtered against a broadcast of the batch's claiming devices, so it
+    is never shuffled.
     """
 
-    def __init__(self, output: str, state: str):
+    def __init__(self, output: str, state: str, compact_every: int = 20):
         self.output = output
         self.state = state
+        self.compact_every = compact_every
+
+    def _claimed_before(self, spark: SparkSession, batch_id: int, base_before: int | None = None) -> DataFrame | None:
+        """Devices whose claim was kept before ``batch_id``.
+
+        Reads the newest base older than ``base_before`` (default ``batch_id``) and the
+        per-batch folders after it, so a replayed batch never reads what it wrote itself.
+        """
+        limit = batch_id if base_before is None else base_before
+        marker = _read_or_none(spark, f"{self.state}/_base", "version BIGINT")
+        base = None
+        if marker is not None:
+            row = marker.where(F.col("version") < F.lit(limit)).agg(F.max("version")).first()
+            base = None if row is None else row[0]
+        parts = []
+        if base is not None:
+            parts.append(spark.read.schema("mid STRING").parquet(f"{self.state}/base/version={base}"))
+        recent = _read_or_none(spark, f"{self.state}/batches", "mid STRING, first_seq BIGINT, batch_id BIGINT")
+        if recent is not None:
+            recent = recent.where(F.col("batch_id") < F.lit(batch_id))
+            if base is not None:
+                recent = recent.where(F.col("batch_id") > F.lit(base))
+            parts.append(recent.select("mid"))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the claim state up to ``batch_id`` into ``base/version=<batch_id>``."""
+        claimed = self._claimed_before(spark, batch_id + 1, base_before=batch_id)
+        if claimed is None:
+            return
+        claimed.write.mode("overwrite").parquet(f"{self.state}/base/version={batch_id}")
+        versions = [batch_id]
+        marker = _read_or_none(spark, f"{self.state}/_base", "version BIGINT")
+        if marker is not None:
+            versions += [r.version for r in marker.collect() if r.version != batch_id]
+        spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(
+            f"{self.state}/_base"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,15 +171,14 @@ class LogCleaningJob:
         try:
             parsed = L.parse_logs(batch)
             winners = L.materialized(L.first_claims(batch))
-            known = _read_or_none(spark, self.state, "mid STRING, first_seq BIGINT, batch_id BIGINT")
-            if known is not None:
-                earlier = known.where(F.col("batch_id") < F.lit(batch_id)).select("mid")
+            earlier = self._claimed_before(spark, batch_id)
+            if earlier is not None:
                 if winners.count() <= L.BROADCAST_CLAIMS_LIMIT:
                     # This batch's claiming devices are few: filter the state against them
                     # map-side instead of shuffling the whole state table.
                     earlier = earlier.join(F.broadcast(winners.select("mid")), "mid", "left_semi")
                 winners = winners.join(earlier, "mid", "left_anti")
-            state_path = f"{self.state}/batch_id={batch_id}"
+            state_path = f"{self.state}/batches/batch_id={batch_id}"
             winners.write.mode("overwrite").parquet(state_path)
             kept = spark.read.parquet(state_path)
             out = L.cleaned_rows(parsed, kept, materialize=False).drop("received_at").withColumn("batch_id", F.lit(batch_id))
@@ -147,6 +188,8 @@ class LogCleaningJob:
                 .partitionBy("topic", "batch_id")
                 .parquet(self.output)
             )
+            if (batch_id + 1) % self.compact_every == 0:
+                self._compact(spark, batch_id)
         finally:
             batch.unpersist()
 
@@ -190,16 +233,20 @@ class CurrentTableJob:
         """Latest row per key; ``max_by`` is combined map-side, so hot keys are cheap."""
         return C.merge_latest(rows, self.keys, self.payload)
 
-    def base_version(self, spark: SparkSession) -> int | None:
+    def base_version(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """The newest compacted base, or the newest one older than ``below``."""
         marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
         if marker is None:
             return None
+        if below is not None:
+            marker = marker.where(F.col("version") < F.lit(below))
         row = marker.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def _merged_view(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+    def _merged_view(self, spark: SparkSession, upto: int | None = None,
+                     base_below: int | None = None) -> DataFrame | None:
         """Base plus the deltas after it (up to batch ``upto``), merged per key."""
-        version = self.base_version(spark)
+        version = self.base_version(spark, base_below)
         parts = []
         if version is not None:
             parts.append(spark.read.parquet(f"{self.target}/base/version={version}"))
@@ -232,14 +279,22 @@ class CurrentTableJob:
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Fold the base and the deltas up to batch ``upto`` into ``base/version=<upto>``."""
-        merged = self._merged_view(spark, upto)
+        # Fold from the newest base older than this batch, so a replayed batch never
+        # reads the base it is rewriting.
+        merged = self._merged_view(spark, upto, base_below=upto)
         if merged is None:
             return
         writer = merged.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.target}/base/version={upto}")
-        spark.createDataFrame([(upto,)], "version BIGINT").write.mode("overwrite").parquet(f"{self.target}/_base")
+        versions = {upto}
+        marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
+        if marker is not None:
+            versions |= {r.version for r in marker.collect()}
+        spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(
+            f"{self.target}/_base"
+        )
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
             interval: str | None = None) -> StreamingQuery:
