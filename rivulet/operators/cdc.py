@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import PERMISSIVE, json_object_text, variant_is_missing
 from rivulet.functions.time import epoch_millis_to_utc_ntz
+from rivulet.workspace import read_or_store
 
 # Members of a change message that the jobs read. Images stay VARIANT so any table fits.
 CHANGE_SCHEMA = (
@@ -117,13 +118,11 @@ def start_initial(changes: DataFrame, handover_path: str) -> DataFrame:
     ``handover_path`` on the first start and read back on every later start, so a restart
     never takes a new snapshot or moves the position.
     """
-    spark = changes.sparkSession
-    try:
-        stored = spark.read.parquet(handover_path)
-    except Exception:
+    def handover() -> DataFrame:
         snap = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
-        snap.groupBy("server").agg(F.max("seq").alias("handover_seq")).write.mode("overwrite").parquet(handover_path)
-        stored = spark.read.parquet(handover_path)
+        return snap.groupBy("server").agg(F.max("seq").alias("handover_seq"))
+
+    stored = read_or_store(changes.sparkSession, handover_path, handover)
     snapshot = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
     binlog = changes.where(F.col("snapshot") == F.lit(BINLOG_MARKER)).join(stored, "server", "left")
     after = binlog.where(F.col("handover_seq").isNull() | (F.col("seq") > F.col("handover_seq"))).drop("handover_seq")

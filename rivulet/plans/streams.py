@@ -20,7 +20,7 @@ from rivulet.sources.tables import BINLOG_FEED, RAW_APP_LOGS, read_table
 from rivulet.sources.topics import land_segment, read_topic_stream, segment_bounds
 from rivulet.streaming.jobs import CurrentTableJob, LogCleaningJob, run_file_sink
 from rivulet.streaming.visitor_state import repair_stream
-from rivulet.workspace import run_folder
+from rivulet.workspace import read_or_store, run_folder
 
 # Segments landed one after another; the job stops and restarts after each one.
 SEGMENTS = 3
@@ -91,12 +91,9 @@ def topic_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def _fixed_moment(spark: SparkSession, folder: str, moment) -> F.Column:
     """The start moment stored with the job, written on first start and read on restarts."""
-    path = f"{folder}/start_moment"
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        spark.range(1).select(utc_moment(moment).alias("start_at")).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+    stored = read_or_store(
+        spark, f"{folder}/start_moment", lambda: spark.range(1).select(utc_moment(moment).alias("start_at"))
+    )
     return F.lit(stored.first()["start_at"])
 
 

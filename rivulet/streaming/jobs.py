@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import cdc as C
 from rivulet.operators import logs as L
+from rivulet.workspace import read_if_present
 
 # Stored columns of the cleaned-log topics.
 CLEANED_SCHEMA = "seq BIGINT, pos INT, mid STRING, is_new STRING, reason STRING, value STRING"
@@ -99,16 +100,6 @@ def run_kafka_sink(
     return query
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(path)
-    except Exception as err:  # a missing folder means nothing was written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 class LogCleaningJob:
     """The streaming log cleaning job: raw log topic in, four topic folders out.
 
@@ -133,7 +124,7 @@ class LogCleaningJob:
         per-batch folders after it, so a replayed batch never reads what it wrote itself.
         """
         limit = batch_id if base_before is None else base_before
-        marker = _read_or_none(spark, f"{self.state}/_base", "version BIGINT")
+        marker = read_if_present(spark, f"{self.state}/_base", "version BIGINT")
         base = None
         if marker is not None:
             row = marker.where(F.col("version") < F.lit(limit)).agg(F.max("version")).first()
@@ -141,7 +132,7 @@ class LogCleaningJob:
         parts = []
         if base is not None:
             parts.append(spark.read.schema("mid STRING").parquet(f"{self.state}/base/version={base}"))
-        recent = _read_or_none(spark, f"{self.state}/batches", "mid STRING, first_seq BIGINT, batch_id BIGINT")
+        recent = read_if_present(spark, f"{self.state}/batches", "mid STRING, first_seq BIGINT, batch_id BIGINT")
         if recent is not None:
             recent = recent.where(F.col("batch_id") < F.lit(batch_id))
             if base is not None:
@@ -158,7 +149,7 @@ class LogCleaningJob:
             return
         claimed.write.mode("overwrite").parquet(f"{self.state}/base/version={batch_id}")
         versions = [batch_id]
-        marker = _read_or_none(spark, f"{self.state}/_base", "version BIGINT")
+        marker = read_if_present(spark, f"{self.state}/_base", "version BIGINT")
         if marker is not None:
             versions += [r.version for r in marker.collect() if r.version != batch_id]
         spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(
@@ -235,7 +226,7 @@ class CurrentTableJob:
 
     def base_version(self, spark: SparkSession, below: int | None = None) -> int | None:
         """The newest compacted base, or the newest one older than ``below``."""
-        marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
+        marker = read_if_present(spark, f"{self.target}/_base", "version BIGINT")
         if marker is None:
             return None
         if below is not None:
@@ -250,7 +241,7 @@ class CurrentTableJob:
         parts = []
         if version is not None:
             parts.append(spark.read.parquet(f"{self.target}/base/version={version}"))
-        deltas = _read_or_none(spark, f"{self.target}/delta")
+        deltas = read_if_present(spark, f"{self.target}/delta")
         if deltas is not None:
             if version is not None:
                 deltas = deltas.where(F.col("batch_id") > F.lit(version))
@@ -289,7 +280,7 @@ class CurrentTableJob:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.target}/base/version={upto}")
         versions = {upto}
-        marker = _read_or_none(spark, f"{self.target}/_base", "version BIGINT")
+        marker = read_if_present(spark, f"{self.target}/_base", "version BIGINT")
         if marker is not None:
             versions |= {r.version for r in marker.collect()}
         spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +35,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/rivulet/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def read_or_store(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The value stored at ``path``; on first use ``build()`` is written there and read back.
+
+    Jobs keep values that must not change across restarts (a hand-over position, a start
+    moment) this way.
+    """
+    stored = read_if_present(spark, path)
+    if stored is None:
+        build().write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+    return stored
