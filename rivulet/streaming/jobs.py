@@ -159,15 +159,18 @@ class LogCleaningJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        # Cached for this micro-batch only; a checkpoint per micro-batch would leave a
+        # folder behind for every batch of a long-running stream.
+        candidates = L.first_claims(batch).cache()
         try:
             parsed = L.parse_logs(batch)
-            winners = L.materialized(L.first_claims(batch))
+            winners = candidates
             earlier = self._claimed_before(spark, batch_id)
             if earlier is not None:
-                if winners.count() <= L.BROADCAST_CLAIMS_LIMIT:
+                if candidates.count() <= L.BROADCAST_CLAIMS_LIMIT:
                     # This batch's claiming devices are few: filter the state against them
                     # map-side instead of shuffling the whole state table.
-                    earlier = earlier.join(F.broadcast(winners.select("mid")), "mid", "left_semi")
+                    earlier = earlier.join(F.broadcast(candidates.select("mid")), "mid", "left_semi")
                 winners = winners.join(earlier, "mid", "left_anti")
             state_path = f"{self.state}/batches/batch_id={batch_id}"
             winners.write.mode("overwrite").parquet(state_path)
@@ -182,6 +185,7 @@ class LogCleaningJob:
             if (batch_id + 1) % self.compact_every == 0:
                 self._compact(spark, batch_id)
         finally:
+            candidates.unpersist()
             batch.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
