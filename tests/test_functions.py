@@ -65,3 +65,13 @@ def test_kafka_positions_are_unique_and_ordered_per_partition(spark):
     for p in range(3):
         mine = sorted((r.offset, r.seq) for r in rows if r.partition == p)
         assert [s for _, s in mine] == sorted(s for _, s in mine)
+
+
+def test_stored_values_survive_a_restart(spark, tmp_path):
+    from rivulet.workspace import read_if_present, read_or_store
+
+    path = str(tmp_path / "start_moment")
+    assert read_if_present(spark, path) is None
+    first = read_or_store(spark, path, lambda: spark.range(1).select(F.lit(1).alias("moment")))
+    again = read_or_store(spark, path, lambda: spark.range(1).select(F.lit(2).alias("moment")))
+    assert first.first().moment == again.first().moment == 1
