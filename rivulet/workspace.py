@@ -26,8 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
+        except Exception:
+            # Sessions without a SparkContext (Spark Connect) take the folder as a setting.
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
