@@ -324,3 +324,11 @@ def test_expand_bag_in_chunks(spark):
     bag = spark.createDataFrame([("a", 7), ("b", 1), ("c", 10)], "k STRING, copies BIGINT")
     got = Counter(r.k for r in C.expand_bag(bag, chunk=3).collect())
     assert got == {"a": 7, "b": 1, "c": 10}
+
+
+def test_table_filter_runs_before_the_parse(spark, small):
+    for df in (P.cdc_table_query_keyed(spark, small), P.cdc_retract_stream(spark, small)):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        parse = next(i for i, line in enumerate(lines) if "Generate" in line and "from_json" in line)
+        table = next(i for i, line in enumerate(lines) if "Filter" in line and "= shop)" in line)
+        assert table > parse  # lower in the tree: applied before the parse
