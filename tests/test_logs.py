@@ -392,3 +392,10 @@ def test_clock_skew_and_page_transitions(spark, case):
     assert got == {d: v for d, v in skew.items()}
     got = {(r.day, r.last_page_id, r.page_id): r.moves for r in P.page_transitions_by_day(spark, root).collect()}
     assert got == dict(moves)
+
+
+def test_claim_pass_parses_only_what_decides_claims(spark, small):
+    plan = P.claims(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(common" in plan and "StructField(displays" in plan
+    for member in ("start", "page", "actions"):
+        assert f"StructField({member}," not in plan
