@@ -1,8 +1,9 @@
 """Where jobs keep checkpoints, state and written outputs.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``. When a
-session has none (a laptop or a test), the session's warehouse folder is used and set as
-the checkpoint folder. Every run gets a fresh sub-folder, so nothing is ever removed.
+local session has none (a laptop or a test), its warehouse folder is used and set as the
+checkpoint folder; on a cluster a missing setting is an error, because executors do not
+share local folders. Every run gets a fresh sub-folder, so nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that driver and executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         try:
@@ -41,6 +45,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/rivulet/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet in a fresh shared folder and read back.
+
+    Cuts the lineage at a table that survives lost executors, and gives the planner its size.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing has been written there yet."""
     reader = spark.read.schema(schema) if schema else spark.read
