@@ -7,9 +7,13 @@ Jaccard similarity; bands of samples bring similar texts into common buckets, an
 candidate is verified on its whole text.
 
 Exact copies are reduced to one text first. A bucket is never expanded into pairs: each text
-is compared with its bucket's leader, and while texts of several classes share buckets, again
-with other leaders, until a pass links nothing new. Links are joined into classes as
-connected components.
+is compared with its bucket's leader, then with the next ``LEADERS`` texts, which is every
+pair of a small bucket. Large buckets that still hold several classes go on with further
+leaders until a pass links nothing new. Links are joined into classes as connected components.
+
+Texts whose samples rule out the similarity are not read: with a true similarity of 0.8, two
+texts share fewer than ``LEAST_SHARED`` of their 27 samples about once in 2,000 pairs, and no
+band in less than 1 in 500.
 
 Document frequencies are counted over all documents, in ``2 ** DF_BITS`` hashed buckets, so
 the table sent to the tasks has a fixed size. Texts without words (null, empty) are in no
@@ -23,16 +27,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from rivulet.llm.hashing import BASE, mixed, prefix_sums, span_hashes
+from rivulet.llm.text import SPACES
 from rivulet.operators.graph import connected_components
 from rivulet.workspace import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 9, 3
-LEADERS = 6  # other leaders that a text is compared with in each later pass
+LEADERS = 6
+LEAST_SHARED = 15
 DF_BITS = 18
 BLOCK = 1 << 20
 
@@ -112,7 +119,7 @@ def weighted(text: str | None, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def bands(found: np.ndarray, weights: np.ndarray) -> bytes:
-    """Eight bytes for each band: a hash of its ``ROWS`` consistent weighted samples."""
+    """Eight bytes for each band, a hash of its consistent weighted samples, then one for each sample."""
     best = np.full(len(_FACTORS), np.inf, np.float32)
     samples = np.zeros(len(_FACTORS), np.uint64)
     every = np.arange(len(_FACTORS))
@@ -131,7 +138,7 @@ def bands(found: np.ndarray, weights: np.ndarray) -> bytes:
     keys = np.zeros(BANDS, np.uint64)
     for row in samples.reshape(BANDS, ROWS).T:
         keys = mixed(keys + row)
-    return keys.tobytes()
+    return keys.tobytes() + samples.astype(np.uint8).tobytes()
 
 
 def similarity(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> float:
@@ -144,7 +151,7 @@ def similarity(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.nda
 
 def _signer(rare: np.ndarray) -> Column:
     def sign(texts: pd.Series) -> pd.Series:
-        found = [weighted(t, rare) for t in texts]
+        found = (weighted(t, rare) for t in texts)
         return pd.Series([bands(*x) if len(x[0]) else None for x in found], dtype=object)
 
     return F.pandas_udf(sign, "binary")("text")
@@ -170,48 +177,50 @@ def text_classes(docs: DataFrame) -> DataFrame:
     A text's id is its MD5 digest, and a class is named by one of its texts.
     """
     rare = rarity(docs)
-    signed = docs.select(F.md5("text").alias("id"), _signer(rare).alias("bands")).dropDuplicates(["id"])
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("bands", 8 * i + 1, F.lit(8)))
-    signed = signed.select("id", F.posexplode(F.when(F.col("bands").isNotNull(), keys)).alias("band", "key"))
-    placed = stored(signed, "near-bands")
+    signed = docs.select(F.md5("text").alias("id"), _signer(rare).alias("signs")).dropDuplicates(["id"])
+    signed = stored(signed, "near-signs").where("signs is not null")
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("signs", 8 * i + 1, F.lit(8)))
+    placed = signed.select("id", F.posexplode(keys).alias("band", "key"))
     shared = placed.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(shared, ["band", "key"]), "near-members")
-    # The text that most others are like leads its buckets first.
-    central = stored(members.groupBy("id").agg(F.sum("size").alias("met")), "near-ids")
-    members = members.drop("size").join(central, "id")
+    central = stored(members.groupBy("id").agg(F.sum("size").alias("met")).join(signed, "id").select(
+        "id", "met", F.substring("signs", 8 * BANDS + 1, BANDS * ROWS).alias("sketch")), "near-ids")
     wanted = docs.select(F.md5("text").alias("id"), "text").join(central.select("id"), "id")
     candidates = stored(wanted.dropDuplicates(["id"]), "near-texts")
     leader_texts = candidates.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
 
-    classes = central.select("id", F.col("id").alias("class"))
-    turn = 0
+    # The text that most others are like leads its buckets first.
+    order = W.partitionBy("band", "key").orderBy(F.desc("met"), "id")
+    equal = F.aggregate(F.sequence(F.lit(1), F.lit(BANDS * ROWS)), F.lit(0), lambda n, i: n + (
+        F.substring("sketch", i, F.lit(1)) == F.substring("leader_sketch", i, F.lit(1))).cast("int"))
+    classes, first, last = central.select("id", F.col("id").alias("class")), 0, 1
     while True:
-        grouped = members.join(classes, "id")
-        if turn:
-            orders = F.explode(F.sequence(F.lit(turn * LEADERS), F.lit(turn * LEADERS + LEADERS - 1)))
-            ranked = grouped.withColumn("order", orders).withColumn("rank", F.xxhash64("id", "order"))
-        else:
-            ranked = grouped.withColumn("order", F.lit(0)).withColumn("rank", -F.col("met"))
-        leaders = ranked.groupBy("band", "key", "order").agg(
-            F.min_by(F.struct("id", "class"), F.struct("rank", "id")).alias("l"))
-        pairs = (grouped.join(leaders, ["band", "key"]).where(F.col("class") != F.col("l.class"))
-                 .select("id", "class", F.col("l.id").alias("leader"), F.col("l.class").alias("leader_class")).distinct())
-        verified = pairs.join(candidates, "id").join(leader_texts, "leader").select(
-            F.col("class").alias("a"), F.col("leader_class").alias("b"), _verifier(rare).alias("s"))
-        links = stored(verified.where(F.col("s") >= SIMILARITY), "near-links")
-        if links.isEmpty():
+        known = members.where(F.col("size") > first).join(central, "id")
+        leaders = (known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= last)
+                   .where(F.col("place") > first).join(classes, "id")
+                   .select("band", "key", F.col("id").alias("leader"), F.col("class").alias("leader_class"),
+                           F.col("sketch").alias("leader_sketch")))
+        pairs = (known.join(classes, "id").join(leaders, ["band", "key"])
+                 .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED))
+                 .groupBy(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader"))
+                 .agg(F.min(F.least("class", "leader_class")).alias("a"),
+                      F.max(F.greatest("class", "leader_class")).alias("b")))
+        verified = pairs.join(candidates, "id").join(leader_texts, "leader").select("a", "b", _verifier(rare).alias("s"))
+        links = stored(verified.where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
+        if not links.isEmpty():
+            joined = connected_components(links).select(F.col("id").alias("class"), "component")
+            classes = stored(classes.join(joined, "class", "left")
+                             .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
+        elif first:
             return classes
-        joined = connected_components(links).select(F.col("id").alias("class"), "component")
-        classes = stored(classes.join(joined, "class", "left")
-                         .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
-        turn += 1
+        first, last = last, last + LEADERS
 
 
 def with_classes(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_text_id`` and ``_class``: the smallest doc_id of the near duplicates."""
     found = text_classes(docs)
     named = docs.withColumn("_text_id", F.md5("text"))
-    ids = named.where(F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")) != "").groupBy("_text_id").agg(
+    ids = named.where(F.btrim("text", F.lit(SPACES)) != "").groupBy("_text_id").agg(
         F.min("doc_id").alias("_least"))
     classed = ids.join(found.withColumnRenamed("id", "_text_id"), "_text_id", "left")
     classed = stored(classed.withColumn("class", F.coalesce("class", "_text_id")), "near-ids")
