@@ -66,11 +66,6 @@ def water_filled(sources: DataFrame, max_epochs: float) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * level, cap))
 
 
-def with_places(docs: DataFrame, source: str, seed: int) -> DataFrame:
-    """Add each document's hash bucket, ``_bucket``."""
-    return docs.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BUCKETS)).cast("int"))
-
-
 def repetition_plan(histogram: DataFrame, targets: DataFrame) -> DataFrame:
     """How often documents repeat: per source, ``whole`` times, once more up to bucket ``last``.
 
@@ -87,10 +82,11 @@ def repetition_plan(histogram: DataFrame, targets: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.max(F.when(F.col("_in") & (F.col("words") > 0), F.col("_bucket"))), F.lit(-1)).alias("last")))
 
 
-def mixed(docs: DataFrame, n_words: Column, cycle: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3.0,
+def mixed(docs: DataFrame, n_words: Column, text_hash: Column, cycle: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3.0,
           seed: int = 1) -> DataFrame:
-    """``docs`` (doc_id, text, source, ...) with ``_source_size``, ``_target`` and ``_repeats``."""
-    placed = with_places(docs, "source", seed)
+    """``docs`` (doc_id, source, ...) with ``_source_size``, ``_target`` and ``_repeats``."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_hash), F.lit(BUCKETS)).cast("int")
+    placed = docs.withColumn("_bucket", bucket)
     histogram = stored(placed.groupBy("source", "_bucket").agg(F.sum(n_words).alias("words")), "mix-histogram")
     sizes = histogram.groupBy("source").agg(F.sum("words").alias("size"))
     targets = stored(water_filled(stored(cycled_weights(sizes, cycle), "mix-sources"), max_epochs), "mix-targets")
@@ -103,15 +99,15 @@ def mixed(docs: DataFrame, n_words: Column, cycle: tuple[float, ...] = (5, 2, 1)
 
 def mix_report(docs: DataFrame, **settings) -> DataFrame:
     """One row per document: its size in words, its source's size and target, and the words taken."""
-    narrow = docs.select("doc_id", "source", F.xxhash64("text").alias("text"),
+    narrow = docs.select("doc_id", "source", F.xxhash64("text").alias("hash"),
                          F.size(words(F.col("text"))).cast("long").alias("size"))
-    return mixed(stored(narrow, "mix-sizes"), F.col("size"), **settings).select(
+    return mixed(stored(narrow, "mix-sizes"), F.col("size"), F.col("hash"), **settings).select(
         "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.col("size") * F.col("_repeats")).cast("long").alias("taken"), "source", F.col("_repeats").alias("repeats"))
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, numbered by ``repetition``."""
-    taken = mixed(docs, F.size(words(F.col("text"))).cast("long"), **settings).where("_repeats > 0")
+    taken = mixed(docs, F.size(words(F.col("text"))).cast("long"), F.xxhash64("text"), **settings).where("_repeats > 0")
     times = F.sequence(F.lit(1), F.col("_repeats").cast("int"))
     return taken.withColumn("repetition", F.explode(times)).drop("_source_size", "_target", "_repeats")

@@ -29,7 +29,7 @@ BITS = 20
 STEPS = 120
 RATE = 0.1
 MIN_DOCUMENTS = 10
-PENALTY = 1e-3
+PENALTY = 8.0  # of squared weights, against the likelihood of the whole sample
 MAX_CACHED = 400_000
 
 
@@ -95,7 +95,7 @@ def fit(hashed: list[np.ndarray], grades: np.ndarray, top: int) -> tuple[np.ndar
         by_score = (lower - upper) / n
         by_threshold = (np.bincount(grades, upper, top + 1)[:top] - np.bincount(grades, lower, top + 1)[1:]) / n
         tails = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate([np.bincount(columns, by_score[rows], len(used)) - PENALTY * weights,
+        slope = np.concatenate([np.bincount(columns, by_score[rows], len(used)) - PENALTY / n * weights,
                                 [tails[0]], tails[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values = values + RATE * (1 - step / (STEPS + 1)) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
