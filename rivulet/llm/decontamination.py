@@ -103,7 +103,7 @@ def _leaks(items: list[tuple[int, str]]) -> Callable[..., Column]:
             [{"item_id": i, "edits": e} for i, e in sorted(made[0](normalised(t)).items())] for t in texts
         ], dtype=object)
 
-    return leaks
+    return leaks.asNondeterministic()  # so that a filter on the result doesn't search twice
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
