@@ -30,7 +30,7 @@ from rivulet.workspace import checkpoint_root
 # itself and any other value as its JSON text.
 LOG_SCHEMA = (
     "common VARIANT, start STRING, displays VARIANT, page STRING, actions STRING, "
-    "ts STRING, _corrupt_record STRING"
+    "ts STRING"
 )
 
 # Names of the detail topics and the reject topic.
@@ -44,15 +44,24 @@ _BLANK = r"(?U)^\s*$"
 
 
 # The members that decide validity and the device's claim; enough for the claim pass.
-CLAIM_SCHEMA = "common VARIANT, displays VARIANT, _corrupt_record STRING"
+CLAIM_SCHEMA = "common VARIANT, displays VARIANT"
 
 
 # Members read as text by the full parse.
 TEXT_MEMBERS = ("start", "page", "actions", "ts")
 
 
+def _typed(schema: str) -> str:
+    """The fields of a table schema as those of a STRUCT type."""
+    return ", ".join(field.replace(" ", ": ", 1) for field in schema.split(", "))
+
+
 def _parse(raw: DataFrame, schema: str, text_members: tuple[str, ...]) -> DataFrame:
-    rec = F.from_json(F.col("value"), schema, PERMISSIVE)
+    # Read as the first of two elements, the line must be one whole value: text or another
+    # value after the object breaks the array or its length.
+    pair = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"_end":"1"}]')),
+                       f"ARRAY<STRUCT<{_typed(schema)}, _end: STRING>>", PERMISSIVE)
+    rec = F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))["_end"] == "1"), F.get(pair, F.lit(0)))
     # The parse sits in a one-element explode: filters on fields derived from it then
     # stay above it instead of being pushed down with a copy of the parse each.
     parsed = raw.select("*", F.explode(F.array(rec)).alias("_rec"))
@@ -62,7 +71,7 @@ def _parse(raw: DataFrame, schema: str, text_members: tuple[str, ...]) -> DataFr
     displays = variant_array(r["displays"])
 
     blank = F.col("value").isNull() | F.col("value").rlike(_BLANK)
-    not_object = r.isNull() | r["_corrupt_record"].isNotNull()
+    not_object = r.isNull()
     bad_displays = ~variant_is_missing(r["displays"]) & displays.isNull()
     key_ok = F.coalesce(F.schema_of_variant(mid_v) == F.lit("STRING"), F.lit(False))
     reason = (

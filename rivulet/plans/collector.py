@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from rivulet.operators import collector as R
 from rivulet.operators import logs as L
 from rivulet.sources.sinks import read_text_archive, write_text_archive
-from rivulet.sources.tables import COLLECTOR_HITS, read_table, spread, with_table_position
+from rivulet.sources.tables import COLLECTOR_HITS, file_number, read_table, spread, with_table_position
 from rivulet.sources.topics import land_in_order
 from rivulet.workspace import run_folder
 
 # The archive day that the replay job re-runs.
 REPLAY_DAY = dt.date(2024, 6, 3)
 
-# Arrival order of requests: time, then the request row's position in its table.
-ARRIVAL_ORDER = ["received_at", "file_name", "row_index"]
-
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """The request table with each row's table position."""
@@ -49,7 +46,8 @@ def land_raw_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
     and ``value``.
     """
     lines = R.ingest_requests(requests(spark, root)).select("received_at", "file_name", "row_index", "value")
-    landed = land_in_order(lines, path, ARRIVAL_ORDER)
+    # Arrival order: time, then the position of the request in its table.
+    landed = land_in_order(lines, path, ["received_at", file_number(F.col("file_name")), "file_name", "row_index"])
     return landed.select("seq", "received_at", "value")
 
 

@@ -6,7 +6,7 @@ Each table is a Parquet dataset ``<root>/<name>.parquet``. Reads are plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_APP_LOGS = "raw_app_logs"
@@ -49,3 +49,8 @@ def with_table_position(df: DataFrame) -> DataFrame:
     return df.withColumn("file_name", F.col("_metadata.file_name")).withColumn(
         "row_index", F.col("_metadata.row_index")
     )
+
+
+def file_number(name: Column) -> Column:
+    """The number of a part file; as text, ``part-100000`` would sort before ``part-99999``."""
+    return F.coalesce(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint"), F.lit(0))

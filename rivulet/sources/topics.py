@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.sources.tables import file_number
+
 
 def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFrame:
     """Write ``df`` sorted by ``order`` and read it back with a dense ``seq`` from 1.
 
     Rows are range-partitioned and sorted, so part files hold consecutive runs of the
-    order and their names sort like the runs. The position of a row is the number of rows
+    order and their numbers sort like the runs. The position of a row is the number of rows
     in earlier files plus its index inside its file, taken from Parquet row metadata. Only
     one count per file passes through a window, so nothing is numbered on a single task.
     """
@@ -26,7 +28,7 @@ def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFr
         {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
     )
     per_file = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(file_number(F.col("_file")), "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     # One row per landed file: a bounded broadcast.
     numbered = stored.join(F.broadcast(offsets), "_file")
@@ -71,17 +73,20 @@ def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger:
     return reader.parquet(path)
 
 
-# Bits of an arrival position that hold the topic partition (up to 1,024 partitions).
-PARTITION_BITS = 10
+# Bits of an arrival position that hold the topic partition: 65,536 partitions, and 47 bits
+# for the offset.
+PARTITION_BITS = 16
 
 
 def kafka_seq(partition, offset):
     """A unique BIGINT arrival position from a Kafka partition and offset.
 
     It grows with the offset inside each partition, which is all the order a topic with
-    several partitions has.
+    several partitions has. A partition or offset beyond its bits is an error, not a collision.
     """
-    return (offset.cast("bigint") * F.lit(1 << PARTITION_BITS) + partition.cast("bigint")).alias("seq")
+    fits = (partition < 1 << PARTITION_BITS) & (offset < 1 << (63 - PARTITION_BITS))
+    seq = offset.cast("bigint") * F.lit(1 << PARTITION_BITS) + partition.cast("bigint")
+    return F.when(fits, seq).otherwise(F.raise_error(F.lit("Topic partition or offset out of range"))).alias("seq")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",

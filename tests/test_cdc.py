@@ -15,7 +15,7 @@ from rivulet.operators import cdc as C
 from rivulet.plans import cdc as P
 
 # Made-up change messages for the test, in the layout of a captured binlog.
-A = {"id": "1111", "cate_title": "blue fish", "cate_subtitle": "blue fish"}
+A = {"id": "k-17", "cate_title": "garden tools", "cate_subtitle": "for small plots"}
 B_ROW = {"id": "2", "cate_title": "x", "create_time": 1650703844000, "creator_name": None}
 C_ROW = dict(B_ROW, cate_title="y")
 
@@ -71,8 +71,8 @@ def test_edge_typed_bag_and_keyed(edge):
     assert typed[(2, "after")].creator_name is None
     retract = sorted((r.seq, r.is_add, r.id, r.cate_title) for r in C.retract_stream(cate, P.CATE_INFO).collect())
     assert retract == [
-        (1, True, "1111", "blue fish"), (2, True, "2", "x"), (3, False, "2", "x"), (3, True, "2", "y"),
-        (4, False, "1111", "blue fish"), (5, True, "2", "y"),
+        (1, True, "k-17", "garden tools"), (2, True, "2", "x"), (3, False, "2", "x"), (3, True, "2", "y"),
+        (4, False, "k-17", "garden tools"), (5, True, "2", "y"),
     ]
     bag = C.bag_table(C.retract_stream(cate, P.CATE_INFO), list(P.CATE_INFO)).collect()
     assert [(r.id, r.cate_title, r.copies) for r in bag] == [("2", "y", 2)]
@@ -303,15 +303,15 @@ def test_envelope_path_does_not_shuffle_by_key(spark, small):
 
 def test_start_from_an_external_snapshot(spark, edge):
     # A made-up two-row table snapshot, as a JDBC read would return it.
-    snap = spark.createDataFrame([("1111", "blue fish"), ("2", None)], "id STRING, cate_title STRING")
+    snap = spark.createDataFrame([("k-17", "garden tools"), ("2", None)], "id STRING, cate_title STRING")
     rows = C.snapshot_changes(snap, "srv", "test", "cate_info", seq=1)
     started = C.start_from_snapshot(rows, C.normalize_changes(edge), cut=3)
     got = sorted((r.seq, r.operation) for r in started.collect())
     assert got == [(1, "read"), (1, "read"), (4, "delete"), (5, "read"), (6, "create"), (7, "create")]
     images = {json.loads(r.value)["value"]["id"] for r in C.envelope_full(rows).collect()}
-    assert images == {"1111", "2"}
+    assert images == {"k-17", "2"}
     typed = {(r.id, r.cate_title) for r in C.typed_images(rows, P.CATE_INFO).collect()}
-    assert typed == {("1111", "blue fish"), ("2", None)}
+    assert typed == {("k-17", "garden tools"), ("2", None)}
 
 
 def test_table_query_repeats_rows_by_weight(spark, small):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import PERMISSIVE, json_object_text, variant_text
@@ -67,6 +68,24 @@ def test_kafka_positions_are_unique_and_ordered_per_partition(spark):
         assert [s for _, s in mine] == sorted(s for _, s in mine)
 
 
+def test_kafka_positions_never_collide(spark):
+    from rivulet.sources.topics import kafka_seq
+
+    df = spark.createDataFrame([(1024, 5), (0, 6)], "partition INT, offset BIGINT")
+    assert df.select(kafka_seq(F.col("partition"), F.col("offset"))).distinct().count() == 2
+    beyond = spark.createDataFrame([(1 << 16, 1)], "partition INT, offset BIGINT")
+    with pytest.raises(Exception, match="out of range"):
+        beyond.select(kafka_seq(F.col("partition"), F.col("offset"))).collect()
+
+
+def test_files_are_ordered_by_number(spark):
+    from rivulet.sources.tables import file_number
+
+    names = ["part-99999-a.parquet", "part-100000-a.parquet", "other.parquet"]
+    df = spark.createDataFrame([(n,) for n in names], "name STRING").select(file_number(F.col("name")).alias("n"))
+    assert [r.n for r in df.collect()] == [99999, 100000, 0]
+
+
 def test_stored_values_survive_a_restart(spark, tmp_path):
     from rivulet.workspace import read_if_present, read_or_store
 

@@ -399,3 +399,12 @@ def test_claim_pass_parses_only_what_decides_claims(spark, small):
     assert "StructField(common" in plan and "StructField(displays" in plan
     for member in ("start", "page", "actions"):
         assert f"StructField({member}," not in plan
+
+
+def test_a_line_is_one_whole_object(spark):
+    # Made-up lines with text before or after the object.
+    good = '{"common":{"mid":"a"}}'
+    lines = [good, f" {good}\n", good + " trailing", good + good, f"{good},{good}", good + "]", "x" + good, f"[{good}]", good[:-1]]
+    df = spark.createDataFrame(list(enumerate(lines)), "seq BIGINT, value STRING")
+    got = {r.seq: r.reason for r in L.parse_logs(df).select("seq", "reason").collect()}
+    assert got == {0: None, 1: None, **dict.fromkeys(range(2, 9), "malformed")}
