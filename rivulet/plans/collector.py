@@ -81,8 +81,8 @@ def archive_day_replay(spark: SparkSession, root: str) -> DataFrame:
     """Re-run the log cleaning from one day of the raw archive.
 
     Only that day's partition is read. The archive keeps each day's lines in arrival
-    order, and the replay numbers them in read order; the outcome counts do not depend
-    on that order, since exactly one claim per device is kept whichever comes first.
+    order, and the replay numbers them in read order. Where a device claims more than once in
+    a second, or a day has several files, its flag can count for another outcome.
     """
     folder = run_folder(spark, "archive_day_replay")
     lines = R.with_archive_day(R.ingest_requests(read_table(spark, root, COLLECTOR_HITS)))
