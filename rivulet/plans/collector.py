@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import collector as R
 from rivulet.operators import logs as L
-from rivulet.sources.sinks import read_text_archive, write_text_archive
+from rivulet.sources.sinks import read_text_archive, write_partitioned, write_text_archive
 from rivulet.sources.tables import COLLECTOR_HITS, file_number, read_table, spread, with_table_position
 from rivulet.sources.topics import land_in_order
 from rivulet.workspace import run_folder
@@ -80,16 +80,16 @@ def requests_to_detail_job(spark: SparkSession, root: str) -> DataFrame:
 def archive_day_replay(spark: SparkSession, root: str) -> DataFrame:
     """Re-run the log cleaning from one day of the raw archive.
 
-    Only that day's partition is read. The archive keeps each day's lines in arrival
-    order, and the replay numbers them in read order. Where a device claims more than once in
-    a second, or a day has several files, its flag can count for another outcome.
+    Only that day's partition is read. The archive keeps the arrival position of each line,
+    because the first claim of a device decides which outcome its new-visitor flag counts for,
+    and neither the time (whole seconds) nor the order of files tells which one was first.
     """
     folder = run_folder(spark, "archive_day_replay")
-    lines = R.with_archive_day(R.ingest_requests(read_table(spark, root, COLLECTOR_HITS)))
-    write_text_archive(lines, f"{folder}/archive")
-    day = read_text_archive(spark, f"{folder}/archive").where(F.col("dt") == F.lit(REPLAY_DAY.isoformat()))
-    parsed = L.parse_logs(day.withColumn("seq", F.monotonically_increasing_id()))
-    repaired = L.repair_new_visitor(parsed)
+    landed = land_raw_lines(spark, root, f"{folder}/ods_base_log")
+    write_partitioned(R.with_archive_day(landed), f"{folder}/archive", ["dt"])
+    archive = spark.read.schema("seq BIGINT, received_at TIMESTAMP, value STRING, dt STRING").parquet(f"{folder}/archive")
+    day = archive.where(F.col("dt") == F.lit(REPLAY_DAY.isoformat()))
+    repaired = L.repair_new_visitor(L.parse_logs(day))
     outcome = F.coalesce(F.col("reason"), F.col("route"))
     return repaired.groupBy(outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("records"),

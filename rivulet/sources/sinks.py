@@ -46,9 +46,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
+# Ends every archived line. A log line may hold line breaks of its own, so a record separator
+# (U+001E) stands before the line break that parts one value from the next.
+ARCHIVE_LINE_END = "\u001e\n"
+
+
 def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None:
     """Write raw lines as text files partitioned by day, one line per value, verbatim.
 
+    Lines end in ``ARCHIVE_LINE_END``, so values with line breaks are read back whole.
+
     Rows are rebalanced by day (adaptive execution splits a large day over several
     tasks) and sorted by arrival inside each file when the input carries ``received_at``.
     """
@@ -60,10 +67,10 @@ def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
-        .text(path)
+        .text(path, lineSep=ARCHIVE_LINE_END)
     )
 
 
 def read_text_archive(spark: SparkSession, path: str, day_col: str = "dt") -> DataFrame:
     """Read a day-partitioned text archive: ``value`` and the day as text."""
-    return spark.read.schema(f"value STRING, {day_col} STRING").text(path)
+    return spark.read.schema(f"value STRING, {day_col} STRING").text(path, lineSep=ARCHIVE_LINE_END)
