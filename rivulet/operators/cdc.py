@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import PERMISSIVE, json_object_text, variant_is_missing
 from rivulet.functions.time import epoch_millis_to_utc_ntz
-from rivulet.workspace import read_or_store
+from rivulet.workspace import read_if_present, read_or_store
 
 # Members of a change message that the jobs read. Images stay VARIANT so any table fits.
 CHANGE_SCHEMA = (
@@ -39,7 +39,8 @@ CHANGE_SCHEMA = (
 OPERATIONS = {"c": "create", "u": "update", "d": "delete", "r": "read"}
 
 # Snapshot markers of source.snapshot: rows of the opening snapshot, and binlog rows.
-SNAPSHOT_MARKERS = ("true", "last")
+SNAPSHOT_END = "last"
+SNAPSHOT_MARKERS = ("true", SNAPSHOT_END)
 BINLOG_MARKER = "false"
 
 
@@ -112,21 +113,29 @@ def filter_changes(changes: DataFrame, databases: Iterable[str], tables: Iterabl
 
 
 def start_initial(changes: DataFrame, handover_path: str) -> DataFrame:
-    """Start mode initial: snapshot rows, then the binlog changes after the hand-over.
+    """Start mode initial: the opening snapshot, then the binlog changes after the hand-over.
 
-    The hand-over position is the last snapshot ``seq`` of each server. It is stored at
-    ``handover_path`` on the first start and read back on every later start, so a restart
-    never takes a new snapshot or moves the position.
+    The hand-over position of a server is the ``seq`` that ends its first snapshot. It is
+    stored at ``handover_path`` on the first start. A later start finds it there and returns
+    only the binlog changes after it. Snapshots taken later never appear.
     """
+    spark = changes.sparkSession
+    in_snapshot = F.col("snapshot").isin(*SNAPSHOT_MARKERS)
+    restarted = read_if_present(spark, handover_path) is not None
+
     def handover() -> DataFrame:
-        snap = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
-        return snap.groupBy("server").agg(F.max("seq").alias("handover_seq"))
-
-    stored = read_or_store(changes.sparkSession, handover_path, handover)
-    snapshot = changes.where(F.col("snapshot").isin(*SNAPSHOT_MARKERS))
-    binlog = changes.where(F.col("snapshot") == F.lit(BINLOG_MARKER)).join(stored, "server", "left")
-    after = binlog.where(F.col("handover_seq").isNull() | (F.col("seq") > F.col("handover_seq"))).drop("handover_seq")
-    return snapshot.unionByName(after)
+        ends = F.min(F.when(F.col("snapshot") == F.lit(SNAPSHOT_END), F.col("seq")))
+        # A snapshot whose end was never marked lasts to its latest row.
+        return changes.where(in_snapshot).groupBy("server").agg(F.coalesce(ends, F.max("seq")).alias("handover_seq"))
+
+    positions = read_or_store(spark, handover_path, handover)
+    # One row per server: a bounded broadcast.
+    placed = changes.join(F.broadcast(positions), "server", "left")
+    later = F.col("handover_seq").isNull() | (F.col("seq") > F.col("handover_seq"))
+    wanted = (F.col("snapshot") == F.lit(BINLOG_MARKER)) & later
+    if not restarted:
+        wanted |= in_snapshot & ~later
+    return placed.where(wanted).select(changes.columns)
 
 
 def snapshot_changes(snapshot: DataFrame, server: str, database: str, table: str, seq: int,

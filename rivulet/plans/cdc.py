@@ -93,14 +93,15 @@ def cdc_start_latest(spark: SparkSession, root: str) -> DataFrame:
     return start.select(*_CHANGE_COLS)
 
 
-def cdc_start_initial(spark: SparkSession, root: str) -> DataFrame:
+def cdc_start_initial(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """Start mode initial: the opening snapshot, then every binlog change after it.
 
-    The hand-over position (the last snapshot ``seq`` of each server) is stored with the
-    run, so a restart resumes from it instead of taking a new snapshot.
+    The hand-over position is stored in ``job_folder``. Started again with the same folder,
+    the job resumes from that position instead of taking a new snapshot. Without a folder,
+    the start is a new job's.
     """
-    handover = run_folder(spark, "cdc_start_initial") + "/handover"
-    return C.start_initial(changes(spark, root), handover).select(*_CHANGE_COLS)
+    folder = job_folder or run_folder(spark, "cdc_start_initial")
+    return C.start_initial(changes(spark, root), f"{folder}/handover").select(*_CHANGE_COLS)
 
 
 def cdc_typed_table(spark: SparkSession, root: str) -> DataFrame:
@@ -216,10 +217,15 @@ def cdc_snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_digest(messages: DataFrame) -> DataFrame:
+    """Add ``digest``, which stands for the message text, so that shuffles carry no payload."""
+    return messages.withColumn("digest", F.sha2("value", 256))
+
+
 def _repeated_groups(messages: DataFrame) -> DataFrame:
-    """Sets of identical messages (topic, key with nulls equal, text) seen more than once,
+    """Sets of identical messages (topic, key with nulls equal, digest) seen more than once,
     with their first arrival."""
-    groups = messages.groupBy("topic", "msg_key", "value").agg(
+    groups = messages.groupBy("topic", "msg_key", "digest").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") > 1).drop("copies")
@@ -233,12 +239,12 @@ def cdc_redelivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
     are rare and adaptive execution can broadcast it; a hot copy group is split by the
     skew-join handling.
     """
-    live = feed(spark, root).where(F.col("value").isNotNull())
-    first = _repeated_groups(live).withColumnsRenamed({"topic": "_t", "msg_key": "_k", "value": "_v"})
+    live = _with_digest(feed(spark, root).where(F.col("value").isNotNull())).select("seq", "topic", "msg_key", "digest")
+    first = _repeated_groups(live).withColumnsRenamed({"topic": "_t", "msg_key": "_k", "digest": "_d"})
     cond = (
         (F.col("topic") == F.col("_t"))
         & F.col("msg_key").eqNullSafe(F.col("_k"))
-        & (F.col("value") == F.col("_v"))
+        & (F.col("digest") == F.col("_d"))
     )
     joined = live.join(first, cond)
     return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "first_seq", "topic")
@@ -246,7 +252,7 @@ def cdc_redelivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Normalized changes with redelivered copies removed, keeping the first arrival."""
-    kept = changes(spark, root).groupBy("topic", "msg_key", "value").agg(
+    kept = _with_digest(changes(spark, root)).groupBy("topic", "msg_key", "digest").agg(
         F.min_by(F.struct("database", "table_name", "operation"), "seq").alias("_c"), F.min("seq").alias("seq")
     )
     return kept.select("seq", "_c.database", "_c.table_name", "_c.operation")

@@ -294,6 +294,15 @@ def test_initial_start_reuses_its_handover(spark, small, tmp_path):
     assert again == first - snapshot
 
 
+def test_initial_start_takes_one_snapshot(spark, tmp_path):
+    # A made-up feed: a snapshot, a change, a second snapshot and another change.
+    rows = [(1, "true"), (2, "last"), (3, "false"), (4, "true"), (5, "last"), (6, "false")]
+    feed = spark.createDataFrame([("srv", *r) for r in rows], "server STRING, seq BIGINT, snapshot STRING")
+    path = str(tmp_path / "handover")
+    assert sorted(r.seq for r in C.start_initial(feed, path).collect()) == [1, 2, 3, 6]
+    assert sorted(r.seq for r in C.start_initial(feed, path).collect()) == [3, 6]
+
+
 def test_envelope_path_does_not_shuffle_by_key(spark, small):
     for df in (P.cdc_envelope_full(spark, small), P.cdc_envelope_after(spark, small), P.cdc_filter(spark, small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
