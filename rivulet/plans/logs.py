@@ -106,6 +106,11 @@ def _integral(v) -> F.Column:
     )
 
 
+def _whole_number(text: F.Column) -> F.Column:
+    """Numeric text, decimal or exponent forms included, as BIGINT without its fraction; else NULL."""
+    return text.try_cast("decimal(38,6)").try_cast("bigint")
+
+
 def log_start_typed(spark: SparkSession, root: str) -> DataFrame:
     """Launch detail as typed columns."""
     rows = L.start_rows(repaired_logs(spark, root))
@@ -116,8 +121,8 @@ def log_start_typed(spark: SparkSession, root: str) -> DataFrame:
         "is_new",
         _member_text(F.col("common"), "ch").alias("channel"),
         start["entry"].alias("entry"),
-        start["loading_time"].try_cast("bigint").alias("loading_time"),
-        F.col("ts").try_cast("bigint").alias("ts"),
+        _whole_number(start["loading_time"]).alias("loading_time"),
+        _whole_number(F.col("ts")).alias("ts"),
     )
 
 
@@ -153,8 +158,8 @@ def log_page_typed(spark: SparkSession, root: str) -> DataFrame:
         page["last_page_id"].alias("last_page_id"),
         page["item"].alias("item"),
         page["item_type"].alias("item_type"),
-        page["during_time"].try_cast("bigint").alias("during_time"),
-        F.col("ts").try_cast("bigint").alias("ts"),
+        _whole_number(page["during_time"]).alias("during_time"),
+        _whole_number(F.col("ts")).alias("ts"),
     )
 
 
@@ -285,12 +290,11 @@ def log_route_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
 def log_resend_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Line texts that arrived more than once, with first and last arrival."""
     raw = read_table(spark, root, RAW_APP_LOGS)
-    groups = raw.groupBy("value").agg(
+    # A digest stands for the text, so that the shuffle carries no payload.
+    groups = raw.groupBy(F.sha2("value", 256), F.length("value").alias("value_length")).agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"), F.max("seq").alias("last_seq")
     )
-    return groups.where(F.col("copies") >= 2).select(
-        "first_seq", "copies", "last_seq", F.length("value").alias("value_length")
-    )
+    return groups.where(F.col("copies") >= 2).select("first_seq", "copies", "last_seq", "value_length")
 
 
 def log_repair_partition_order(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +334,7 @@ def device_clock_skew_by_day(spark: SparkSession, root: str) -> DataFrame:
     delay. The flag repair ignores ``ts``; this report shows how much it would disagree.
     """
     valid = L.valid_records(parsed_logs(spark, root))
-    lag = F.unix_millis(F.col("received_at")) - F.col("ts").try_cast("bigint")
+    lag = F.unix_millis(F.col("received_at")) - _whole_number(F.col("ts"))
     return valid.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(lag < 0, F.lit(1))).alias("ahead"),
