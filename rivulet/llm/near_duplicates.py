@@ -216,22 +216,38 @@ def text_classes(docs: DataFrame) -> DataFrame:
         first, last = last, last + LEADERS
 
 
+def _classed_texts(docs: DataFrame) -> DataFrame:
+    """``_text_id, _least, class`` of every distinct text with words: its smallest doc_id and its class."""
+    found = text_classes(docs).withColumnRenamed("id", "_text_id")
+    ids = docs.where(~_wordless()).groupBy(F.md5("text").alias("_text_id")).agg(F.min("doc_id").alias("_least"))
+    classed = ids.join(found, "_text_id", "left").withColumn("class", F.coalesce("class", "_text_id"))
+    return stored(classed, "near-ids")
+
+
+def _wordless() -> Column:
+    return F.coalesce(F.btrim("text", F.lit(SPACES)), F.lit("")) == ""
+
+
 def with_classes(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_text_id`` and ``_class``: the smallest doc_id of the near duplicates."""
-    found = text_classes(docs)
-    named = docs.withColumn("_text_id", F.md5("text"))
-    ids = named.where(F.btrim("text", F.lit(SPACES)) != "").groupBy("_text_id").agg(
-        F.min("doc_id").alias("_least"))
-    classed = ids.join(found.withColumnRenamed("id", "_text_id"), "_text_id", "left")
-    classed = stored(classed.withColumn("class", F.coalesce("class", "_text_id")), "near-ids")
+    classed = _classed_texts(docs)
     least = classed.groupBy("class").agg(F.min("_least").alias("_class"))
-    return named.join(classed.join(least, "class").select("_text_id", "_class"), "_text_id", "left")
+    named = classed.join(least, "class").select("_text_id", "_class")
+    return docs.withColumn("_text_id", F.md5("text")).join(named, "_text_id", "left")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id; texts without words all stay."""
-    marked = with_classes(docs)
-    first = marked.where(F.col("doc_id").eqNullSafe(F.col("_class"))).dropDuplicates(["_text_id", "doc_id"])
-    # An id may come with several texts of one class; the class keeps one of them.
-    single = first.dropDuplicates(["_class", "doc_id"])
-    return single.union(marked.where("_class is null and doc_id is not null")).drop("_text_id", "_class")
+    """One document of each class, that with the smallest id; texts without words all stay.
+
+    A missing id comes after all others. Of repeated rows, one stays.
+    """
+    first = F.min(F.struct(F.col("_least").isNull(), "_least", "_text_id")).alias("first")
+    # Joined by text and id, so that the copies of one text do not meet in one task.
+    kept = _classed_texts(docs).groupBy("class").agg(first).select("first._text_id", _id_key("first._least"))
+    keyed = docs.where(~_wordless()).select("*", F.md5("text").alias("_text_id"), _id_key("doc_id"))
+    single = keyed.join(kept, ["_text_id", "_id_key"]).dropDuplicates(["_text_id", "_id_key"])
+    return single.select(docs.columns).union(docs.where(_wordless()))
+
+
+def _id_key(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias("_id_key")

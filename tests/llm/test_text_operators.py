@@ -210,6 +210,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted({*group.values(), 500, 501})
 
 
+def test_one_document_stays_where_ids_are_missing_or_shared(spark):
+    one, two = prose(random.Random(3), 80), prose(random.Random(4), 80)
+    rows = [(None, one, "s"), (None, one, "s"), (None, two, "s"), (7, two, "s"), (7, two + " more", "s"), (None, "", "s")]
+    kept = near_duplicates.without_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in kept) == sorted([(0, one[:20]), (7, two[:20]), (0, "")])
+
+
 @pytest.mark.parametrize("most", [50_000, 2])
 def test_repeated_spans_equal_brute_force(spark, most):
     rng = random.Random(10)
