@@ -23,6 +23,8 @@ class. Repeated rows share a class. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -184,24 +186,31 @@ def text_classes(docs: DataFrame) -> DataFrame:
     shared = placed.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(shared, ["band", "key"]), "near-members")
     central = stored(members.groupBy("id").agg(F.sum("size").alias("met")).join(signed, "id").select(
-        "id", "met", F.substring("signs", 8 * BANDS + 1, BANDS * ROWS).alias("sketch")), "near-ids")
+        "id", "met", F.substring("signs", 1, 8 * BANDS).alias("keys"),
+        F.substring("signs", 8 * BANDS + 1, BANDS * ROWS).alias("sketch")), "near-ids")
     wanted = docs.select(F.md5("text").alias("id"), "text").join(central.select("id"), "id")
     candidates = stored(wanted.dropDuplicates(["id"]), "near-texts")
     leader_texts = candidates.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
 
     # The text that most others are like leads its buckets first.
     order = W.partitionBy("band", "key").orderBy(F.desc("met"), "id")
-    equal = F.aggregate(F.sequence(F.lit(1), F.lit(BANDS * ROWS)), F.lit(0), lambda n, i: n + (
-        F.substring("sketch", i, F.lit(1)) == F.substring("leader_sketch", i, F.lit(1))).cast("int"))
+    # Written out for each sample and band: higher-order functions are many times slower here.
+    equal = sum((_same("sketch", i + 1, 1).cast("int") for i in range(BANDS * ROWS)), F.lit(0))
+    # A text meets a leader once, in the first of the buckets where that one leads it.
+    met_before = reduce(or_, ((F.col("band") > i) & F.array_contains("leads", F.lit(i)) & _same("keys", 8 * i + 1, 8)
+                              for i in range(BANDS - 1)))
     classes, first, last = central.select("id", F.col("id").alias("class")), 0, 1
     while True:
-        known = members.where(F.col("size") > first).join(central, "id")
+        placed = members.where(F.col("size") > first).join(classes, "id")
+        several = placed.groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
+        known = stored(placed.join(several.select("band", "key"), ["band", "key"]).join(central, "id"), "near-open")
         leaders = (known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= last)
-                   .where(F.col("place") > first).join(classes, "id")
-                   .select("band", "key", F.col("id").alias("leader"), F.col("class").alias("leader_class"),
-                           F.col("sketch").alias("leader_sketch")))
-        pairs = (known.join(classes, "id").join(leaders, ["band", "key"])
-                 .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED))
+                   .where(F.col("place") > first)
+                   .withColumn("leads", F.collect_list("band").over(W.partitionBy("id")))  # BANDS at most
+                   .select("band", "key", "leads", F.col("id").alias("leader"), F.col("class").alias("leader_class"),
+                           F.col("sketch").alias("leader_sketch"), F.col("keys").alias("leader_keys")))
+        pairs = (known.join(leaders, ["band", "key"])
+                 .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED) & ~met_before)
                  .groupBy(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader"))
                  .agg(F.min(F.least("class", "leader_class")).alias("a"),
                       F.max(F.greatest("class", "leader_class")).alias("b")))
@@ -216,6 +225,11 @@ def text_classes(docs: DataFrame) -> DataFrame:
         first, last = last, last + LEADERS
 
 
+def _same(name: str, start: int, size: int) -> Column:
+    """Whether a text and a leader have the same bytes there."""
+    return F.substring(name, F.lit(start), F.lit(size)) == F.substring(f"leader_{name}", F.lit(start), F.lit(size))
+
+
 def _classed_texts(docs: DataFrame) -> DataFrame:
     """``_text_id, _least, class`` of every distinct text with words: its smallest doc_id and its class."""
     found = text_classes(docs).withColumnRenamed("id", "_text_id")
