@@ -40,7 +40,7 @@ from rivulet.workspace import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 9, 3
-LEADERS = 6
+LEADERS = 12
 LEAST_SHARED = 15
 DF_BITS = 18
 BLOCK = 1 << 20
