@@ -111,10 +111,16 @@ def _whole_number(text: F.Column) -> F.Column:
     return text.try_cast("decimal(38,6)").try_cast("bigint")
 
 
+def _object_member(name: str) -> F.Column:
+    """JSON text of a record's member if it is an object; text that holds JSON has no fields."""
+    kind = F.schema_of_variant(F.from_json(F.col("value"), f"{name} VARIANT")[name])
+    return F.when(kind.startswith("OBJECT"), F.col(name))
+
+
 def log_start_typed(spark: SparkSession, root: str) -> DataFrame:
     """Launch detail as typed columns."""
     rows = L.start_rows(repaired_logs(spark, root))
-    start = F.from_json(F.col("start"), "entry STRING, loading_time STRING", {"mode": "PERMISSIVE"})
+    start = F.from_json(_object_member("start"), "entry STRING, loading_time STRING", {"mode": "PERMISSIVE"})
     return rows.select(
         "seq",
         "mid",
@@ -149,7 +155,7 @@ _PAGE_FIELDS = "page_id STRING, last_page_id STRING, item STRING, item_type STRI
 def log_page_typed(spark: SparkSession, root: str) -> DataFrame:
     """Page detail as typed columns."""
     rows = L.page_rows(repaired_logs(spark, root))
-    page = F.from_json(F.col("page"), _PAGE_FIELDS, {"mode": "PERMISSIVE"})
+    page = F.from_json(_object_member("page"), _PAGE_FIELDS, {"mode": "PERMISSIVE"})
     return rows.select(
         "seq",
         "mid",
@@ -308,17 +314,15 @@ def log_repair_partition_order(spark: SparkSession, root: str) -> DataFrame:
     """
     valid = L.valid_records(parsed_logs(spark, root))
     delivery = F.struct("received_at", "kafka_partition", "kafka_offset", "seq")
-    first = F.min(F.when(F.col("claim"), delivery)).alias("_first")
-    winners = valid.groupBy("mid").agg(first).where(F.col("_first").isNotNull()).select(
-        F.col("_first.seq").alias("first_seq")
-    )
-    by_partition = L.repair_new_visitor(valid, winners).select(
-        "seq", "kafka_partition", "kafka_offset", "mid", "is_new_in", F.col("is_new").alias("is_new")
-    )
-    by_seq = L.repair_new_visitor(valid, claims(spark, root)).select("seq", F.col("is_new").alias("_seq_order_flag"))
-    return by_partition.join(by_seq, "seq").withColumn(
-        "agrees", F.col("is_new").eqNullSafe(F.col("_seq_order_flag"))
-    ).drop("_seq_order_flag")
+    first = F.min(F.when(F.col("claim"), delivery))["seq"].alias("first_seq")
+    lowest = F.min(F.when(F.col("claim"), F.col("seq"))).alias("lowest_seq")
+    winners = L.materialized(valid.groupBy("mid").agg(first, lowest).where(F.col("lowest_seq").isNotNull()))
+    # The two orders differ only on the claims that win in one of them.
+    differing = winners.where("first_seq != lowest_seq").select(
+        F.explode(F.array("first_seq", "lowest_seq")).alias("seq"), F.lit(False).alias("_agrees"))
+    return L.repair_new_visitor(valid, winners, materialize=False).join(differing, "seq", "left").select(
+        "seq", "kafka_partition", "kafka_offset", "mid", "is_new_in", "is_new",
+        F.coalesce("_agrees", F.lit(True)).alias("agrees"))
 
 
 # An upload counts as buffered when the device time is this far behind arrival.

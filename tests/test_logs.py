@@ -408,3 +408,28 @@ def test_a_line_is_one_whole_object(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "seq BIGINT, value STRING")
     got = {r.seq: r.reason for r in L.parse_logs(df).select("seq", "reason").collect()}
     assert got == {0: None, 1: None, **dict.fromkeys(range(2, 9), "malformed")}
+
+
+def test_typed_detail_takes_no_fields_from_text(spark, tmp_path):
+    # Log lines made up for this test: members that are objects, and text that looks like one.
+    start, page = '{"entry":"icon","loading_time":12}', '{"page_id":"home","during_time":7}'
+    lines = [f'"start":{start}', f'"start":{json.dumps(start)}', f'"page":{page}', f'"page":{json.dumps(page)}']
+    rows = [(i, dt.datetime(2024, 6, 1), f'{{"common":{{"mid":"m","is_new":"1"}},{line},"ts":5}}') for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "seq BIGINT, received_at TIMESTAMP, value STRING").write.parquet(
+        str(tmp_path / "raw_app_logs.parquet"))
+    got = P.log_start_typed(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.entry, r.loading_time, r.ts) for r in got] == [(0, "icon", 12, 5), (1, None, None, 5)]
+    got = P.log_page_typed(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.page_id, r.during_time, r.ts) for r in got] == [(2, "home", 7, 5), (3, None, None, 5)]
+
+
+def test_partition_order_decides_the_claim(spark, tmp_path):
+    # Claims made up for this test: device a's earliest delivery is not its lowest position.
+    line = '{"common":{"mid":"%s","is_new":"1"},"page":{}}'
+    rows = [(seq, dt.datetime(2024, 6, 1, 0, minute), partition, offset, line % mid) for seq, minute, partition, offset, mid in [
+        (1, 5, 0, 0, "a"), (2, 1, 1, 9, "a"), (3, 1, 1, 8, "a"), (4, 2, 0, 1, "b"), (5, 3, 1, 10, "b")]]
+    schema = "seq BIGINT, received_at TIMESTAMP, kafka_partition INT, kafka_offset BIGINT, value STRING"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "raw_app_logs.parquet"))
+    got = P.log_repair_partition_order(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.is_new, r.agrees) for r in got] == [
+        (1, "0", False), (2, "0", True), (3, "1", False), (4, "1", True), (5, "0", True)]
