@@ -18,8 +18,7 @@ from rivulet.operators import logs as L
 from rivulet.plans.cdc import START_MOMENT
 from rivulet.sources.tables import BINLOG_FEED, RAW_APP_LOGS, read_table
 from rivulet.sources.topics import land_segment, read_topic_stream, segment_bounds
-from rivulet.streaming.jobs import CurrentTableJob, LogCleaningJob, run_file_sink
-from rivulet.streaming.visitor_state import repair_stream
+from rivulet.streaming.jobs import CurrentTableJob, LogCleaningJob, VisitorRepairJob, run_file_sink
 from rivulet.workspace import read_or_store, run_folder
 
 # Segments landed one after another; the job stops and restarts after each one.
@@ -55,15 +54,14 @@ def new_visitor_repair_stream(spark: SparkSession, root: str) -> DataFrame:
     """Flag repair over the log topic as a stream, with claim state across restarts."""
     table = read_table(spark, root, RAW_APP_LOGS)
     folder = run_folder(spark, "new_visitor_repair_stream")
-    topic, sink = f"{folder}/topic", f"{folder}/repaired"
+    topic = f"{folder}/topic"
+    job = VisitorRepairJob(f"{folder}/repaired", f"{folder}/visitor_state")
 
     def run():
-        parsed = L.parse_logs(read_topic_stream(spark, topic, table.schema))
-        cores = spark.sparkContext.defaultParallelism
-        run_file_sink(repair_stream(parsed), sink, f"{folder}/checkpoint", state_partitions=cores)
+        job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
 
     _in_runs(spark, table, topic, run)
-    return spark.read.schema("seq BIGINT, mid STRING, is_new STRING").parquet(sink)
+    return job.read_output(spark)
 
 
 def log_cleaning_job(spark: SparkSession, root: str) -> DataFrame:

@@ -112,6 +112,8 @@ class LogCleaningJob:
     is never shuffled.
     """
 
+    partitions = ("topic", "batch_id")
+
     def __init__(self, output: str, state: str, compact_every: int = 20):
         self.output = output
         self.state = state
@@ -156,6 +158,10 @@ class LogCleaningJob:
             f"{self.state}/_base"
         )
 
+    def rows(self, parsed: DataFrame, kept: DataFrame) -> DataFrame:
+        """What to write for a parsed micro-batch, given the claims that it keeps."""
+        return L.cleaned_rows(parsed, kept, materialize=False).drop("received_at")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -175,11 +181,11 @@ class LogCleaningJob:
             state_path = f"{self.state}/batches/batch_id={batch_id}"
             winners.write.mode("overwrite").parquet(state_path)
             kept = spark.read.parquet(state_path)
-            out = L.cleaned_rows(parsed, kept, materialize=False).drop("received_at").withColumn("batch_id", F.lit(batch_id))
+            out = self.rows(parsed, kept).withColumn("batch_id", F.lit(batch_id))
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("topic", "batch_id")
+                .partitionBy(*self.partitions)
                 .parquet(self.output)
             )
             if (batch_id + 1) % self.compact_every == 0:
@@ -202,6 +208,24 @@ class LogCleaningJob:
         return stored.select("topic", "seq", "pos", "mid", "is_new", "reason", "value")
 
 
+class VisitorRepairJob(LogCleaningJob):
+    """New-visitor repair over a stream: ``seq, mid, is_new`` of every valid record.
+
+    Claims are reduced to one per device before they are shuffled, so a device with a large
+    share of all claims costs one row per task.
+    """
+
+    partitions = ("batch_id",)
+
+    def rows(self, parsed: DataFrame, kept: DataFrame) -> DataFrame:
+        return L.repair_new_visitor(L.valid_records(parsed), kept, materialize=False).select("seq", "mid", "is_new")
+
+    def read_output(self, spark: SparkSession) -> DataFrame:
+        """Every flag written so far."""
+        stored = spark.read.schema("seq BIGINT, mid STRING, is_new STRING, batch_id BIGINT").parquet(self.output)
+        return stored.drop("batch_id")
+
+
 class CurrentTableJob:
     """Keep current copies of keyed tables from a change stream, merge-on-read.
 
