@@ -1,10 +1,10 @@
 """Remove a site's boilerplate lines.
 
 A line is boilerplate on a site if more than ``max_ratio`` of the site's pages hold it, and
-``min_pages`` of them at least, so that small sites keep their text. Lines are compared
-without white space at their ends; blank lines never count. A page of which most characters
-(``max_share``) would go is a copy of other pages rather than a page with furniture: it
-stays whole, for near-duplicate removal to judge.
+``min_pages`` of them at least, as a line on one or two pages is no pattern yet. Lines are
+compared without white space at their ends; blank lines never count. A page of which most
+characters (``max_share``) would go is a copy of other pages rather than a page with
+furniture: it stays whole, for near-duplicate removal to judge.
 
 Null text stays null and counts as a page without lines. Null sites form a site of their
 own. Repeated rows count as pages of their own. An empty table gives an empty result.
@@ -20,7 +20,7 @@ from rivulet.llm.text import lines
 from rivulet.workspace import stored
 
 MAX_RATIO = 0.1
-MIN_PAGES = 10
+MIN_PAGES = 3
 MAX_SHARE = 0.5
 
 # Elements that hold no text of their own, and elements that end a line.

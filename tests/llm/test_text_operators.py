@@ -73,11 +73,12 @@ def test_mix_meets_targets_and_caps(spark):
 def test_line_dedup_removes_what_a_site_repeats(spark):
     rng = random.Random(2)
     rows = [(i, f"Site menu\n{prose(rng, 30)}\n footer ", "busy") for i in range(40)]
-    rows += [(100 + i, f"Site menu\n{prose(rng, 30)}", "small") for i in range(5)]
+    rows += [(100 + i, f"Site menu\n{prose(rng, 30)}\nfooter", "small") for i in range(5)]
+    rows += [(150 + i, f"Site menu\n{prose(rng, 30)}", "two pages") for i in range(2)]
     rows += [(200 + i, "the same page\nin full", "copies") for i in range(30)] + [(300, None, "busy"), (301, "", None)]
     got = {r.doc_id: r for r in line_dedup.without_boilerplate(documents(spark, rows), F.col("source"), F.col("text")).collect()}
     for doc_id, text, source in rows:
-        expected = text.split("\n")[1] if source == "busy" and text else text
+        expected = text.split("\n")[1] if source in ("busy", "small") and text else text
         assert got[doc_id]._kept == expected
     assert got[0]._removed == 2 and got[0]._lines == 3 and got[300]._kept is None
 
