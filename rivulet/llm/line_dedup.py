@@ -2,13 +2,11 @@
 
 A line is boilerplate on a site if more than ``max_ratio`` of the site's pages hold it, and
 ``min_pages`` of them at least, as a line on one or two pages is no pattern yet. Lines are
-compared without white space at their ends; blank lines never count. A page of which most
-characters (``max_share``) would go is a copy of other pages rather than a page with
-furniture: it stays whole, for near-duplicate removal to judge.
+compared without white space at their ends; blank lines never count. Pages with the same
+lines count as one, so that copies of a page do not turn its own lines into boilerplate.
 
 Null text stays null and counts as a page without lines. Null sites form a site of their
-own. Repeated rows count as pages of their own. An empty table gives an empty result.
-Columns of the input pass through unchanged.
+own. An empty table gives an empty result. Columns of the input pass through unchanged.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from rivulet.workspace import stored
 
 MAX_RATIO = 0.1
 MIN_PAGES = 3
-MAX_SHARE = 0.5
 
 # Elements that hold no text of their own, and elements that end a line.
 HIDDEN = "(?is)<(script|style|head)\\b.*?</\\1\\s*>|<!--.*?-->"
@@ -49,9 +46,10 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
 
     A site has at most (its mean number of lines a page) / ``max_ratio`` of them.
     """
-    total = pages.groupBy("_site").agg(F.count("*").alias("_pages"))
-    seen = pages.select("_site", F.explode(F.array_distinct(F.transform(lines(F.col("_text")), _trimmed_hash))).alias("_line"))
-    counted = seen.where(F.col("_line") != F.xxhash64(F.lit(""))).groupBy("_site", "_line").agg(F.count("*").alias("_n"))
+    held = F.array_remove(F.array_distinct(F.transform(lines(F.col("_text")), _trimmed_hash)), F.xxhash64(F.lit("")))
+    different = stored(pages.select("_site", held.alias("_held")).distinct(), "site-pages")
+    total = different.groupBy("_site").agg(F.count("*").alias("_pages"))
+    counted = different.select("_site", F.explode("_held").alias("_line")).groupBy("_site", "_line").agg(F.count("*").alias("_n"))
     return (counted.where(F.col("_n") >= min_pages)
             .join(total.withColumnRenamed("_site", "_t"), F.col("_site").eqNullSafe(F.col("_t")))
             .where(F.col("_n") > max_ratio * F.col("_pages"))
@@ -59,7 +57,7 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
 
 
 def without_boilerplate(pages: DataFrame, site: Column, text: Column, max_ratio: float = MAX_RATIO,
-                        min_pages: int = MIN_PAGES, max_share: float = MAX_SHARE) -> DataFrame:
+                        min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with ``_kept`` (text without boilerplate lines), ``_lines`` and ``_removed`` counts."""
     named = pages.withColumn("_site", site).withColumn("_text", text)
     found = stored(boilerplate_lines(named.select("_site", "_text"), max_ratio, min_pages), "site-lines")
@@ -68,8 +66,7 @@ def without_boilerplate(pages: DataFrame, site: Column, text: Column, max_ratio:
     joined = named.join(found.withColumnRenamed("_site", "_s"), F.col("_site").eqNullSafe(F.col("_s")), "left")
     kept = F.filter(lines(F.col("_text")), lambda x: ~F.array_contains("_drop", _trimmed_hash(x)))
     cut = joined.withColumn("_left", F.when(F.col("_drop").isNotNull() & F.col("_text").isNotNull(), kept))
-    short = F.length(F.array_join("_left", "\n")) < (1 - max_share) * F.length("_text")
-    changed = F.col("_left").isNotNull() & ~short
+    changed = F.col("_left").isNotNull()
     n_lines = F.when(F.col("_text").isNotNull(), F.size(lines(F.col("_text")))).otherwise(0).cast("long")
     return (cut.withColumn("_kept", F.when(changed, F.array_join("_left", "\n")).otherwise(F.col("_text")))
             .withColumn("_lines", n_lines)

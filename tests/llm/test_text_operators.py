@@ -83,6 +83,13 @@ def test_line_dedup_removes_what_a_site_repeats(spark):
     assert got[0]._removed == 2 and got[0]._lines == 3 and got[300]._kept is None
 
 
+def test_line_dedup_cuts_short_pages_but_not_copies(spark):
+    menu = "\n".join(f"Menu entry {i}" for i in range(9))
+    rows = [(i, f"{menu}\nown {i}", "shop") for i in range(6)] + [(10 + i, "a page\nprinted often", "shop") for i in range(20)]
+    got = {r.doc_id: r._kept for r in line_dedup.without_boilerplate(documents(spark, rows), F.col("source"), F.col("text")).collect()}
+    assert got == {i: f"own {i}" if i < 10 else text for i, text, _ in rows}
+
+
 def test_html_lines_and_host(spark):
     page = "<html><head><title>t</title></head><body><!-- x --><nav><li>One</li></nav><p>Two <b>bold</b></p><script>no()</script></body>"
     row = spark.createDataFrame([("https://u@Www.Example.org:80/a", page), ("no url", None)], "u string, h string").select(
