@@ -9,7 +9,11 @@ candidate is verified on its whole text.
 Exact copies are reduced to one text first. A bucket is never expanded into pairs: each text
 is compared with its bucket's leader, then with the next ``LEADERS`` texts, which is every
 pair of a small bucket. Large buckets that still hold several classes go on with further
-leaders until a pass links nothing new. Links are joined into classes as connected components.
+leaders until a pass links nothing new. The texts of those still open then get ``FURTHER``
+more samples and are sorted by them, ``ORDERS`` times with other samples first, and each is
+compared with its ``NEIGHBOURS`` in every order. That splits the texts by sample after sample
+until a part is small enough to be compared completely. Links are joined into classes as
+connected components.
 
 Texts whose samples rule out the similarity are not read: with a true similarity of 0.8, two
 texts share fewer than ``LEAST_SHARED`` of their 27 samples about once in 2,000 pairs, and no
@@ -42,6 +46,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 9, 3
 LEADERS = 12
 LEAST_SHARED = 15
+FURTHER, ORDERS, NEIGHBOURS = 128, 16, 12
+LEAST_FURTHER = 87  # of FURTHER; as rarely missed as LEAST_SHARED
 DF_BITS = 18
 BLOCK = 1 << 20
 
@@ -59,6 +65,7 @@ _rng = np.random.default_rng(23)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _GAMMA = _rng.gamma(2, 1, 1 << 12).astype(np.float32)
 _LOG_GAMMA = np.log(_rng.gamma(2, 1, 1 << 12)).astype(np.float32)
+_FURTHER_FACTORS = _rng.integers(0, 1 << 63, FURTHER, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -120,14 +127,14 @@ def weighted(text: str | None, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, counts * rare[found & np.uint64((1 << DF_BITS) - 1)]
 
 
-def bands(found: np.ndarray, weights: np.ndarray) -> bytes:
-    """Eight bytes for each band, a hash of its consistent weighted samples, then one for each sample."""
-    best = np.full(len(_FACTORS), np.inf, np.float32)
-    samples = np.zeros(len(_FACTORS), np.uint64)
-    every = np.arange(len(_FACTORS))
+def sampled(found: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """A hash of the consistent weighted sample that each of ``factors`` draws."""
+    best = np.full(len(factors), np.inf, np.float32)
+    samples = np.zeros(len(factors), np.uint64)
+    every = np.arange(len(factors))
     for first in range(0, len(found), 2048):
         part, log_weight = found[first: first + 2048], np.log(weights[first: first + 2048]).astype(np.float32)
-        drawn = part[None, :] * _FACTORS[:, None]
+        drawn = part[None, :] * factors[:, None]
         scale = _GAMMA.take((drawn >> np.uint64(52)).view(np.int64), mode="clip")
         shift = drawn.view(np.uint16)[:, 2::4] * np.float32(2**-16)
         level = np.floor(log_weight / scale + shift)
@@ -137,6 +144,12 @@ def bands(found: np.ndarray, weights: np.ndarray) -> bytes:
         sample = mixed(part[at] + level[every, at].astype(np.int64).astype(np.uint64))
         samples = np.where(least < best, sample, samples)
         best = np.minimum(best, least)
+    return samples
+
+
+def bands(found: np.ndarray, weights: np.ndarray) -> bytes:
+    """Eight bytes for each band, a hash of its consistent weighted samples, then one for each sample."""
+    samples = sampled(found, weights, _FACTORS)
     keys = np.zeros(BANDS, np.uint64)
     for row in samples.reshape(BANDS, ROWS).T:
         keys = mixed(keys + row)
@@ -159,6 +172,40 @@ def _signer(rare: np.ndarray) -> Column:
     return F.pandas_udf(sign, "binary")("text")
 
 
+def _further_signer(rare: np.ndarray) -> Column:
+    def sign(texts: pd.Series) -> pd.Series:
+        return pd.Series([sampled(*weighted(t, rare), _FURTHER_FACTORS).astype(np.uint8).tobytes() for t in texts], dtype=object)
+
+    return F.pandas_udf(sign, "binary")("text")
+
+
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of different classes among sorted rows (turn, samples, id, class) that share enough samples."""
+    before = None
+    for batch in batches:
+        rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
+        new, before = len(rows) - len(batch), rows.tail(NEIGHBOURS)
+        samples = np.frombuffer(b"".join(rows["samples"]), np.uint8).reshape(-1, FURTHER)
+        turns, ids, classes = (rows[c].to_numpy() for c in ("turn", "id", "class"))
+        for step in range(1, NEIGHBOURS + 1):
+            one = np.arange(max(new, step), len(rows))
+            one = one[(turns[one] == turns[one - step]) & (classes[one] != classes[one - step])]
+            one = one[(samples[one] == samples[one - step]).sum(axis=1) >= LEAST_FURTHER]
+            two = one - step
+            yield pd.DataFrame({"id": ids[one], "leader": ids[two], "class": classes[one], "leader_class": classes[two]})
+
+
+def _sorted_pairs(texts: DataFrame, rare: np.ndarray) -> DataFrame:
+    """Likely near duplicates among ``texts`` (id, class, text) of different classes."""
+    signed = stored(texts.select("id", "class", _further_signer(rare).alias("further")), "near-further")
+    turns = signed.select("*", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
+    start = F.col("turn") * (FURTHER // ORDERS)
+    rotated = F.concat(F.substring("further", start + 1, F.lit(FURTHER)), F.substring("further", F.lit(1), start))
+    order = ["turn", "samples", "id"]
+    placed = turns.select("turn", rotated.alias("samples"), "id", "class").repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.mapInPandas(_neighbours, "id string, leader string, class string, leader_class string")
+
+
 def _verifier(rare: np.ndarray) -> Column:
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         last, leader = None, None
@@ -199,6 +246,19 @@ def text_classes(docs: DataFrame) -> DataFrame:
     # A text meets a leader once, in the first of the buckets where that one leads it.
     met_before = reduce(or_, ((F.col("band") > i) & F.array_contains("leads", F.lit(i)) & _same("keys", 8 * i + 1, 8)
                               for i in range(BANDS - 1)))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """``a, b``: classes to join, from pairs (id, leader, class, leader_class) that may be similar."""
+        single = pairs.groupBy(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")).agg(
+            F.min(F.least("class", "leader_class")).alias("a"), F.max(F.greatest("class", "leader_class")).alias("b"))
+        verified = single.join(candidates, "id").join(leader_texts, "leader").select("a", "b", _verifier(rare).alias("s"))
+        return stored(verified.where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
+
+    def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+        joined = connected_components(links).select(F.col("id").alias("class"), "component")
+        return stored(classes.join(joined, "class", "left")
+                      .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
+
     classes, first, last = central.select("id", F.col("id").alias("class")), 0, 1
     while True:
         placed = members.where(F.col("size") > first).join(classes, "id")
@@ -209,20 +269,18 @@ def text_classes(docs: DataFrame) -> DataFrame:
                    .withColumn("leads", F.collect_list("band").over(W.partitionBy("id")))  # BANDS at most
                    .select("band", "key", "leads", F.col("id").alias("leader"), F.col("class").alias("leader_class"),
                            F.col("sketch").alias("leader_sketch"), F.col("keys").alias("leader_keys")))
-        pairs = (known.join(leaders, ["band", "key"])
-                 .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED) & ~met_before)
-                 .groupBy(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader"))
-                 .agg(F.min(F.least("class", "leader_class")).alias("a"),
-                      F.max(F.greatest("class", "leader_class")).alias("b")))
-        verified = pairs.join(candidates, "id").join(leader_texts, "leader").select("a", "b", _verifier(rare).alias("s"))
-        links = stored(verified.where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
+        links = linked(known.join(leaders, ["band", "key"])
+                       .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED) & ~met_before))
         if not links.isEmpty():
-            joined = connected_components(links).select(F.col("id").alias("class"), "component")
-            classes = stored(classes.join(joined, "class", "left")
-                             .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
+            classes = merged(classes, links)
         elif first:
-            return classes
+            break
         first, last = last, last + LEADERS
+    rest = known.where(F.col("size") > last).select("id", "class").distinct()
+    if rest.isEmpty():
+        return classes
+    links = linked(_sorted_pairs(rest.join(candidates, "id"), rare))
+    return classes if links.isEmpty() else merged(classes, links)
 
 
 def _same(name: str, start: int, size: int) -> Column:

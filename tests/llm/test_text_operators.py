@@ -218,6 +218,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted({*group.values(), 500, 501})
 
 
+def test_near_duplicates_are_found_in_large_buckets(spark):
+    rng = random.Random(12)
+    passage, rows = prose(rng, 200), []
+    for i in range(500):  # texts that are like each other, but not enough; each of the last 40 has a partner
+        own = prose(rng, 16).split()
+        rows.append((i, f"{passage} {' '.join(own)}", "s"))
+        if i >= 460:
+            rows.append((1000 + i, f"{passage} {' '.join(own[:-11])} {prose(rng, 11)}", "s"))
+    got = {r.doc_id: r._class for r in near_duplicates.with_classes(documents(spark, rows)).collect()}
+    assert sum(got[1000 + i] == i for i in range(460, 500)) >= 38
+    assert all(got[i] == i for i in range(500))
+
+
 def test_one_document_stays_where_ids_are_missing_or_shared(spark):
     one, two = prose(random.Random(3), 80), prose(random.Random(4), 80)
     rows = [(None, one, "s"), (None, one, "s"), (None, two, "s"), (7, two, "s"), (7, two + " more", "s"), (None, "", "s")]
