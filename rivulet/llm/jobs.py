@@ -6,11 +6,15 @@ and so on) and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
     decontamination,
+    hard_negatives,
     licenses,
     line_dedup,
     mixing,
@@ -20,8 +24,22 @@ from rivulet.llm import (
     quality_rules,
     quotes,
     repeated_spans,
+    token_alignment,
+    url_filter,
 )
 from rivulet.sources.tables import table_path
+from rivulet.workspace import stored
+
+# Host, path and verdict of the rules for web pages.
+PAGE_RULES = """
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules (host, path, verdict)
+"""
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL beside this module that states the result of job ``name`` on its own."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,6 +59,29 @@ def page_line_dedup(spark: SparkSession, root: str) -> DataFrame:
                        F.col("_removed").alias("n_removed"), F.col("_kept").alias("text"))
 
 
+def document_token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document.
+
+    ``tokenizers`` is the folder of their files on every machine, ``TOKENIZER_DIR`` by default.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    texts = token_alignment.aligned_texts(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    measures = stored(texts.select("*", digest).drop("groups"), "token-measures")
+    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return token_alignment.with_measures(docs, measures).select(
+        "doc_id", *[F.coalesce(f"_tokens.{c}", F.lit(0).cast("long")).alias(c) for c in numbers],
+        F.coalesce("_tokens.groups_sha256", F.lit("")).alias("groups_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a crawl may use each web page, by ``PAGE_RULES`` and the words of its host."""
+    judged = url_filter.with_verdicts(_table(spark, root, "pages"), spark.sql(PAGE_RULES))
+    return judged.select("page_id", F.col("_host").alias("host"), F.col("_path").alias("path"),
+                         F.col("_rule").alias("rule"), F.col("_verdict").alias("verdict"))
+
+
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     return quality_rules.judged(_table(spark, root, "documents")).select(
@@ -93,3 +134,8 @@ def file_licences(files: DataFrame) -> DataFrame:
     return licenses.with_licences(files).select(
         "doc_id", "path", F.col("_licence").alias("licence"), F.col("_cosine").alias("cosine"),
         F.col("_from").alias("found_in"))
+
+
+def embedding_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector (vec_id, embedding, label)."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
