@@ -65,10 +65,12 @@ def document_token_alignment(spark: SparkSession, root: str, tokenizers: str | N
     ``tokenizers`` is the folder of their files on every machine, ``TOKENIZER_DIR`` by default.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    texts = token_alignment.aligned_texts(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    blocks = token_alignment.token_blocks(docs, *paths)
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    measures = stored(texts.select("*", digest).drop("groups"), "token-measures")
+    texts = token_alignment.aligned_texts(blocks, *paths).select("*", digest).drop("groups")
+    measures = stored(texts.join(token_alignment.counted_texts(blocks, *paths), "text_id"), "token-measures")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return token_alignment.with_measures(docs, measures).select(
         "doc_id", *[F.coalesce(f"_tokens.{c}", F.lit(0).cast("long")).alias(c) for c in numbers],

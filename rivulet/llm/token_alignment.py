@@ -6,9 +6,9 @@ ends. Two tokens that share a byte are a *link*; links are counted by their pair
 whole corpus, each as often as documents hold its text. What was measured for a text is then
 joined to the documents.
 
-Texts are kept as blocks of token ids, from which their places follow. A block names each of its
-pairs once, so that few rows are needed to count pairs and to bring the counts back to the block.
-Only the highest count of each second id, as many as its vocabulary has, is sent to all tasks.
+Texts are kept as blocks of token ids, from which their places follow. The counts of all pairs
+are sent to the blocks ``PAIRS`` at a time, so that no token is ever shuffled. A corpus needs
+several such passes only if it has more pairs; their number grows far slower than its texts.
 
 Texts that are null or empty, or that a tokenizer changes, have no tokens: zeros, and empty
 groups. Repeated rows are measured each. An empty table gives an empty result.
@@ -21,20 +21,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.vocabularies import Vocabulary, byte_level, pieces
-from rivulet.workspace import stored
+from rivulet.workspace import run_folder, stored
 
-BLOCK = 8 << 20  # characters
+BLOCK = 2 << 20  # characters
+PAIRS = 4_000_000
 COMMON = 1000
 
-BLOCKS = ("block long, text_ids array<string>, copies array<long>, n_a array<long>, n_b array<long>,"
-          "a binary, b binary, pairs array<long>, links array<long>")
-MEASURES = ("text_id string, copies long, n_a long, n_b long, n_groups long, n_links long, n_best long,"
-            "count_sum long, groups string")
+# One row for each block of texts, and rows that hold only pairs and how many links have them.
+BLOCKS = ("text_ids array<string>, copies array<long>, n_a array<long>, n_b array<long>, a binary, b binary,"
+          "pairs array<long>, links array<long>")
+ALIGNED = "text_id string, copies long, n_a long, n_b long, n_groups long, n_links long, groups string"
+COUNTED = "text_id string, n_best long, count_sum long"
 
 
 class Alignment:
@@ -72,22 +73,30 @@ class Alignment:
             start = end
 
 
-def _encoder(path_a: str, path_b: str):
-    def packed(rows: list, one: Vocabulary, two: Vocabulary, number: int) -> pd.DataFrame:
-        text_ids, copies, a, b = zip(*rows)
-        copies, n_a, n_b = np.array(copies), np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        a, b = np.concatenate(a), np.concatenate(b)
-        found = Alignment(one, two, a, b, n_a, n_b)
-        pairs, at = np.unique(found.pairs, return_inverse=True)
-        links = np.zeros(len(pairs), np.int64)
-        np.add.at(links, at, np.repeat(copies, np.diff(np.append(0, found.link_ends))))
-        small = (pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (a, b))
-        return pd.DataFrame([[number, text_ids, copies, n_a, n_b, *small, pairs, links]],
-                            columns=["block", "text_ids", "copies", "n_a", "n_b", "a", "b", "pairs", "links"])
+def _counted(pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of ``pairs`` once, with the sum of its ``links``."""
+    order = np.argsort(pairs)
+    first = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0)[:len(pairs)])
+    return pairs[order][first], np.add.reduceat(links[order], first) if len(first) else links
+
 
+def _encoder(path_a: str, path_b: str):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         one, two = byte_level(path_a), pieces(path_b)
-        rows, size, number = [], 0, TaskContext.get().partitionId() << 32
+        rows, size, met = [], 0, []
+
+        def packed() -> pd.DataFrame:
+            text_ids, copies, a, b = zip(*rows)
+            copies, n_a, n_b = np.array(copies), np.array([len(x) for x in a]), np.array([len(x) for x in b])
+            a, b = np.concatenate(a), np.concatenate(b)
+            found = Alignment(one, two, a, b, n_a, n_b)
+            met.append(np.unique(found.pairs, return_counts=True))
+            more = np.repeat(copies, np.diff(np.append(0, found.link_ends))) - 1
+            met.append((found.pairs[more > 0], more[more > 0]))
+            if sum(len(x) for x, _ in met) > PAIRS:
+                met[:] = [_counted(*map(np.concatenate, zip(*met)))]
+            return row(text_ids, copies, n_a, n_b, *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (a, b)), [], [])
+
         for batch in batches:
             for text_id, text, copies in zip(batch["text_id"], batch["text"], batch["copies"]):
                 a, b = one.encode(text), two.encode(text)
@@ -96,48 +105,81 @@ def _encoder(path_a: str, path_b: str):
                 rows.append((text_id, copies, np.array(a, one.kind), np.array(b, two.kind)))
                 size += len(text)
                 if size >= BLOCK:
-                    yield packed(rows, one, two, number)
-                    rows, size, number = [], 0, number + 1
+                    yield packed()
+                    rows, size = [], 0
         if rows:
-            yield packed(rows, one, two, number)
+            yield packed()
+        if met:
+            yield row(None, None, None, None, None, None, *_counted(*map(np.concatenate, zip(*met))))
 
-    return encode
+    def row(*values) -> pd.DataFrame:
+        return pd.DataFrame([values], columns=[field.split()[0] for field in BLOCKS.split(",")])
 
+    return encode
 
-def _measurer(path_a: str, path_b: str, best: np.ndarray):
-    def measure(blocks: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        one, two, row = byte_level(path_a), pieces(path_b), blocks.iloc[0]
-        n_a, n_b = np.asarray(row["n_a"]), np.asarray(row["n_b"])
-        a, b = (np.frombuffer(pa.decompress(row[name], int(n.sum()) * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
-                for name, n, kind in (("a", n_a, one.kind), ("b", n_b, two.kind)))
-        found = Alignment(one, two, a, b, n_a, n_b)
-        pairs, totals = counts["pair"].to_numpy(np.int64), counts["total"].to_numpy(np.int64)
-        order = np.argsort(pairs)
-        total = totals[order][np.searchsorted(pairs[order], found.pairs)]
-        return pd.DataFrame({
-            "text_id": row["text_ids"], "copies": row["copies"], "n_a": n_a, "n_b": n_b,
-            "n_groups": np.diff(np.append(0, found.group_ends)), "n_links": np.diff(np.append(0, found.link_ends)),
-            "n_best": found.by_text(total == best[found.linked_b]), "count_sum": found.by_text(total),
-            "groups": list(found.groups())})
 
-    return measure
+def _alignments(blocks: Iterator[pd.DataFrame], path_a: str, path_b: str) -> Iterator[tuple[pd.Series, Alignment]]:
+    one, two = byte_level(path_a), pieces(path_b)
+    for batch in blocks:
+        for _, row in batch.iterrows():
+            n = [np.asarray(row[name]) for name in ("n_a", "n_b")]
+            sizes = [int(x.sum()) * np.dtype(v.kind).itemsize for x, v in zip(n, (one, two))]
+            a, b = (np.frombuffer(pa.decompress(row[name], size, "zstd", asbytes=True), v.kind)
+                    for name, size, v in zip("ab", sizes, (one, two)))
+            yield row, Alignment(one, two, a, b, *n)
 
 
-def aligned_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """Every distinct text of ``docs`` that isn't empty: measures, and its groups of token ids.
+def token_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """The tokens of every distinct text of ``docs`` that isn't empty.
 
     ``path_a`` is a byte-level vocabulary and ``path_b`` a piece model; all tasks read both.
     """
     texts = docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
-    blocks = stored(texts.select(F.md5("text").alias("text_id"), "text", "copies").mapInPandas(_encoder(path_a, path_b), BLOCKS), "token-blocks")
+    named = texts.select(F.md5("text").alias("text_id"), "text", "copies")
+    return stored(named.mapInPandas(_encoder(path_a, path_b), BLOCKS), "token-blocks")
+
+
+def aligned_texts(blocks: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """Numbers of tokens, groups and links of each text, and its groups of token ids."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row, found in _alignments(batches, path_a, path_b):
+            yield pd.DataFrame({
+                "text_id": row["text_ids"], "copies": row["copies"], "n_a": row["n_a"], "n_b": row["n_b"],
+                "n_groups": np.diff(np.append(0, found.group_ends)), "n_links": np.diff(np.append(0, found.link_ends)),
+                "groups": list(found.groups())})
+
+    return blocks.where("a is not null").drop("pairs", "links").mapInPandas(measure, ALIGNED)
+
+
+def counted_texts(blocks: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """For each text, how many of its links are the commonest of their second id, and the sum of all their counts."""
+    spark = blocks.sparkSession
     linked = blocks.select(F.inline(F.arrays_zip("pairs", "links")))
     counts = stored(linked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("links").alias("total")), "token-pairs")
     highest = counts.groupBy(F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")).agg(F.max("total").alias("most")).toPandas()
     best = np.zeros(highest["b"].max() + 1 if len(highest) else 1, np.int64)  # one for each id of the vocabulary
     best[highest["b"]] = highest["most"]
-    asked = blocks.select(F.col("block").alias("of_block"), F.explode("pairs").alias("pair")).join(counts, "pair")
-    tokens = blocks.drop("pairs", "links")
-    return tokens.groupBy("block").cogroup(asked.groupBy("of_block")).applyInPandas(_measurer(path_a, path_b, best), MEASURES)
+
+    def counter(part: pd.DataFrame):
+        pairs, totals = part["pair"].to_numpy(), part["total"].to_numpy()
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for row, found in _alignments(batches, path_a, path_b):
+                at = np.minimum(np.searchsorted(pairs, found.pairs), len(pairs) - 1)
+                total = np.where(pairs[at] == found.pairs, totals[at], 0) if len(pairs) else found.pairs
+                yield pd.DataFrame({"text_id": row["text_ids"], "n_best": found.by_text((total > 0) & (total == best[found.linked_b])),
+                                    "count_sum": found.by_text(total)})
+
+        return count
+
+    parts = max(1, -(-counts.count() // PAIRS))
+    folder = run_folder(spark, "token-counts")
+    for part in range(parts):
+        rows = counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).toPandas().sort_values("pair")
+        blocks.where("a is not null").drop("pairs", "links").mapInPandas(counter(rows), COUNTED).write.mode("append").parquet(folder)
+    found = spark.read.schema(COUNTED).parquet(folder)
+    return found.groupBy("text_id").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def with_measures(docs: DataFrame, measures: DataFrame) -> DataFrame:

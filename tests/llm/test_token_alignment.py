@@ -57,7 +57,9 @@ def expected(texts):
 
 def measured(spark, texts):
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, n_a string").repartition(4)
-    rows = token_alignment.with_measures(docs, token_alignment.aligned_texts(docs, A, B)).collect()
+    blocks = token_alignment.token_blocks(docs, A, B)
+    texts = token_alignment.aligned_texts(blocks, A, B).join(token_alignment.counted_texts(blocks, A, B), "text_id")
+    rows = token_alignment.with_measures(docs, texts).collect()
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert all(r.n_a == "own" for r in rows)
     return [tuple(r._tokens[n] for n in names) if r._tokens else (0, 0, 0, 0, 0, 0, "") for r in sorted(rows)]
@@ -65,6 +67,7 @@ def measured(spark, texts):
 
 def test_measures_equal_a_comparison_of_ranges(spark, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK", 300)
+    monkeypatch.setattr(token_alignment, "PAIRS", 50)  # several passes
     monkeypatch.setattr(token_alignment, "COMMON", 10)
     rng = random.Random(4)
     words = [w for t in TEXTS for w in t.split(" ")]
