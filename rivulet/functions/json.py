@@ -7,7 +7,7 @@ object", "is mid a string") stay inside the JVM and need no UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Options for every from_json call. Passing options also stops Catalyst from narrowing
@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let ``spark`` read objects that repeat a key into variants; the last value counts.
+
+    By default such an object has no variant, so a single repeated key anywhere would make
+    a whole message unreadable.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def variant_is_missing(v: Column) -> Column:
     """True when a member is absent (SQL NULL) or a JSON null."""
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
@@ -40,6 +49,16 @@ def variant_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def variant_is_object(v: Column) -> Column:
+    """True when the value is a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def object_member_text(v: Column, name: str) -> Column:
+    """Text of one member of a JSON object; values that are not objects have no members."""
+    return F.when(variant_is_object(v), variant_text(F.try_variant_get(v, f"$.{name}", "variant")))
+
+
 def json_object_text(v: Column) -> Column:
     """A JSON object as compact text with null-valued members left out.
 

@@ -19,17 +19,25 @@ Rules
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import PERMISSIVE, variant_array, variant_is_missing, variant_text
+from rivulet.functions.json import (
+    PERMISSIVE,
+    allow_repeated_keys,
+    object_member_text,
+    variant_array,
+    variant_is_missing,
+    variant_text,
+)
 from rivulet.workspace import checkpoint_root
 
-# Known members of an app-log record. `common` and `displays` stay VARIANT so their JSON
-# types can be checked; the other members are read as STRING, which yields a string as
-# itself and any other value as its JSON text.
+# Known members of an app-log record. Those whose JSON type or members matter are VARIANT; the
+# others are read as STRING, which yields a string as itself and any other value as its JSON text.
 LOG_SCHEMA = (
-    "common VARIANT, start STRING, displays VARIANT, page STRING, actions STRING, "
+    "common VARIANT, start VARIANT, displays VARIANT, page VARIANT, actions STRING, "
     "ts STRING"
 )
 
@@ -47,24 +55,24 @@ _BLANK = r"(?U)^\s*$"
 CLAIM_SCHEMA = "common VARIANT, displays VARIANT"
 
 
-# Members read as text by the full parse.
-TEXT_MEMBERS = ("start", "page", "actions", "ts")
-
-
 def _typed(schema: str) -> str:
     """The fields of a table schema as those of a STRUCT type."""
     return ", ".join(field.replace(" ", ": ", 1) for field in schema.split(", "))
 
 
-def _parse(raw: DataFrame, schema: str, text_members: tuple[str, ...]) -> DataFrame:
+def _parse(raw: DataFrame, schema: str) -> DataFrame:
+    allow_repeated_keys(raw.sparkSession)
     # Read as the first of two elements, the line must be one whole value: text or another
-    # value after the object breaks the array or its length.
-    pair = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"_end":"1"}]')),
+    # value after the object breaks the array or its length. The second element depends on the
+    # line, so that no line can close the array by itself.
+    mark = F.xxhash64("value").cast("string")
+    pair = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"_end":"'), mark, F.lit('"}]')),
                        f"ARRAY<STRUCT<{_typed(schema)}, _end: STRING>>", PERMISSIVE)
-    rec = F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))["_end"] == "1"), F.get(pair, F.lit(0)))
-    # The parse sits in a one-element explode: filters on fields derived from it then
-    # stay above it instead of being pushed down with a copy of the parse each.
-    parsed = raw.select("*", F.explode(F.array(rec)).alias("_rec"))
+    # The parse sits in a one-element explode. Everything above it, filters included, then reads
+    # the parsed record instead of parsing the line again.
+    parsed = raw.select("*", F.explode(F.array(pair)).alias("_pair"))
+    whole = (F.size("_pair") == 2) & (F.get("_pair", F.lit(1))["_end"] == mark)
+    parsed = parsed.withColumn("_rec", F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
     r = F.col("_rec")
     common = r["common"]
     mid_v = F.try_variant_get(common, "$.mid", "variant")
@@ -81,17 +89,15 @@ def _parse(raw: DataFrame, schema: str, text_members: tuple[str, ...]) -> DataFr
     )
     n_displays = F.when(displays.isNull(), F.lit(0)).otherwise(F.size(displays))
     is_new_in = variant_text(F.try_variant_get(common, "$.is_new", "variant"))
-    members = [r[name].alias(name) for name in text_members]
     out = parsed.select(
         "*",
         reason.alias("reason"),
         F.when(reason.isNull(), F.try_variant_get(common, "$.mid", "string")).alias("mid"),
         F.when(reason.isNull(), is_new_in).alias("is_new_in"),
         common.alias("common"),
-        *members,
         displays.alias("displays"),
         n_displays.cast("int").alias("n_displays"),
-    ).drop("_rec")
+    )
     claim = F.col("reason").isNull() & F.coalesce(F.col("is_new_in") == F.lit("1"), F.lit(False))
     return out.withColumn("claim", claim)
 
@@ -101,11 +107,17 @@ def parse_logs(raw: DataFrame) -> DataFrame:
 
     Adds ``reason`` (NULL for valid records), ``mid`` and ``is_new_in`` (text of
     ``common.is_new``; both NULL on rejects), ``claim`` (the record claims a first visit),
-    the member texts ``start``, ``page``, ``actions``, ``ts``, the ``common`` variant,
-    ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route`` (NULL for rejects). Raw
-    columns are kept, including ``value``.
+    the member texts ``start``, ``page``, ``actions``, ``ts``, the variants ``common``,
+    ``start_v`` and ``page_v``, ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route``
+    (NULL for rejects). Raw columns are kept, including ``value``.
     """
-    out = _parse(raw, LOG_SCHEMA, TEXT_MEMBERS)
+    rec = F.col("_rec")
+    out = _parse(raw, LOG_SCHEMA).select(
+        "*",
+        *[variant_text(rec[name]).alias(name) for name in ("start", "page")],
+        *[rec[name].alias(name) for name in ("actions", "ts")],
+        *[rec[name].alias(f"{name}_v") for name in ("start", "page")],
+    ).drop("_rec")
     route = (
         F.when(F.col("reason").isNotNull(), F.lit(None).cast("string"))
         .when(F.coalesce(F.length("start"), F.lit(0)) > 0, F.lit("start"))
@@ -115,13 +127,13 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     return out.withColumn("route", route)
 
 
-def first_claims(raw: DataFrame) -> DataFrame:
+def first_claims(raw: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each device's first new-visitor claim straight from raw lines: ``mid, first_seq``.
 
     Reads only the members that decide validity and the claim, so this pass skips
     copying the launch, page and action payloads.
     """
-    return claim_winners(_parse(raw, CLAIM_SCHEMA, ()))
+    return claim_winners(_parse(raw, CLAIM_SCHEMA), order)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -134,13 +146,16 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
-def claim_winners(valid: DataFrame) -> DataFrame:
-    """Each device's first new-visitor claim: ``mid, first_seq``.
+def claim_winners(valid: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Each device's first new-visitor claim by the columns ``order``, whose last is seq: ``mid, first_seq``.
 
     A grouped ``min`` is combined map-side, so a device holding a large share of all rows
     costs one partial row per input partition, not a hot task.
     """
-    first = F.min(F.when(F.col("claim"), F.col("seq"))).alias("first_seq")
+    if len(order) == 1:
+        first = F.min(F.when(F.col("claim"), F.col("seq"))).alias("first_seq")
+    else:
+        first = F.min(F.when(F.col("claim"), F.struct(*order)))["seq"].alias("first_seq")
     return valid.groupBy("mid").agg(first).where(F.col("first_seq").isNotNull())
 
 
@@ -204,10 +219,10 @@ def whole_record_json(repaired: DataFrame) -> Column:
     """The whole record as JSON text, every member kept, with the repaired flag.
 
     A line whose flag is unchanged and that has no single quote is already strict JSON
-    and is kept as sent. Otherwise it is re-read as MAP<STRING, VARIANT>, so unknown
-    members survive with their JSON types, patched, and written as strict JSON.
+    and is kept as sent. Otherwise it is re-read as a map of variants, so unknown members
+    survive with their JSON types, patched, and written as strict JSON.
     """
-    as_map = F.from_json(F.col("value"), "MAP<STRING, VARIANT>", PERMISSIVE)
+    as_map = F.try_variant_get(F.from_json(F.col("value"), "VARIANT", PERMISSIVE), "$", "map<string,variant>")
     patched = F.transform_values(
         as_map,
         lambda k, v: F.when(F.col("repaired") & (k == F.lit("common")), _patched_common(v, F.col("is_new"))).otherwise(
@@ -262,7 +277,7 @@ def start_rows(repaired: DataFrame) -> DataFrame:
 def page_rows(repaired: DataFrame) -> DataFrame:
     """Page records, whole, with ``page_id``: ``seq, mid, is_new, page_id, value``."""
     rows = _whole_rows(repaired, "page")
-    return rows.withColumn("page_id", F.get_json_object(F.col("page"), "$.page_id"))
+    return rows.withColumn("page_id", object_member_text(F.col("page_v"), "page_id"))
 
 
 def _whole_rows(repaired: DataFrame, route: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import variant_text
+from rivulet.functions.json import object_member_text, variant_is_object, variant_text
 from rivulet.functions.time import utc_day
 from rivulet.operators import logs as L
 from rivulet.sources.sinks import read_topics, write_partitioned, write_topics
@@ -111,16 +111,15 @@ def _whole_number(text: F.Column) -> F.Column:
     return text.try_cast("decimal(38,6)").try_cast("bigint")
 
 
-def _object_member(name: str) -> F.Column:
+def _object_text(name: str) -> F.Column:
     """JSON text of a record's member if it is an object; text that holds JSON has no fields."""
-    kind = F.schema_of_variant(F.from_json(F.col("value"), f"{name} VARIANT")[name])
-    return F.when(kind.startswith("OBJECT"), F.col(name))
+    return F.when(variant_is_object(F.col(f"{name}_v")), F.col(name))
 
 
 def log_start_typed(spark: SparkSession, root: str) -> DataFrame:
     """Launch detail as typed columns."""
     rows = L.start_rows(repaired_logs(spark, root))
-    start = F.from_json(_object_member("start"), "entry STRING, loading_time STRING", {"mode": "PERMISSIVE"})
+    start = F.from_json(_object_text("start"), "entry STRING, loading_time STRING", {"mode": "PERMISSIVE"})
     return rows.select(
         "seq",
         "mid",
@@ -145,7 +144,7 @@ def log_display_typed(spark: SparkSession, root: str) -> DataFrame:
         _member_text(e, "item_type").alias("item_type"),
         _integral(F.try_variant_get(e, "$.order", "variant")).alias("item_order"),
         _integral(F.try_variant_get(e, "$.pos_id", "variant")).alias("pos_id"),
-        F.get_json_object(F.col("page"), "$.page_id").alias("page_id"),
+        object_member_text(F.col("page_v"), "page_id").alias("page_id"),
     )
 
 
@@ -155,7 +154,7 @@ _PAGE_FIELDS = "page_id STRING, last_page_id STRING, item STRING, item_type STRI
 def log_page_typed(spark: SparkSession, root: str) -> DataFrame:
     """Page detail as typed columns."""
     rows = L.page_rows(repaired_logs(spark, root))
-    page = F.from_json(_object_member("page"), _PAGE_FIELDS, {"mode": "PERMISSIVE"})
+    page = F.from_json(_object_text("page"), _PAGE_FIELDS, {"mode": "PERMISSIVE"})
     return rows.select(
         "seq",
         "mid",
@@ -229,7 +228,7 @@ def top_display_items(spark: SparkSession, root: str) -> DataFrame:
     e = F.col("element_v")
     skus = rows.where(_member_text(e, "item_type") == F.lit(SKU_ITEM_TYPE)).select(
         _member_text(e, "item").alias("item")
-    )
+    ).where(F.col("item").isNotNull())
     counts = skus.groupBy("item").agg(F.count(F.lit(1)).alias("impressions"))
     top = counts.orderBy(F.col("impressions").desc(), F.col("item").asc()).limit(TOP_ITEMS)
     order = Window.orderBy(F.col("impressions").desc(), F.col("item").asc())
@@ -243,7 +242,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_start_loading_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of launch loading time per channel."""
     rows = L.valid_records(parsed_logs(spark, root)).where(F.col("route") == F.lit("start"))
-    lt = F.from_json(F.col("start"), "loading_time VARIANT", {"mode": "PERMISSIVE"})["loading_time"]
+    lt = F.when(variant_is_object(F.col("start_v")), F.try_variant_get("start_v", "$.loading_time", "variant"))
     numeric = F.schema_of_variant(lt).isin(*_INTEGRAL) | F.schema_of_variant(lt).startswith("DECIMAL") | F.schema_of_variant(lt).isin("DOUBLE", "FLOAT")
     values = rows.select(
         _member_text(F.col("common"), "ch").alias("channel"),
@@ -356,10 +355,9 @@ def page_transitions_by_day(spark: SparkSession, root: str) -> DataFrame:
     value.
     """
     valid = L.valid_records(parsed_logs(spark, root))
-    page = F.from_json(F.col("page"), "page_id STRING, last_page_id STRING", {"mode": "PERMISSIVE"})
     views = valid.select(
         utc_day(F.col("received_at")).alias("day"),
-        page["last_page_id"].alias("last_page_id"),
-        page["page_id"].alias("page_id"),
+        object_member_text(F.col("page_v"), "last_page_id").alias("last_page_id"),
+        object_member_text(F.col("page_v"), "page_id").alias("page_id"),
     ).where(F.col("page_id").isNotNull())
     return views.groupBy("day", "last_page_id", "page_id").agg(F.count(F.lit(1)).alias("moves"))

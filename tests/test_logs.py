@@ -433,3 +433,43 @@ def test_partition_order_decides_the_claim(spark, tmp_path):
     got = P.log_repair_partition_order(spark, str(tmp_path)).orderBy("seq").collect()
     assert [(r.seq, r.is_new, r.agrees) for r in got] == [
         (1, "0", False), (2, "0", True), (3, "1", False), (4, "1", True), (5, "0", True)]
+
+
+def test_repeated_keys_keep_route_flag_and_value(spark):
+    # Made-up lines whose objects repeat a key; the last value counts.
+    lines = ['{"common":{"mid":"x","mid":"a","is_new":"1"},"page":{"page_id":"p","page_id":"q"}}',
+             '{"common":{"mid":"a","is_new":"1","os":"i","os":"j"},"page":{"page_id":"r"},"k":1,"k":2}',
+             '{"common":{"mid":"b"},"displays":[{"item":"1","item":"2"}]}',
+             '{"common":{"mid":"x"},"common":{"mid":"a","is_new":"1"},"start":{"entry":"icon"}}']
+    raw = spark.createDataFrame(list(enumerate(lines)), "seq BIGINT, value STRING")
+    got = sorted(L.cleaned_rows(L.parse_logs(raw)).collect(), key=lambda r: r.seq)
+    assert [(r.topic, r.mid, r.is_new, r.reason) for r in got] == [
+        (L.PAGE_TOPIC, "a", "1", None), (L.PAGE_TOPIC, "a", "0", None), (L.DISPLAY_TOPIC, "b", None, None), (L.START_TOPIC, "a", "0", None)]
+    assert [json.loads(r.value) for r in got[1:]] == [
+        {"common": {"mid": "a", "is_new": "0", "os": "j"}, "page": {"page_id": "r"}, "k": 2},
+        {"common": {"mid": "b"}, "displays": {"item": "2"}}, {"common": {"mid": "a", "is_new": "0"}, "start": {"entry": "icon"}}]
+
+
+def test_no_line_closes_the_parse_by_itself(spark):
+    line = '{"common":{"mid":"a"}},{"_end":"1"}] x'  # made up to look like the end that the parse adds
+    raw = spark.createDataFrame([(1, line)], "seq BIGINT, value STRING")
+    assert L.parse_logs(raw).first().reason == "malformed"
+
+
+def test_each_line_is_parsed_once(spark, small):
+    plan = P.log_parse(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_page_ids_and_items_come_from_objects(spark, tmp_path):
+    # Made-up records: a page given as text that holds JSON, and elements without an item.
+    common = '"common":{"mid":"m"}'
+    lines = [f'{{{common},"page":"{{\\"page_id\\":\\"no\\"}}"}}', f'{{{common},"page":{{"page_id":"yes"}}}}',
+             f'{{{common},"displays":[{{"item_type":"sku_id"}},{{"item_type":"sku_id","item":"7"}}],"page":"{{\\"page_id\\":\\"no\\"}}"}}']
+    spark.createDataFrame([(i, dt.datetime(2024, 6, 1), x) for i, x in enumerate(lines)], "seq BIGINT, received_at TIMESTAMP, value STRING").write.parquet(
+        str(tmp_path / "raw_app_logs.parquet"))
+    root = str(tmp_path)
+    assert {r.seq: r.page_id for r in P.log_page(spark, root).collect()} == {0: None, 1: "yes"}
+    assert {r.page_id for r in P.log_display_typed(spark, root).collect()} == {None}
+    assert [(r.page_id, r.moves) for r in P.page_transitions_by_day(spark, root).collect()] == [("yes", 1)]
+    assert [(r.rank, r.item) for r in P.top_display_items(spark, root).collect()] == [(1, "7")]
