@@ -4,7 +4,7 @@
     python -m rivulet --list
 
 ``root`` holds the landed tables (``raw_app_logs.parquet``, ``binlog_feed.parquet``,
-``collector_hits.parquet``); ``output`` receives the job's result. The session comes from
+``collector_hits.parquet``); ``output`` receives the job's result and must not exist yet. The session comes from
 ``spark-submit`` or is built with the recommended settings.
 """
 
@@ -16,14 +16,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rivulet.plans import cdc, collector, logs, streams
+from rivulet.plans import cdc, collector, logs, streams, warehouse
 from rivulet.session import configure
 
 
 def jobs() -> dict:
     """Every job: public functions of the plan modules taking ``(spark, root)``."""
     found = {}
-    for module in (logs, collector, cdc, streams):
+    for module in (logs, collector, cdc, streams, warehouse):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters) == ["spark", "root"]:
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage()
         return 2
     spark = configure(SparkSession.builder).appName(f"rivulet {args.job}").getOrCreate()
-    table[args.job](spark, args.root).write.mode("overwrite").format(args.format).save(args.output)
+    table[args.job](spark, args.root).write.format(args.format).save(args.output)
     return 0
 
 

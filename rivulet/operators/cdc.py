@@ -25,7 +25,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import PERMISSIVE, json_object_text, variant_is_missing
+from rivulet.functions.json import PERMISSIVE, allow_repeated_keys, json_object_text, variant_is_missing
 from rivulet.functions.time import epoch_millis_to_utc_ntz
 from rivulet.workspace import read_if_present, read_or_store
 
@@ -58,6 +58,7 @@ def classify_changes(feed: DataFrame) -> DataFrame:
     delete, read), ``snapshot`` (source.snapshot text), the ``before`` and ``after``
     variants and ``reject`` (``short_topic``, ``unknown_op`` or NULL). Raw columns stay.
     """
+    allow_repeated_keys(feed.sparkSession)
     live = feed.where(F.col("value").isNotNull())
     parts = F.split(F.col("topic"), r"\.", -1)
     msg = F.from_json(F.col("value"), CHANGE_SCHEMA, PERMISSIVE)
@@ -112,6 +113,17 @@ def filter_changes(changes: DataFrame, databases: Iterable[str], tables: Iterabl
     return kept
 
 
+def topic_is_of(databases: Iterable[str], tables: Iterable[str] | None = None) -> Column:
+    """Whether a message belongs to the databases and ``database.table`` names, by its topic alone.
+
+    Like :func:`filter_changes`, but for messages that have not been parsed.
+    """
+    parts = F.split("topic", r"\.", -1)
+    database, table = F.get(parts, F.lit(1)), F.get(parts, F.lit(2))
+    found = F.coalesce(database.isin(list(databases)) & table.isNotNull(), F.lit(False))
+    return found if tables is None else found & F.concat_ws(".", database, table).isin(list(tables))
+
+
 def start_initial(changes: DataFrame, handover_path: str) -> DataFrame:
     """Start mode initial: the opening snapshot, then the binlog changes after the hand-over.
 

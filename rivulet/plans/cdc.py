@@ -151,15 +151,20 @@ def changing_table_sql_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {CATE_INFO_VIEW}")
 
 
+def current_rows(changes: DataFrame, payload: dict[str, str]) -> DataFrame:
+    """Current rows of one keyed table from its normalized changes: ``id, last_seq`` and ``payload``."""
+    rows = C.with_row_id(changes).where(F.col("id").isNotNull()).select(
+        "seq", "id", "operation", *[C.image_member(F.col("after"), c, t).alias(c) for c, t in payload.items()]
+    )
+    return C.current_table(rows, ["id"], list(payload))
+
+
 def _current_rows(spark: SparkSession, root: str, database: str, table: str, payload: dict[str, str],
                   until: dt.datetime | None = None) -> DataFrame:
-    rows = C.with_row_id(C.only_table(changes(spark, root), database, table))
+    rows = C.only_table(changes(spark, root), database, table)
     if until is not None:
         rows = rows.where(F.col("captured_at") <= utc_moment(until))
-    rows = rows.select(
-        "seq", "id", "operation", *[C.image_member(F.col("after"), c, t).alias(c) for c, t in payload.items()]
-    )
-    return C.current_table(rows.where(F.col("id").isNotNull()), ["id"], list(payload))
+    return current_rows(rows, payload)
 
 
 def cdc_table_query_keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +227,13 @@ def _with_digest(messages: DataFrame) -> DataFrame:
     return messages.withColumn("digest", F.sha2("value", 256))
 
 
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Messages without redelivered copies: of those equal in topic and value, the first one."""
+    rest = [c for c in messages.columns if c != "topic"]
+    kept = messages.where(F.col("value").isNotNull()).groupBy("topic", F.sha2("value", 256)).agg(F.min_by(F.struct(*rest), "seq").alias("_m"))
+    return kept.select("topic", "_m.*").select(messages.columns)
+
+
 def _repeated_groups(messages: DataFrame) -> DataFrame:
     """Sets of identical messages (topic, key with nulls equal, digest) seen more than once,
     with their first arrival."""

@@ -2,80 +2,98 @@
 
 Each function lands a table as a file-backed topic in arrival order, segment by segment;
 after each segment the streaming job starts from its checkpoint, processes what is new
-and stops. It then returns what the job wrote. On a cluster the same jobs read Kafka and
-run continuously; the stop-and-restart runs show that a restart neither loses nor
+and stops. It then returns what the job wrote. On a cluster the same jobs read message topics
+and run continuously; the stop-and-restart runs show that a restart neither loses nor
 repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.time import utc_moment
+from rivulet.functions.json import object_member_text
+from rivulet.functions.time import utc_day
 from rivulet.operators import cdc as C
 from rivulet.operators import logs as L
-from rivulet.plans.cdc import START_MOMENT
+from rivulet.plans.cdc import CATE_INFO, START_MOMENT
+from rivulet.sources.sinks import FolderSink
 from rivulet.sources.tables import BINLOG_FEED, RAW_APP_LOGS, read_table
 from rivulet.sources.topics import land_segment, read_topic_stream, segment_bounds
-from rivulet.streaming.jobs import CurrentTableJob, LogCleaningJob, VisitorRepairJob, run_file_sink
-from rivulet.workspace import read_or_store, run_folder
-
-# Segments landed one after another; the job stops and restarts after each one.
+from rivulet.streaming.jobs import (
+    CLEANED_SCHEMA,
+    BounceJob,
+    CaptureJob,
+    CurrentTableJob,
+    FirstSeenJob,
+    LogCleaningJob,
+    VisitorRepairJob,
+    run_stream,
+)
+from rivulet.workspace import run_folder
+
+# Segments landed one after another, at least; the job stops and restarts after each one.
 SEGMENTS = 3
 
 
-def _in_runs(spark: SparkSession, table: DataFrame, topic: str, run) -> None:
-    """Land ``table`` in ``seq`` order, segment by segment, calling ``run()`` after each.
+def _in_runs(table: DataFrame, topic: str, run: Callable[[DataFrame], object], key: Column | None = None) -> None:
+    """Land ``table`` in order of ``key``, segment by segment, calling ``run`` with the stream after each.
 
     Each call starts the job from its checkpoint, takes what was landed since the last
     run as one micro-batch, and stops.
     """
-    for low, high in segment_bounds(table, SEGMENTS):
-        land_segment(table, topic, low, high)
-        run()
+    for low, high in segment_bounds(table, SEGMENTS, key):
+        land_segment(table, topic, low, high, key)
+        run(read_topic_stream(table.sparkSession, topic, table.schema))
 
 
 def topic_source(spark: SparkSession, root: str) -> DataFrame:
     """The landed app-log topic read as a stream from the earliest position: ``seq, value``."""
-    table = read_table(spark, root, RAW_APP_LOGS)
+    table = read_table(spark, root, RAW_APP_LOGS).select("seq", "value")
     folder = run_folder(spark, "topic_source")
-    topic, sink = f"{folder}/topic", f"{folder}/copy"
-
-    def run():
-        stream = read_topic_stream(spark, topic, table.schema).select("seq", "value")
-        run_file_sink(stream, sink, f"{folder}/checkpoint")
-
-    _in_runs(spark, table, topic, run)
-    return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
+    sink = FolderSink(f"{folder}/copy", "seq BIGINT, value STRING", ())
+    _in_runs(table, f"{folder}/topic", lambda stream: run_stream(stream, sink.write, f"{folder}/checkpoint"))
+    return sink.read(spark)
 
 
 def new_visitor_repair_stream(spark: SparkSession, root: str) -> DataFrame:
     """Flag repair over the log topic as a stream, with claim state across restarts."""
     table = read_table(spark, root, RAW_APP_LOGS)
     folder = run_folder(spark, "new_visitor_repair_stream")
-    topic = f"{folder}/topic"
-    job = VisitorRepairJob(f"{folder}/repaired", f"{folder}/visitor_state")
-
-    def run():
-        job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
-
-    _in_runs(spark, table, topic, run)
-    return job.read_output(spark)
+    sink = FolderSink(f"{folder}/repaired", "seq BIGINT, mid STRING, is_new STRING", ())
+    job = VisitorRepairJob(sink, f"{folder}/visitor_state")
+    _in_runs(table, f"{folder}/topic", lambda stream: job.run(stream, f"{folder}/checkpoint"))
+    return sink.read(spark)
 
 
 def log_cleaning_job(spark: SparkSession, root: str) -> DataFrame:
     """The streaming log cleaning job; returns every row it wrote to the four topics."""
     table = read_table(spark, root, RAW_APP_LOGS)
     folder = run_folder(spark, "log_cleaning_job")
-    topic = f"{folder}/ods_base_log"
-    job = LogCleaningJob(f"{folder}/topics", f"{folder}/visitor_state")
+    sink = FolderSink(f"{folder}/topics", CLEANED_SCHEMA)
+    job = LogCleaningJob(sink, f"{folder}/visitor_state")
+    _in_runs(table, f"{folder}/ods_base_log", lambda stream: job.run(stream, f"{folder}/checkpoint"))
+    return sink.read(spark)
+
+
+# The order in which a topic of several partitions delivers messages.
+DELIVERY = ("received_at", "kafka_partition", "kafka_offset", "seq")
+
 
-    def run():
-        job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
+def log_topics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log cleaning between topics, claims decided in the order in which messages are delivered.
 
-    _in_runs(spark, table, topic, run)
-    return job.read_output(spark)
+    Here both ends are folders. With :func:`rivulet.sources.topics.read_kafka_stream` as source and
+    :class:`rivulet.sources.sinks.KafkaSink` as sink the same job runs between message topics.
+    """
+    table = read_table(spark, root, RAW_APP_LOGS)
+    folder = run_folder(spark, "log_topics_job")
+    sink = FolderSink(f"{folder}/topics", CLEANED_SCHEMA)
+    job = LogCleaningJob(sink, f"{folder}/visitor_state", order=DELIVERY)
+    _in_runs(table, f"{folder}/ods_base_log", lambda stream: job.run(stream, f"{folder}/checkpoint"), F.unix_micros("received_at"))
+    return sink.read(spark).select("topic", "seq", "pos", "value")
 
 
 def topic_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -87,94 +105,118 @@ def topic_sink(spark: SparkSession, root: str) -> DataFrame:
     return written.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _fixed_moment(spark: SparkSession, folder: str, moment) -> F.Column:
-    """The start moment stored with the job, written on first start and read on restarts."""
-    stored = read_or_store(
-        spark, f"{folder}/start_moment", lambda: spark.range(1).select(utc_moment(moment).alias("start_at"))
-    )
-    return F.lit(stored.first()["start_at"])
+def _captured(spark: SparkSession, root: str, name: str, jobs: list[CaptureJob]) -> DataFrame:
+    """``topic, seq, value`` written by capture jobs, each over the messages of its own tables."""
+    table = read_table(spark, root, BINLOG_FEED)
+    folder = run_folder(spark, name)
+    sinks = [FolderSink(f"{folder}/{job.topic}/envelopes", "topic STRING, seq BIGINT, value STRING") for job in jobs]
+    for job, sink in zip(jobs, sinks):
+        own = f"{folder}/{job.topic}"
+        _in_runs(table.where(job.wanted()), f"{own}/binlog", lambda feed: job.run(feed, sink, own))
+    rows = [sink.read(spark) for sink in sinks]
+    for more in rows[1:]:
+        rows[0] = rows[0].unionByName(more)
+    return rows[0]
 
 
 def db_change_capture_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole-database capture of ``shop`` from the start moment, as full envelopes."""
-    table = read_table(spark, root, BINLOG_FEED)
-    folder = run_folder(spark, "db_change_capture_job")
-    topic, sink = f"{folder}/binlog", f"{folder}/ods_base_db"
-
-    def run():
-        start_at = _fixed_moment(spark, folder, START_MOMENT)
-        changes = C.normalize_changes(read_topic_stream(spark, topic, table.schema))
-        latest = changes.where((F.col("snapshot") == F.lit(C.BINLOG_MARKER)) & (F.col("captured_at") >= start_at))
-        shop = C.filter_changes(latest, ["shop"])
-        run_file_sink(C.envelope_full(shop).select("seq", "value"), sink, f"{folder}/checkpoint")
-
-    _in_runs(spark, table, topic, run)
-    return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
+    job = CaptureJob("ods_base_db", ["shop"], start="latest", moment=START_MOMENT)
+    return _captured(spark, root, "db_change_capture_job", [job]).select("seq", "value")
 
 
 def table_change_capture_job(spark: SparkSession, root: str) -> DataFrame:
     """Single-table capture of test.cate_info: snapshot then binlog, after-only envelopes."""
-    table = read_table(spark, root, BINLOG_FEED)
-    folder = run_folder(spark, "table_change_capture_job")
-    topic, sink = f"{folder}/binlog", f"{folder}/envelopes"
+    job = CaptureJob("ods_cate_info", ["test"], ["test.cate_info"], envelope="after")
+    return _captured(spark, root, "table_change_capture_job", [job]).select("seq", "value")
+
+
+# The warehouse's capture jobs.
+CAPTURES = [
+    CaptureJob("ods_cate_info", ["test"], ["test.cate_info"], "initial", "after"),
+    CaptureJob("ods_base_db", ["shop", "shop_audit"], None, "latest", "full", START_MOMENT),
+    CaptureJob("ods_orders", ["shop"], ["shop.order_info", "shop.order_detail"], "earliest", "full"),
+]
+
 
-    def run():
-        changes = C.normalize_changes(read_topic_stream(spark, topic, table.schema))
-        cate = C.only_table(changes, "test", "cate_info")
-        run_file_sink(C.envelope_after(cate), sink, f"{folder}/checkpoint")
+def configured_capture_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every configured capture, each into its own sink: ``sink, seq, value``."""
+    return _captured(spark, root, "configured_capture_job", CAPTURES).withColumnRenamed("topic", "sink")
 
-    _in_runs(spark, table, topic, run)
-    return spark.read.schema("seq BIGINT, value STRING").parquet(sink)
+
+def changing_table_sql_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """SQL over the typed test.cate_info table while it changes: additions and retractions as they arrive."""
+    table = read_table(spark, root, BINLOG_FEED).where(C.topic_is_of(["test"], ["test.cate_info"]))
+    folder = run_folder(spark, "changing_table_sql_stream_job")
+    columns = ", ".join(f"{name} {kind}" for name, kind in CATE_INFO.items())
+    sink = FolderSink(f"{folder}/rows", f"seq BIGINT, is_add BOOLEAN, {columns}", ())
+
+    def run(feed: DataFrame) -> None:
+        C.retract_stream(C.normalize_changes(feed), CATE_INFO).createOrReplaceTempView("cate_info")
+        run_stream(spark.sql("SELECT * FROM cate_info"), sink.write, f"{folder}/checkpoint")
+
+    _in_runs(table, f"{folder}/binlog", run)
+    spark.catalog.dropTempView("cate_info")
+    return sink.read(spark).select("seq", "is_add", *CATE_INFO)
+
+
+def _page_records(batch: DataFrame) -> DataFrame:
+    pages = L.valid_records(L.parse_logs(batch)).where(F.col("route") == "page")
+    return pages.select(utc_day(F.col("received_at")).alias("day"), "mid", "seq",
+                        object_member_text(F.col("page_v"), "page_id").alias("page_id"))
+
+
+def unique_visitors_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's first page record of each day, from the log topic read as a stream."""
+    table = read_table(spark, root, RAW_APP_LOGS)
+    folder = run_folder(spark, "unique_visitors_by_day")
+    sink = FolderSink(f"{folder}/visitors", "day STRING, mid STRING, seq BIGINT, page_id STRING", ())
+    job = FirstSeenJob(sink, f"{folder}/seen", {"day": "STRING", "mid": "STRING"}, _page_records)
+    _in_runs(table, f"{folder}/topic", lambda stream: run_stream(stream, job.process, f"{folder}/checkpoint"))
+    return sink.read(spark)
+
+
+def bounce_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits that end on their first page, decided while the log topic is read as a stream."""
+    table = read_table(spark, root, RAW_APP_LOGS)
+    folder = run_folder(spark, "bounce_visits")
+    sink = FolderSink(f"{folder}/bounces", "seq BIGINT, mid STRING, received_at TIMESTAMP, page_id STRING", ())
+    job = BounceJob(sink, f"{folder}/views")
+    _in_runs(table, f"{folder}/topic", lambda stream: run_stream(stream, job.process, f"{folder}/checkpoint"))
+    job.settle(spark)
+    return sink.read(spark)
+
+
+def _keyed_rows(batch: DataFrame) -> DataFrame:
+    """Changes of rows with an id, with the position and whether they delete it."""
+    keyed = C.with_row_id(C.normalize_changes(batch)).where(F.col("id").isNotNull())
+    return keyed.withColumns({"last_seq": F.col("seq"), "deleted": F.col("operation") == "delete"})
 
 
 def _sku_rows(batch: DataFrame) -> DataFrame:
-    sku = C.with_row_id(C.only_table(C.normalize_changes(batch), "shop", "sku_info")).where(F.col("id").isNotNull())
-    return sku.select(
-        "id",
-        F.col("seq").alias("last_seq"),
-        (F.col("operation") == F.lit("delete")).alias("deleted"),
-        C.image_member(F.col("after"), "price", "decimal(10,2)").alias("price"),
-        C.image_member(F.col("after"), "sku_name", "string").alias("sku_name"),
-    )
+    after = F.col("after")
+    return _keyed_rows(batch).select("id", "last_seq", "deleted", C.image_member(after, "price", "decimal(10,2)").alias("price"),
+                                     C.image_member(after, "sku_name", "string").alias("sku_name"))
 
 
 def cdc_current_table_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current shop.sku_info kept up to date from the change stream."""
-    table = read_table(spark, root, BINLOG_FEED)
+    table = read_table(spark, root, BINLOG_FEED).where(C.topic_is_of(["shop"], ["shop.sku_info"]))
     folder = run_folder(spark, "cdc_current_table_stream")
-    topic = f"{folder}/binlog"
-    # Compacting every other micro-batch keeps the base and the deltas both in use.
-    job = CurrentTableJob(f"{folder}/sku_info", ["id"], ["price", "sku_name"], _sku_rows, compact_every=2)
-
-    def run():
-        job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
-
-    _in_runs(spark, table, topic, run)
+    # Folding after every other micro-batch keeps the bases and the deltas both in use.
+    job = CurrentTableJob(f"{folder}/sku_info", {"id": "BIGINT"}, {"price": "DECIMAL(10,2)", "sku_name": "STRING"}, _sku_rows, every=2)
+    _in_runs(table, f"{folder}/binlog", lambda stream: run_stream(stream, job.process, f"{folder}/checkpoint"))
     return job.read_current(spark).select("id", "price", "sku_name", "last_seq")
 
 
 def _shop_rows(batch: DataFrame) -> DataFrame:
-    shop = C.with_row_id(C.filter_changes(C.normalize_changes(batch), ["shop"])).where(F.col("id").isNotNull())
-    return shop.select(
-        "table_name",
-        "id",
-        F.col("seq").alias("last_seq"),
-        (F.col("operation") == F.lit("delete")).alias("deleted"),
-        F.col("after_json").alias("row_json"),
-    )
+    return _keyed_rows(batch).select("table_name", "id", "last_seq", "deleted", F.col("after_json").alias("row_json"))
 
 
 def change_feed_to_current_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Current copies of every keyed shop table, merged from the change stream."""
-    table = read_table(spark, root, BINLOG_FEED)
+    table = read_table(spark, root, BINLOG_FEED).where(C.topic_is_of(["shop"]))
     folder = run_folder(spark, "change_feed_to_current_tables_job")
-    topic = f"{folder}/binlog"
-    job = CurrentTableJob(
-        f"{folder}/shop", ["table_name", "id"], ["row_json"], _shop_rows, partition_by=["table_name"]
-    )
-
-    def run():
-        job.run(read_topic_stream(spark, topic, table.schema), f"{folder}/checkpoint")
-
-    _in_runs(spark, table, topic, run)
+    job = CurrentTableJob(f"{folder}/shop", {"table_name": "STRING", "id": "BIGINT"}, {"row_json": "STRING"}, _shop_rows)
+    _in_runs(table, f"{folder}/binlog", lambda stream: run_stream(stream, job.process, f"{folder}/checkpoint"))
     return job.read_current(spark).select("table_name", "id", "row_json", "last_seq")

@@ -1,4 +1,8 @@
-"""Sinks: per-topic folders, day-partitioned detail tables and text archives.
+"""Sinks: per-topic folders, message topics, day-partitioned detail tables and text archives.
+
+Streaming jobs hand each micro-batch to a sink as rows with ``topic`` and ``value`` (and, for
+tables that are read back, further columns). :class:`FolderSink` and :class:`KafkaSink` take the
+same rows, so a job runs unchanged between files or between message topics.
 
 Topics are written as Parquet folders partitioned by ``topic`` (one folder per topic, so
 each destination reads like a topic). Parquet keeps every value byte for byte, including
@@ -8,10 +12,54 @@ is on the classpath, :func:`write_topics` can instead write to Kafka.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class FolderSink:
+    """Parquet folders below ``path``, one for each value of ``partitions`` and each micro-batch.
+
+    A micro-batch that is replayed overwrites its own folders, so no row is lost or repeated.
+    """
+
+    path: str
+    schema: str
+    partitions: Sequence[str] = ("topic",)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch."""
+        (
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partitions, "batch_id")
+            .parquet(self.path)
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Everything stored so far."""
+        return spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.path).drop("batch_id")
+
+
+@dataclass(frozen=True)
+class KafkaSink:
+    """Message topics: each row's ``value`` goes to its ``topic``, without a key.
+
+    Delivery is at least once, as a replayed micro-batch is sent again. ``options`` carry
+    ``kafka.bootstrap.servers`` and producer settings. Needs Spark's Kafka connector.
+    """
+
+    options: dict[str, str] = field(default_factory=dict)
+    fmt: str = "kafka"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Send the rows of one micro-batch."""
+        rows.select("topic", F.col("value").cast("string")).write.format(self.fmt).mode("append").options(**self.options).save()
+
+
 def write_topics(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write ``topic, value`` rows (plus any other columns) to one destination per topic.
 

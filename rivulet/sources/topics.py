@@ -37,28 +37,37 @@ def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFr
     )
 
 
-def segment_bounds(df: DataFrame, segments: int, order_col: str = "seq") -> list[tuple]:
-    """``(low, high)`` ranges of ``order_col`` that split ``df`` into about equal segments.
+# Most rows that are landed, and so read by one micro-batch, at a time.
+SEGMENT_ROWS = 20_000_000
 
-    Only ``segments - 1`` approximate quantiles reach the driver. ``None`` leaves a side open.
+
+def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_rows: int = SEGMENT_ROWS) -> list[tuple]:
+    """``(low, high)`` ranges of the whole number ``key`` (default: ``seq``) that cut ``df`` into segments.
+
+    There are ``least`` segments, or more when they would hold over ``most_rows`` rows on average.
+    One pass over a single column finds them. ``None`` leaves a side open.
     """
-    cuts = df.approxQuantile(order_col, [i / segments for i in range(1, segments)], 0.001)
-    edges = [None, *sorted(set(cuts)), None]
+    key = F.col("seq") if key is None else key
+    first, last, rows = df.agg(F.min(key), F.max(key), F.count("*")).first()
+    if not rows:
+        return [(None, None)]
+    segments = max(least, -(-rows // most_rows))
+    edges = [None, *sorted({first + (last - first) * i // segments for i in range(1, segments)}), None]
     return list(zip(edges[:-1], edges[1:]))
 
 
-def land_segment(df: DataFrame, path: str, low, high, order_col: str = "seq") -> None:
-    """Append the rows with ``low <= order_col < high`` to a topic folder.
+def land_segment(df: DataFrame, path: str, low: int | None, high: int | None, key: Column | None = None) -> None:
+    """Append the rows with ``low <= key < high`` to a topic folder.
 
     One write per segment, with the DataFrame's own parallelism. The file source takes
     files oldest first, so segments landed one after another are replayed in order.
     """
-    part = df
+    key = F.col("seq") if key is None else key
     if low is not None:
-        part = part.where(F.col(order_col) >= F.lit(low))
+        df = df.where(key >= low)
     if high is not None:
-        part = part.where(F.col(order_col) < F.lit(high))
-    part.write.mode("append").parquet(path)
+        df = df.where(key < high)
+    df.write.mode("append").parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:

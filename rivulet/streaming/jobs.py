@@ -1,329 +1,246 @@
 """Structured Streaming jobs of the warehouse.
 
-* :class:`LogCleaningJob` reads the raw log topic, rejects bad lines, repairs the
-  new-visitor flag against claim state kept beside the checkpoint and writes the start,
-  display, page and reject topics. Each micro-batch is read once (it is persisted) and all
-  four outputs come from one pass over it.
-* :func:`run_file_sink` runs any stateless or stateful stream into an exactly-once file
-  sink (the change-capture envelope jobs, the repair stream, the topic copy).
-* :class:`CurrentTableJob` keeps current copies of keyed tables: each micro-batch appends
-  its latest row per key, and compaction folds those deltas into a new base.
-
-Every write inside ``foreachBatch`` is keyed by the batch id and overwrites that key, so
-replaying a batch after a failure rewrites the same files and output is never repeated.
+Every job takes a stream and hands each micro-batch to a sink (see :mod:`rivulet.sources.sinks`).
+
+* :class:`LogCleaningJob` reads the raw log topic, rejects bad lines, repairs the new-visitor
+  flag against claims kept beside the checkpoint and writes the start, display, page and reject
+  topics. Each micro-batch is read once and all four outputs come from one pass over it.
+* :class:`CaptureJob` turns the changes of chosen databases and tables into JSON envelopes.
+* :class:`FirstSeenJob` writes the first row of each key, once.
+* :class:`BounceJob` finds visits that end on their first page.
+* :class:`CurrentTableJob` keeps current copies of keyed tables.
+
+Every write is keyed by the micro-batch's id and overwrites that key, so replaying one after a
+failure rewrites the same files. What a job has to remember lies in a :class:`StateTable`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import contextmanager
+import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.functions.time import utc_moment
 from rivulet.operators import cdc as C
 from rivulet.operators import logs as L
-from rivulet.workspace import read_if_present
+from rivulet.operators import visits as V
+from rivulet.sources.sinks import FolderSink, KafkaSink
+from rivulet.streaming.state import StateTable
+from rivulet.workspace import read_or_store
 
-# Stored columns of the cleaned-log topics.
-CLEANED_SCHEMA = "seq BIGINT, pos INT, mid STRING, is_new STRING, reason STRING, value STRING"
-
-
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "5 seconds")
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a query with ``partitions`` state partitions, leaving the session as it was.
+Sink = FolderSink | KafkaSink
 
-    A stateful query keeps the partition count it started with in its checkpoint, so this
-    only matters for a new checkpoint.
-    """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def run_file_sink(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-    partition_by: list[str] | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Write a stream to a Parquet file sink with a checkpoint; wait when ``available_now``.
-
-    The file sink commits each micro-batch once, so a restart from the checkpoint neither
-    loses nor repeats rows. ``state_partitions`` sets the partition count of a stateful
-    stream's state when its checkpoint is new.
-    """
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with _state_partitions(stream.sparkSession, state_partitions):
-        query = _trigger(writer, available_now, interval).start(path)
-    if available_now:
-        query.awaitTermination()
-    return query
+# Stored columns of the cleaned-log topics.
+CLEANED_SCHEMA = "topic STRING, seq BIGINT, pos INT, mid STRING, is_new STRING, reason STRING, value STRING"
 
 
-def run_kafka_sink(
-    stream: DataFrame,
-    checkpoint: str,
-    options: dict,
-    available_now: bool = False,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Write ``topic, value`` rows of a stream to Kafka, unkeyed, as strings.
+def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
+    """Hand each micro-batch of ``stream`` and its id to ``process``, from where ``checkpoint`` stands.
 
-    ``options`` carry ``kafka.bootstrap.servers`` and producer settings. Kafka delivery
-    is at least once: a replayed micro-batch is sent again. Needs Spark's Kafka connector.
+    With ``available_now`` the query takes what has arrived and ends; otherwise it runs on, with a
+    micro-batch every ``interval``.
     """
-    rows = stream.select("topic", F.col("value").cast("string").alias("value"))
-    writer = rows.writeStream.format("kafka").option("checkpointLocation", checkpoint).options(**options)
-    query = _trigger(writer, available_now, interval).start()
+    when = {"availableNow": True} if available_now else {"processingTime": interval}
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**when).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
 class LogCleaningJob:
-    """The streaming log cleaning job: raw log topic in, four topic folders out.
-
-    ``output`` receives ``topic=<name>/batch_id=<n>`` folders; ``state`` receives the
-    devices whose first claim was kept, one ``batches/batch_id=<n>`` folder per
-    micro-batch, folded into ``base/version=<n>`` every ``compact_every`` batches so the
-    number of state files stays small. A micro-batch reads only the state of earlier
-    batches, so a replay sees what the first attempt saw. The state is scanned once per
-    micro-batch and filtered against a broadcast of the batch's claiming devices, so it
-    is never shuffled.
+    """The streaming log cleaning: raw log topic in; start, display, page and reject rows out.
+
+    ``state`` is the folder that remembers which devices have made their first new-visitor claim.
+    A device keeps the claim of its first record in arrival order, the order of the columns
+    ``order``; a micro-batch comes after all micro-batches before it. The claims of a micro-batch
+    are reduced to one for each device, and the state is filtered against a broadcast of them
+    while they are few, so that it is not shuffled.
     """
 
-    partitions = ("topic", "batch_id")
-
-    def __init__(self, output: str, state: str, compact_every: int = 20):
-        self.output = output
-        self.state = state
-        self.compact_every = compact_every
-
-    def _claimed_before(self, spark: SparkSession, batch_id: int, base_before: int | None = None) -> DataFrame | None:
-        """Devices whose claim was kept before ``batch_id``.
-
-        Reads the newest base older than ``base_before`` (default ``batch_id``) and the
-        per-batch folders after it, so a replayed batch never reads what it wrote itself.
-        """
-        limit = batch_id if base_before is None else base_before
-        marker = read_if_present(spark, f"{self.state}/_base", "version BIGINT")
-        base = None
-        if marker is not None:
-            row = marker.where(F.col("version") < F.lit(limit)).agg(F.max("version")).first()
-            base = None if row is None else row[0]
-        parts = []
-        if base is not None:
-            parts.append(spark.read.schema("mid STRING").parquet(f"{self.state}/base/version={base}"))
-        recent = read_if_present(spark, f"{self.state}/batches", "mid STRING, first_seq BIGINT, batch_id BIGINT")
-        if recent is not None:
-            recent = recent.where(F.col("batch_id") < F.lit(batch_id))
-            if base is not None:
-                recent = recent.where(F.col("batch_id") > F.lit(base))
-            parts.append(recent.select("mid"))
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def _compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold the claim state up to ``batch_id`` into ``base/version=<batch_id>``."""
-        claimed = self._claimed_before(spark, batch_id + 1, base_before=batch_id)
-        if claimed is None:
-            return
-        claimed.write.mode("overwrite").parquet(f"{self.state}/base/version={batch_id}")
-        versions = [batch_id]
-        marker = read_if_present(spark, f"{self.state}/_base", "version BIGINT")
-        if marker is not None:
-            versions += [r.version for r in marker.collect() if r.version != batch_id]
-        spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(
-            f"{self.state}/_base"
-        )
+    def __init__(self, sink: Sink, state: str, every: int = 20, order: Sequence[str] = ("seq",)):
+        self.sink, self.order = sink, order
+        self.state = StateTable(state, "mid STRING, first_seq BIGINT", every)
 
     def rows(self, parsed: DataFrame, kept: DataFrame) -> DataFrame:
         """What to write for a parsed micro-batch, given the claims that it keeps."""
         return L.cleaned_rows(parsed, kept, materialize=False).drop("received_at")
 
+    def run(self, stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
+        return run_stream(stream, self.process, checkpoint, **trigger)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Cached for this micro-batch only; a checkpoint for each one would leave ever more folders.
         batch = batch.persist()
-        # Cached for this micro-batch only; a checkpoint per micro-batch would leave a
-        # folder behind for every batch of a long-running stream.
-        candidates = L.first_claims(batch).cache()
+        claims = L.first_claims(batch, self.order).persist()
         try:
-            parsed = L.parse_logs(batch)
-            winners = candidates
-            earlier = self._claimed_before(spark, batch_id)
-            if earlier is not None:
-                if candidates.count() <= L.BROADCAST_CLAIMS_LIMIT:
-                    # This batch's claiming devices are few: filter the state against them
-                    # map-side instead of shuffling the whole state table.
-                    earlier = earlier.join(F.broadcast(candidates.select("mid")), "mid", "left_semi")
-                winners = winners.join(earlier, "mid", "left_anti")
-            state_path = f"{self.state}/batches/batch_id={batch_id}"
-            winners.write.mode("overwrite").parquet(state_path)
-            kept = spark.read.parquet(state_path)
-            out = self.rows(parsed, kept).withColumn("batch_id", F.lit(batch_id))
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.partitions)
-                .parquet(self.output)
-            )
-            if (batch_id + 1) % self.compact_every == 0:
-                self._compact(spark, batch_id)
+            earlier = self.state.before(spark, batch_id).select("mid")
+            if claims.count() <= L.BROADCAST_CLAIMS_LIMIT:
+                earlier = earlier.join(F.broadcast(claims.select("mid")), "mid", "left_semi")
+            kept = self.state.put(claims.join(earlier, "mid", "left_anti"), batch_id)
+            self.sink.write(self.rows(L.parse_logs(batch), kept), batch_id)
         finally:
-            candidates.unpersist()
+            claims.unpersist()
             batch.unpersist()
 
-    def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
-            interval: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        query = _trigger(writer, available_now, interval).start()
-        if available_now:
-            query.awaitTermination()
-        return query
 
-    def read_output(self, spark: SparkSession) -> DataFrame:
-        """Everything written so far: ``topic, seq, pos, mid, is_new, reason, value``."""
-        stored = spark.read.schema(f"{CLEANED_SCHEMA}, topic STRING, batch_id BIGINT").parquet(self.output)
-        return stored.select("topic", "seq", "pos", "mid", "is_new", "reason", "value")
+class VisitorRepairJob(LogCleaningJob):
+    """New-visitor repair over a stream: ``seq, mid, is_new`` of every valid record."""
 
+    def rows(self, parsed: DataFrame, kept: DataFrame) -> DataFrame:
+        return L.repair_new_visitor(L.valid_records(parsed), kept, materialize=False).select("seq", "mid", "is_new")
+
+
+ENVELOPES = {"after": C.envelope_after, "full": C.envelope_full}
 
-class VisitorRepairJob(LogCleaningJob):
-    """New-visitor repair over a stream: ``seq, mid, is_new`` of every valid record.
 
-    Claims are reduced to one per device before they are shuffled, so a device with a large
-    share of all claims costs one row per task.
+@dataclass(frozen=True)
+class CaptureJob:
+    """One change-capture job: what to take, from where on, and in which form.
+
+    ``databases`` and ``tables`` (``database.table``, or None for all) match exactly. ``start`` is
+    ``initial`` (the opening snapshot, then the binlog), ``earliest`` (the whole binlog) or
+    ``latest`` (the binlog from ``moment`` on, in UTC; by default from the first start). The
+    moment is stored in ``folder``, beside the checkpoint, and so doesn't move when the job is
+    started again. ``envelope`` is ``after`` or ``full``; ``topic`` names where envelopes go.
     """
 
-    partitions = ("batch_id",)
+    topic: str
+    databases: Sequence[str]
+    tables: Sequence[str] | None = None
+    start: str = "initial"
+    envelope: str = "full"
+    moment: dt.datetime | None = None
+
+    def __post_init__(self):
+        if self.start not in ("initial", "earliest", "latest") or self.envelope not in ENVELOPES:
+            raise ValueError(f"Unknown start mode or envelope: {self.start}, {self.envelope}")
+
+    def wanted(self) -> Column:
+        """Whether a message of the feed belongs to the databases and tables."""
+        return C.topic_is_of(self.databases, self.tables)
+
+    def envelopes(self, feed: DataFrame, start_at: Column | None = None) -> DataFrame:
+        """``topic, seq, value`` for each change of ``feed`` that the job takes."""
+        changes = C.normalize_changes(feed.where(self.wanted()))
+        if self.start != "initial":
+            changes = changes.where(F.col("snapshot") == C.BINLOG_MARKER)
+        if start_at is not None:
+            changes = changes.where(F.col("captured_at") >= start_at)
+        return ENVELOPES[self.envelope](changes).select(F.lit(self.topic).alias("topic"), "seq", "value")
+
+    def run(self, feed: DataFrame, sink: Sink, folder: str, **trigger) -> StreamingQuery:
+        """Capture from a stream of the feed, going on where an earlier run ended."""
+        spark, start_at = feed.sparkSession, None
+        if self.start == "latest":
+            first = F.current_timestamp() if self.moment is None else utc_moment(self.moment)
+            kept = read_or_store(spark, f"{folder}/start_moment", lambda: spark.range(1).select(first.alias("start_at")))
+            start_at = F.lit(kept.first()["start_at"])
+        return run_stream(self.envelopes(feed, start_at), sink.write, f"{folder}/checkpoint", **trigger)
+
+
+class FirstSeenJob:
+    """Writes the first row of each key over a whole stream, once.
+
+    ``to_rows`` turns a micro-batch into rows with ``keys`` (name to type), ``seq`` and anything
+    else. A key belongs to the micro-batch that brings it first, and there to the lowest ``seq``.
+    The rows are reduced to one for each key before the shuffle, so a frequent key is cheap.
+    """
 
-    def rows(self, parsed: DataFrame, kept: DataFrame) -> DataFrame:
-        return L.repair_new_visitor(L.valid_records(parsed), kept, materialize=False).select("seq", "mid", "is_new")
+    def __init__(self, sink: Sink, state: str, keys: dict[str, str], to_rows: Callable[[DataFrame], DataFrame], every: int = 20):
+        self.sink, self.keys, self.to_rows = sink, list(keys), to_rows
+        self.state = StateTable(state, ", ".join(f"{name} {kind}" for name, kind in keys.items()), every)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.to_rows(batch)
+        others = [c for c in rows.columns if c not in self.keys]
+        first = rows.groupBy(*self.keys).agg(F.min_by(F.struct(*others), "seq").alias("row"))
+        seen = self.state.before(batch.sparkSession, batch_id)
+        new = first.join(seen, self.keys, "left_anti").select(*self.keys, "row.*").persist()
+        try:
+            self.state.put(new.select(*self.keys), batch_id)
+            self.sink.write(new, batch_id)
+        finally:
+            new.unpersist()
 
-    def read_output(self, spark: SparkSession) -> DataFrame:
-        """Every flag written so far."""
-        stored = spark.read.schema("seq BIGINT, mid STRING, is_new STRING, batch_id BIGINT").parquet(self.output)
-        return stored.drop("batch_id")
+
+class BounceJob:
+    """Finds visits that end on their first page: no page view follows within ``V.IDLE``.
+
+    An entry page is decided once the newest arrival is more than ``V.IDLE`` and ``delay`` later.
+    ``delay`` is how far the partitions of the topic may lag behind each other. Only the views of
+    that last stretch are kept between micro-batches. ``settle`` decides up to the newest arrival
+    itself, when a feed has ended or has been delivered in full. Its rows count as those of the
+    next micro-batch, which replaces them by its own.
+    """
+
+    def __init__(self, sink: Sink, state: str, delay: dt.timedelta = dt.timedelta(minutes=10)):
+        self.sink, self.delay = sink, delay
+        # Each micro-batch leaves its whole state, so the one before it is all that is read.
+        self.open, self.newest = f"{state}/open", f"{state}/newest"
+
+    def _left(self, spark: SparkSession, batch_id: int) -> tuple[list[DataFrame], int | None]:
+        """Open spans and the newest arrival (epoch microseconds) after micro-batch ``batch_id``."""
+        if batch_id < 0:
+            return [], None
+        slot = batch_id % 2
+        return [spark.read.parquet(f"{self.open}-{slot}")], spark.read.parquet(f"{self.newest}-{slot}").first()["newest"]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, slot = batch.sparkSession, batch_id % 2
+        batch = batch.persist()
+        left, before = self._left(spark, batch_id - 1)
+        found = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        newest = max((x for x in (found, before) if x is not None), default=None)
+        spans = reduce(DataFrame.unionByName, left, V.view_spans(V.page_views(L.parse_logs(batch))))
+        spans = V.merged_spans(spans).persist()
+        try:
+            horizon = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.lit(self.delay)
+            self.sink.write(V.bounces(spans, horizon), batch_id)
+            spans.where(~V.decided(horizon)).write.mode("overwrite").parquet(f"{self.open}-{slot}")
+            mark = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(newest).cast("bigint").alias("newest"))
+            mark.write.mode("overwrite").parquet(f"{self.newest}-{slot}")
+        finally:
+            spans.unpersist()
+            batch.unpersist()
+
+    def settle(self, spark: SparkSession) -> None:
+        """Decide what is still open, taking the feed as complete up to its newest arrival."""
+        last = spark.read.parquet(f"{self.newest}-*").agg(F.max("batch_id")).first()[0]
+        (spans,), newest = self._left(spark, last)
+        self.sink.write(V.bounces(spans, F.timestamp_micros(F.lit(newest).cast("bigint"))), last + 1)
 
 
 class CurrentTableJob:
     """Keep current copies of keyed tables from a change stream, merge-on-read.
 
     ``to_rows`` turns a micro-batch of raw change messages into merge rows with ``keys``,
-    ``last_seq``, ``deleted`` and the payload. Each micro-batch writes only its latest row
-    per key (deletes kept as tombstones) to ``delta/[<partition_by>/]batch_id=<n>``, so a
-    micro-batch costs in proportion to its own size. Every ``compact_every`` batches the
-    deltas are folded into a new ``base/version=<n>``. Readers merge the newest base with the later deltas;
-    per key the highest ``last_seq`` wins, and tombstones keep a deleted row from coming
-    back. Writes are keyed by batch id, so a replayed batch rewrites the same files.
+    ``last_seq``, ``deleted`` and the payload (names to types). Each micro-batch stores only its
+    latest row per key (deletes kept as tombstones), so it costs in proportion to its own size;
+    they are folded every ``every`` micro-batches. Readers merge what is there: per key the
+    highest ``last_seq`` wins, and tombstones keep a deleted row from coming back.
     """
 
-    def __init__(self, target: str, keys: list[str], payload: list[str],
-                 to_rows: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None,
-                 compact_every: int = 10):
-        self.target = target
-        self.keys = keys
-        self.payload = payload
-        self.to_rows = to_rows
-        self.partition_by = partition_by or []
-        self.compact_every = compact_every
+    def __init__(self, target: str, keys: dict[str, str], payload: dict[str, str], to_rows: Callable[[DataFrame], DataFrame],
+                 every: int = 10):
+        self.target, self.keys, self.payload, self.to_rows = target, list(keys), list(payload), to_rows
+        columns = {**keys, "last_seq": "BIGINT", "deleted": "BOOLEAN", **payload}
+        self.schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        self.state = StateTable(target, self.schema, every, self.merge)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Latest row per key; ``max_by`` is combined map-side, so hot keys are cheap."""
         return C.merge_latest(rows, self.keys, self.payload)
 
-    def base_version(self, spark: SparkSession, below: int | None = None) -> int | None:
-        """The newest compacted base, or the newest one older than ``below``."""
-        marker = read_if_present(spark, f"{self.target}/_base", "version BIGINT")
-        if marker is None:
-            return None
-        if below is not None:
-            marker = marker.where(F.col("version") < F.lit(below))
-        row = marker.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def _merged_view(self, spark: SparkSession, upto: int | None = None,
-                     base_below: int | None = None) -> DataFrame | None:
-        """Base plus the deltas after it (up to batch ``upto``), merged per key."""
-        version = self.base_version(spark, base_below)
-        parts = []
-        if version is not None:
-            parts.append(spark.read.parquet(f"{self.target}/base/version={version}"))
-        deltas = read_if_present(spark, f"{self.target}/delta")
-        if deltas is not None:
-            if version is not None:
-                deltas = deltas.where(F.col("batch_id") > F.lit(version))
-            if upto is not None:
-                deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
-            parts.append(deltas.drop("batch_id"))
-        if not parts:
-            return None
-        rows = parts[0]
-        for more in parts[1:]:
-            rows = rows.unionByName(more)
-        return self.merge(rows)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = self.merge(self.to_rows(batch))
-        (
-            latest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by, "batch_id")
-            .parquet(f"{self.target}/delta")
-        )
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Fold the base and the deltas up to batch ``upto`` into ``base/version=<upto>``."""
-        # Fold from the newest base older than this batch, so a replayed batch never
-        # reads the base it is rewriting.
-        merged = self._merged_view(spark, upto, base_below=upto)
-        if merged is None:
-            return
-        writer = merged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.target}/base/version={upto}")
-        versions = {upto}
-        marker = read_if_present(spark, f"{self.target}/_base", "version BIGINT")
-        if marker is not None:
-            versions |= {r.version for r in marker.collect()}
-        spark.createDataFrame([(v,) for v in sorted(versions)], "version BIGINT").write.mode("overwrite").parquet(
-            f"{self.target}/_base"
-        )
-
-    def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
-            interval: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        query = _trigger(writer, available_now, interval).start()
-        if available_now:
-            query.awaitTermination()
-        return query
-
-    def read_current(self, spark: SparkSession) -> DataFrame | None:
-        """Present rows: base and later deltas merged per key, without tombstones."""
-        merged = self._merged_view(spark)
-        return None if merged is None else merged.where(~F.col("deleted"))
+        self.state.put(self.merge(self.to_rows(batch)), batch_id)
+
+    def read_current(self, spark: SparkSession) -> DataFrame:
+        """Present rows. Folders that a fold has made obsolete change nothing, as older rows lose."""
+        return self.merge(spark.read.schema(self.schema).parquet(f"{self.target}/*")).where(~F.col("deleted"))

@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,12 +58,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    """The Parquet data at ``path``, or None when there is no such folder yet. A lost file is an error."""
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         return reader.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
