@@ -8,7 +8,8 @@ more and a span never depends on text far from it.
 Base kinds follow fixed patterns, leftmost and without overlap within a kind: email, ip,
 card (12 to 19 digits that pass the Luhn check) and phone (9 to 15 digits after a plus
 sign). A match that fails its check is passed over whole. Two more kinds are added: url, and
-account (the identifier or secret that follows a cue such as "iban" or "password").
+account (the identifier or secret that follows a cue such as "iban" or "password", in any case
+and read to its end; account numbers may be printed in groups).
 
 Null and empty text hold nothing. Rows are independent: repeated rows get equal results, an
 empty table an empty one, and other columns pass through.
@@ -43,7 +44,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ADDRESS = re.compile(r"[^\s<>\"'`]+")
 HOST = re.compile(r"(?:[^@/?#\s]*@)?[^\s/?#:@]+\.[^\s/?#:@]+")
-IDENTIFIER = re.compile(r"(?:\s*(?:no|nr|number|key)\b\.?)?[\s:=#\"']{0,4}([A-Za-z0-9][A-Za-z0-9/+_-]{5,63})")
+IDENTIFIER = re.compile(r"(?:\s*(?:no|nr|number|key|id)\b\.?)?[\s:=#\"']{0,4}([A-Za-z0-9][A-Za-z0-9/+_=.-]{4,}[A-Za-z0-9=])", re.IGNORECASE)
+BANK_ACCOUNT = re.compile(r"(?:\s*(?:no|nr|number)\b\.?)?[\s:=#\"']{0,4}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30})", re.IGNORECASE)
+LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 
 def luhn(digits: str) -> bool:
@@ -55,6 +58,19 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def bank_account(text: str) -> int:
+    """Length of the international account number at the start of ``text``, spaces included, or 0.
+
+    It is the longest beginning of 15 characters or more whose check digits are right.
+    """
+    best, plain = 0, ""
+    for end, char in enumerate(text, 1):
+        plain += char.strip()
+        if char != " " and len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            best = end
+    return best
+
+
 @cache
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -63,8 +79,7 @@ def _anchors() -> ahocorasick.Automaton:
     for word, kind in (("@", "at"), ("+", "plus"), ("://", "scheme"), ("www.", "www")):
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -79,7 +94,7 @@ def spans(text: str) -> list[tuple[int, int, str]]:
         if valid:
             out.append((start, end, kind))
 
-    for last, (anchor, size) in _anchors().iter(text):
+    for last, (anchor, size) in _anchors().iter(text.translate(LOWER)):
         at = last + 1 - size
         if anchor == "digit":
             if at >= free["card"] and (m := CARD.match(text, at)):
@@ -108,8 +123,10 @@ def spans(text: str) -> list[tuple[int, int, str]]:
                 take("url", start, end)
         elif at >= free["account"]:
             key = text[at:last + 1] == "AKIA"  # an access key, which starts with its cue
-            m = IDENTIFIER.match(text, at if key else last + 1)
-            if m and not DIGITS.isdisjoint(m[1]):
+            account = BANK_ACCOUNT.match(text, last + 1)
+            if account and (length := bank_account(account[1])):
+                take("account", account.start(1), account.start(1) + length)
+            elif (m := IDENTIFIER.match(text, at if key else last + 1)) and not DIGITS.isdisjoint(m[1]):
                 take("account", m.start(1), m.end(1))
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -24,19 +24,35 @@ MAX_SYMBOLS_PER_WORD = 0.1
 SYMBOLS = "#*$%&|<>"
 
 CLOSERS = "\"')]\u00bb\u201c\u201d\u2019"
-ENDS_SENTENCE = ".!?:;\u2026\u3002\uff01\uff1f"
+# Marks that close a sentence or clause, by script: Latin, Greek and Cyrillic; Chinese and
+# Japanese; Indic; Arabic and Urdu; Burmese; Khmer; Ethiopic; Armenian; Tibetan.
+ENDS_SENTENCE = (
+    ".!?:;\u2026\u203d" "\u3002\uff01\uff1f\uff0e\uff1a\uff1b" "\u0964\u0965" "\u061f\u06d4\u061b" "\u104a\u104b" "\u17d4\u17d5"
+    "\u1362\u1367\u1368" "\u0589\u055e\u055c" "\u0f0d\u0f0e"
+)
+# Thai and Lao sentences end without a mark.
+UNMARKED = "[\u0e00-\u0eff]"
 BARS = "|\u00bb\u203a\u2022"
-MENU = ("home", "menu", "search", "login", "log in", "sign up", "next", "previous", "contact", "share")
+# Single words of menus, in English, German, French and Spanish.
+MENU = (
+    "home", "menu", "search", "login", "log in", "sign up", "next", "previous", "contact", "share",
+    "startseite", "suche", "anmelden", "weiter", "kontakt", "teilen",
+    "accueil", "recherche", "connexion", "suivant", "partager",
+    "inicio", "buscar", "iniciar sesi\u00f3n", "siguiente", "contacto", "compartir",
+)
 NOTICES = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "subscribe to our newsletter", "lorem ipsum", "click here",
+    "alle rechte vorbehalten", "datenschutzerkl\u00e4rung", "newsletter abonnieren",
+    "tous droits r\u00e9serv\u00e9s", "politique de confidentialit\u00e9", "cliquez ici",
+    "todos los derechos reservados", "pol\u00edtica de privacidad", "haga clic aqu\u00ed",
 )
 
 
 def failed_line(line: Column, lower: Column) -> Column:
     """Whether a line, given also in lower case, fails one of the rules; blank lines pass.
 
-    It fails without closing punctuation, with three or more doubled exclamation marks, as a
+    It fails without the closing punctuation of any script (Thai and Lao need none), with three or more doubled exclamation marks, as a
     row of four or more items parted by bars, as a single menu word, or with a site notice.
     """
     bare = F.btrim(line, F.lit(SPACES))
@@ -45,7 +61,7 @@ def failed_line(line: Column, lower: Column) -> Column:
     notice = F.lit(False)
     for phrase in NOTICES:
         notice = notice | lower.contains(phrase)
-    unpunctuated = ~F.contains(F.lit(ENDS_SENTENCE), last)
+    unpunctuated = ~F.contains(F.lit(ENDS_SENTENCE), last) & ~last.rlike(UNMARKED)
     return (bare != "") & (unpunctuated | shouts | (n_of(line, BARS) >= 3) | F.trim(lower).isin(*MENU) | notice)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import (
     decontamination,
     jobs,
+    licence_texts,
     licenses,
     line_dedup,
     mixing,
@@ -126,6 +127,14 @@ def test_quality_rules_keep_prose_and_reject_menus(spark):
     assert got[1].kept and got[1].clean_text == good and not got[2].kept
 
 
+def test_sentences_end_in_the_marks_of_their_script(spark):
+    rng = random.Random(14)
+    rows = [(i, "\n".join(" ".join(rng.choices(letters, k=3)) + f" {j}" * 8 + f" {rng.random()}" * 2 + end for j in range(8)), "s")
+            for i, (letters, end) in enumerate([("कखग", "।"), ("بتث", "؟"), ("ابپ", "۔"), ("กขค", " กข"), ("abc", ""), ("abc", ".")])]
+    got = {r.doc_id: r.clean_text == r.text for r in quality_rules.judged(documents(spark, rows)).collect()}
+    assert got == {0: True, 1: True, 2: True, 3: True, 4: False, 5: True}
+
+
 def _regex_spans(text):
     """The base kinds by their patterns alone."""
     out = []
@@ -150,6 +159,15 @@ def test_personal_data_equals_the_patterns():
     assert [text[a:b] for a, b, _ in personal_data.spans(text)] == ["https://example.org/a?b=1", "x9y8z7w6", "bo@mail.example.com"]
 
 
+def test_identifiers_are_read_to_their_end():
+    # Made-up accounts and secrets; the bank account has right check digits.
+    long = "x1" * 60
+    for text, found in [("IBAN: DE89 3704 0044 0532 0130 00 please", "DE89 3704 0044 0532 0130 00"), (f"API key: {long}.", long), ("Social Security 123-45-6789, see", "123-45-6789"),
+                        ("Tax ID 98-7654321", "98-7654321"), ("iban DE00 3704 0044 0532", None), ("PASSWORD=abc123!", "abc123"), ("passwords matter", None)]:
+        spans = [text[a:b] for a, b, kind in personal_data.spans(text) if kind == "account"]
+        assert spans == ([found] if found else []), text
+
+
 def test_leaks_are_found_with_edits(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 20)) for i in range(6)] + [(90, None), (91, "short")]
@@ -158,10 +176,41 @@ def test_leaks_are_found_with_edits(spark):
             (3, prose(rng, 80) + " short", "s"), (4, items[2][1][:60], "s"), *[(i or 0, t, s) for i, t, s in ODD]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontamination.with_leaks(documents(spark, rows), benchmark).select("doc_id", F.inline("_leaks")).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(1, 0), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 0), (2, 1), (3, 91)}
     assert decontamination.with_leaks(documents(spark, rows), benchmark.limit(0)).where("size(_leaks) > 0").isEmpty()
 
 
+def test_search_equals_comparing_every_item_everywhere():
+    rng = random.Random(16)
+    items = [(rng.choice([None, *range(40)]), " ".join("".join(rng.choices("ab", k=rng.randrange(1, 7))) for _ in range(rng.randrange(1, 14)))) for _ in range(60)]
+    search = decontamination.searcher(items)
+    for _ in range(120):
+        text = " ".join("".join(rng.choices("ab", k=rng.randrange(1, 7))) for _ in range(rng.randrange(30)))
+        for _ in range(rng.randrange(3)):
+            item = list(rng.choice(items)[1])
+            for _ in range(rng.randrange(4)):
+                item[rng.randrange(len(item))] = rng.choice("abc ")
+            text = " ".join(f"{text} {''.join(item)}".split())
+        expected = {}
+        for item_id, item in items:
+            masks = {c: sum(1 << i for i, p in enumerate(item) if p == c) for c in set(item)}
+            if len(item) < decontamination.MIN_CHARS:
+                edits = 0 if f" {item} " in f" {text} " else None
+            else:
+                edits = decontamination.nearest(item, masks, text)
+            if edits is not None and edits <= len(item) // 20:
+                expected[item_id] = min(edits, expected.get(item_id, edits))
+        assert search(text) == expected
+
+
+def test_short_items_and_items_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 40)  # several blocks
+    benchmark = spark.createDataFrame([(None, "What is the capital of France?"), (2, "日本の首都はどこ"), (3, "The end"), (4, "!?"), (5, None)], "item_id long, text string")
+    rows = [(1, "Q: what is the capital of france", "s"), (2, "問題は日本の首都はどこですか。", "s"), (3, "the endless story", "s"), (4, "It is the END.", "s"), (5, None, "s")]
+    got = decontamination.with_leaks(documents(spark, rows), benchmark).collect()
+    assert {r.doc_id: [x.item_id for x in r._leaks] for r in got} == {1: [None], 2: [2], 3: [], 4: [3], 5: []}
+
+
 def test_nearest_equals_dynamic_programming():
     rng = random.Random(7)
     for _ in range(200):
@@ -274,8 +323,38 @@ def test_replies_are_linked_by_quotes(spark):
     assert got["m2"]._own == "At the old mill." and got["m5"]._own == ""
 
 
+def _quoted_parent(message, earlier):
+    """The parent by the rules, among ``earlier`` messages of the channel: (sent, id, levels)."""
+    levels = quotes.passages(message)[1]
+    for level in range(1, len(levels)):
+        for whole in (levels[level:], levels[level:level + 1]):
+            found = [(sent, i) for sent, i, other in earlier if whole[0] and other[0] and other[:len(whole)] == whole]
+            if found:
+                return max(found)[1]
+        latest = [max(((sent, i) for sent, i, other in earlier if line in other[0]), default=None) for line in levels[level]]
+        if votes := Counter(x for x in latest if x):
+            return max(votes, key=lambda x: (votes[x], x))[1]
+    return None
+
+
+def test_parents_equal_a_search_through_all_earlier_messages(spark):
+    rng = random.Random(15)  # invented threads, in which many messages say the same
+    rows, texts = [], []
+    for i in range(400):
+        own = "\n".join(rng.choice(["Yes.", "No.", "Thanks.", f"Note {rng.randrange(60)}", "see below"]) for _ in range(rng.randrange(1, 4)))
+        if texts and rng.random() < 0.8:
+            lines = ["Ann wrote:", *["> " + x for x in rng.choice(texts[-40:]).split("\n")]]
+            own += "\n" + "\n".join(lines[:rng.choice([2, 3, 99])])
+        texts.append(own)
+        rows.append((f"m{i:03}", i % 2, i, own))
+    got = {r.message_id: r._parent for r in quotes.linked(spark.createDataFrame(rows, "message_id string, channel int, sent long, text string")).collect()}
+    read = [(channel, sent, i, quotes.passages(text)[1]) for i, channel, sent, text in rows]
+    assert got == {i: _quoted_parent(text, [r[1:] for r in read if r[0] == channel and r[1] < sent]) for i, channel, sent, text in rows}
+    assert quotes.linked(spark.createDataFrame([], "message_id string, channel int, sent long, text string")).isEmpty()
+
+
 def test_licences_are_found_and_inherited(spark):
-    rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/x/LICENSE.txt", licenses.TEMPLATES["Apache-2.0"][1]),
+    rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/x/LICENSE.txt", licence_texts.TEXTS["Apache-2.0"][1]),
             (4, "a/b/x/y/z.py", None), (5, "a/b/own.py", "text\nThis work is licensed under the GNU General Public License, version 3.\ntext"),
             (6, "other/f", "the licensed driver drove on and on through the night"), (7, None, "")]
     got = {r.doc_id: r for r in licenses.with_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
@@ -283,6 +362,23 @@ def test_licences_are_found_and_inherited(spark):
         1: ("MIT", "text"), 2: ("MIT", "a"), 3: ("Apache-2.0", "text"), 4: ("Apache-2.0", "a/b/x"), 5: ("GPL-3.0", "text"), 6: (None, None), 7: (None, None)}
 
 
+def test_versions_and_variants_of_licences(spark):
+    text = licence_texts.TEXTS
+    rows = []
+    for i, (name, texts) in enumerate(sorted(text.items())):  # as comments, wrapped, with invented code around them
+        for standard in texts:
+            words, lines = standard.split(), []
+            while words:
+                lines.append(" * " + " ".join(words[:11]))
+                words = words[11:]
+            rows.append((i, name, "/*\n * Copyright (c) 2020 Ann Example. All rights reserved.\n *\n" + "\n".join(lines) + "\n */\nint main() { return 0; }\n" * 5))
+    rows += [(99, licence_texts.PROPRIETARY, "Copyright Example Inc. All rights reserved."), (100, None, "The licence of the driver had run out long ago.")]
+    files = spark.createDataFrame(rows, "up long, path string, text string")
+    got = licenses.with_licences(files).collect()
+    assert len(got) == len(rows) and [(r.path, r._licence) for r in got if r.path != r._licence] == []
+    assert licenses.with_licences(files.limit(0)).isEmpty()
+
+
 OVER_DOCUMENTS = [jobs.source_mix, jobs.benchmark_leaks, jobs.document_grades, jobs.document_quality_rules,
                   jobs.repeated_span_removal, jobs.document_personal_data, jobs.near_duplicate_classes]
 
