@@ -37,7 +37,7 @@ from rivulet.workspace import checkpoint_root
 # Known members of an app-log record. Those whose JSON type or members matter are VARIANT; the
 # others are read as STRING, which yields a string as itself and any other value as its JSON text.
 LOG_SCHEMA = (
-    "common VARIANT, start VARIANT, displays VARIANT, page VARIANT, actions STRING, "
+    "common VARIANT, start VARIANT, displays VARIANT, page VARIANT, actions VARIANT, "
     "ts STRING"
 )
 
@@ -108,15 +108,15 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     Adds ``reason`` (NULL for valid records), ``mid`` and ``is_new_in`` (text of
     ``common.is_new``; both NULL on rejects), ``claim`` (the record claims a first visit),
     the member texts ``start``, ``page``, ``actions``, ``ts``, the variants ``common``,
-    ``start_v`` and ``page_v``, ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route``
+    ``start_v``, ``page_v`` and ``actions_v``, ``displays`` (ARRAY<VARIANT>), ``n_displays`` and ``route``
     (NULL for rejects). Raw columns are kept, including ``value``.
     """
     rec = F.col("_rec")
     out = _parse(raw, LOG_SCHEMA).select(
         "*",
-        *[variant_text(rec[name]).alias(name) for name in ("start", "page")],
-        *[rec[name].alias(name) for name in ("actions", "ts")],
-        *[rec[name].alias(f"{name}_v") for name in ("start", "page")],
+        *[variant_text(rec[name]).alias(name) for name in ("start", "page", "actions")],
+        *[rec[name].alias(f"{name}_v") for name in ("start", "page", "actions")],
+        rec["ts"].alias("ts"),
     ).drop("_rec")
     route = (
         F.when(F.col("reason").isNotNull(), F.lit(None).cast("string"))

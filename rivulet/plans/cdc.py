@@ -308,7 +308,9 @@ def cdc_table_fanout_write(spark: SparkSession, root: str) -> DataFrame:
     )
     stored = spark.read.schema("value STRING, database STRING, table_name STRING").text(path)
     is_delete = F.get_json_object(F.col("value"), "$.operation") == F.lit("delete")
-    return stored.groupBy("database", "table_name").agg(
+    # An empty name is read back as null, which no change has.
+    names = [F.coalesce(c, F.lit("")).alias(c) for c in ("database", "table_name")]
+    return stored.groupBy(*names).agg(
         F.count(F.lit(1)).alias("changes"), F.count(F.when(is_delete, F.lit(1))).alias("deletes")
     )
 

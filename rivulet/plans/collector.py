@@ -16,7 +16,7 @@ from rivulet.operators import collector as R
 from rivulet.operators import logs as L
 from rivulet.sources.sinks import read_text_archive, write_partitioned, write_text_archive
 from rivulet.sources.tables import COLLECTOR_HITS, file_number, read_table, spread, with_table_position
-from rivulet.sources.topics import land_in_order
+from rivulet.sources.topics import append_in_order, land_in_order
 from rivulet.workspace import run_folder
 
 # The archive day that the replay job re-runs.
@@ -39,16 +39,20 @@ def request_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
     return hits.groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def _in_arrival_order(spark: SparkSession, root: str) -> tuple[DataFrame, list]:
+    """Lines of the requests, and their order: time, then the position of the request in its table."""
+    lines = R.ingest_requests(requests(spark, root)).select("received_at", "file_name", "row_index", "value")
+    return lines, ["received_at", file_number(F.col("file_name")), "file_name", "row_index"]
+
+
 def land_raw_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Ingest requests and land the lines on the raw log topic in arrival order.
 
     Returns the landed topic: ``seq`` (dense arrival position from 1), ``received_at``
     and ``value``.
     """
-    lines = R.ingest_requests(requests(spark, root)).select("received_at", "file_name", "row_index", "value")
-    # Arrival order: time, then the position of the request in its table.
-    landed = land_in_order(lines, path, ["received_at", file_number(F.col("file_name")), "file_name", "row_index"])
-    return landed.select("seq", "received_at", "value")
+    lines, order = _in_arrival_order(spark, root)
+    return land_in_order(lines, path, order).select("seq", "received_at", "value")
 
 
 def raw_log_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -59,13 +63,18 @@ def raw_log_archive(spark: SparkSession, root: str) -> DataFrame:
     return read_text_archive(spark, path).groupBy("dt").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def log_collection_job(spark: SparkSession, root: str) -> DataFrame:
-    """Collector job: land lines on the raw log topic with new positions, archive them by day."""
-    folder = run_folder(spark, "log_collection_job")
-    landed = land_raw_lines(spark, root, f"{folder}/ods_base_log")
-    write_text_archive(R.with_archive_day(landed), f"{folder}/archive")
-    topic = spark.read.parquet(f"{folder}/ods_base_log")
-    return R.with_archive_day(topic).select("received_at", "dt", "value")
+def log_collection_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    """Collector job: append lines to the raw log topic with new positions, archive them by day.
+
+    With the ``job_folder`` of an earlier run, the lines come after those that it landed.
+    """
+    folder = job_folder or run_folder(spark, "log_collection_job")
+    topic = f"{folder}/ods_base_log"
+    lines, order = _in_arrival_order(spark, root)
+    append_in_order(lines, topic, run_folder(spark, "log_collection_staging"), order)
+    landed = R.with_archive_day(spark.read.schema("seq BIGINT, received_at TIMESTAMP, value STRING").parquet(topic))
+    write_text_archive(landed, f"{folder}/archive")
+    return landed.select("received_at", "dt", "value")
 
 
 def requests_to_detail_job(spark: SparkSession, root: str) -> DataFrame:

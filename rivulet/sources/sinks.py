@@ -95,14 +95,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 
 # Ends every archived line. A log line may hold line breaks of its own, so a record separator
-# (U+001E) stands before the line break that parts one value from the next.
-ARCHIVE_LINE_END = "\u001e\n"
+# (U+001E) stands before the line break that parts one value from the next. A separator within a
+# value gets a zero after it, so that no value holds a line end.
+SEPARATOR = "\u001e"
+ARCHIVE_LINE_END = SEPARATOR + "\n"
 
 
 def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None:
     """Write raw lines as text files partitioned by day, one line per value, verbatim.
 
-    Lines end in ``ARCHIVE_LINE_END``, so values with line breaks are read back whole.
+    Lines end in ``ARCHIVE_LINE_END``, so values with line breaks are read back whole. Only a
+    record separator within a value is written differently.
 
     Rows are rebalanced by day (adaptive execution splits a large day over several
     tasks) and sorted by arrival inside each file when the input carries ``received_at``.
@@ -111,7 +114,7 @@ def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None
     (
         lines.hint("rebalance", day_col)
         .sortWithinPartitions(*order)
-        .select(day_col, "value")
+        .select(day_col, F.replace("value", F.lit(SEPARATOR), F.lit(SEPARATOR + "0")).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
@@ -121,4 +124,5 @@ def write_text_archive(lines: DataFrame, path: str, day_col: str = "dt") -> None
 
 def read_text_archive(spark: SparkSession, path: str, day_col: str = "dt") -> DataFrame:
     """Read a day-partitioned text archive: ``value`` and the day as text."""
-    return spark.read.schema(f"value STRING, {day_col} STRING").text(path, lineSep=ARCHIVE_LINE_END)
+    lines = spark.read.schema(f"value STRING, {day_col} STRING").text(path, lineSep=ARCHIVE_LINE_END)
+    return lines.withColumn("value", F.replace("value", F.lit(SEPARATOR + "0"), F.lit(SEPARATOR)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import file_number
+from rivulet.workspace import read_if_present
 
 
 def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFrame:
@@ -37,6 +38,18 @@ def land_in_order(df: DataFrame, path: str, order: list[str | Column]) -> DataFr
     )
 
 
+def append_in_order(df: DataFrame, topic: str, staging: str, order: list[str | Column]) -> None:
+    """Append ``df`` to the topic folder in ``order``, with the next dense ``seq`` after those in it.
+
+    ``staging`` is a new folder, in which the rows are put in order first. One landing job writes
+    to a topic at a time.
+    """
+    landed = land_in_order(df, staging, order)
+    before = read_if_present(df.sparkSession, topic, "seq BIGINT")
+    last = 0 if before is None else before.agg(F.max("seq")).first()[0] or 0
+    landed.withColumn("seq", F.col("seq") + F.lit(last)).write.mode("append").parquet(topic)
+
+
 # Most rows that are landed, and so read by one micro-batch, at a time.
 SEGMENT_ROWS = 20_000_000
 

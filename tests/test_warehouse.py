@@ -138,6 +138,77 @@ def test_order_wide_rows(spark, root):
     assert sorted(map(tuple, P.order_wide_rows(spark, root).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_order_lifecycle(spark, root):
+    expected = {}
+    for c in captured(spark, root):
+        image = (c["before"] if c["operation"] == "delete" else c["after"]) or {}
+        if (c["database"], c["table_name"]) != ("shop", "order_info") or c["snapshot"] != "false" or c["operation"] == "read" or image.get("id") is None:
+            continue
+        row = expected.setdefault(image["id"], {})
+        status = B.text_of((c["after"] or {}).get("order_status"))
+        if c["operation"] == "delete":
+            row.setdefault("deleted_at", c["captured_at"])
+        elif status in P.ORDER_MOMENTS and (c["operation"] == "create" or B.text_of((c["before"] or {}).get("order_status")) != status):
+            row.setdefault(P.ORDER_MOMENTS[status], c["captured_at"])
+    rows = P.order_lifecycle(spark, root).collect()
+    got = {r.order_id: {k: v for k, v in r.asDict().items() if k != "order_id" and v is not None} for r in rows}
+    assert len(rows) == len(got) and got == expected
+
+
+def test_schema_history(spark, root):
+    number, expected = defaultdict(int), []
+    for r in sorted(feed(spark, root).collect(), key=lambda r: r.seq):
+        message = json.loads(r.value) if r.value is not None and "." not in r.topic else None
+        if isinstance(message, dict) and isinstance(message.get("ddl"), str):
+            database = B.text_of(message.get("databaseName"))
+            number[r.topic, database] += 1
+            expected.append((r.seq, r.topic, database, number[r.topic, database], message["ddl"], r.captured_at))
+    assert sorted(map(tuple, P.cdc_schema_history(spark, root).collect())) == expected and expected
+
+
+def test_visitor_identities(spark, root):
+    person = {}
+    for f in records(spark, root):
+        if f["mid"] in P.SHARED_DEVICES:
+            continue
+        nodes = [("device", f["mid"])] + [("user", uid) for uid in [member(f, "common", "uid")] if uid]
+        joined = set(nodes).union(*(person.get(n, set()) for n in nodes))
+        person |= dict.fromkeys(joined, joined)
+    expected = {n: min(i for kind, i in group if kind == "device") for n, group in person.items()}
+    rows = P.visitor_identities(spark, root).collect()
+    assert len(rows) == len(expected) and {(r.kind, r.id): r.person for r in rows} == expected
+
+
+def test_product_stats(spark, root):
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0, Decimal(0)])
+
+    def count(at, item, place, n=1):
+        if isinstance(item, dict) and B.text_of(item.get("item_type")) == "sku_id" and item.get("item") is not None:
+            expected[B.utc_day(at.astimezone(dt.timezone.utc)), B.text_of(item["item"])][place] += n
+
+    for f in records(spark, root):
+        if f["route"] != "start":
+            for e in f["rec"].get("displays") or []:
+                count(f["received_at"], e, 0)
+            if member(f, "page", "page_id") == "good_detail":
+                count(f["received_at"], f["rec"]["page"], 1)
+            actions = f["rec"].get("actions")
+            for e in actions if isinstance(actions, list) else []:
+                if isinstance(e, dict) and e.get("action_id") in ("favor_add", "cart_add"):
+                    count(f["received_at"], e, 2 if e["action_id"] == "favor_add" else 3)
+    lines = set()
+    for c in captured(spark, root):
+        line = c["after"] or {}
+        if (c["database"], c["table_name"], c["operation"]) == ("shop", "order_detail", "create") and line.get("id") not in {None, *lines}:
+            lines.add(line["id"])
+            if line.get("sku_id") is not None:
+                row = expected[B.utc_day(c["captured_at"].astimezone(dt.timezone.utc)), str(line["sku_id"])]
+                row[4] += line.get("sku_num") or 0
+                row[5] += (number(line.get("order_price"), Decimal) or 0) * (line.get("sku_num") or 0)
+    got = {(r.day, r.sku): list(r[2:]) for r in P.product_stats_job(spark, root).collect()}
+    assert got == expected
+
+
 def test_next_and_latest_over_the_borders_of_spans(spark):
     rng = random.Random(3)  # one key has most rows, and many events share a time
     rows = [(rng.choice([None, "a", "b", "c", *["hot"] * 8]), at, str(at)) for at in rng.sample(range(900), 300)]
