@@ -209,6 +209,70 @@ def test_product_stats(spark, root):
     assert got == expected
 
 
+def first_arrivals(spark, root):
+    seen, found = set(), []
+    for c in captured(spark, root):
+        if (c["topic"], c["value"]) not in seen:
+            seen.add((c["topic"], c["value"]))
+            found.append(c)
+    return found
+
+
+def test_sales_report(spark, root):
+    orders, lines, rows = {}, set(), {}
+    expected = defaultdict(lambda: [set(), 0, Decimal(0)])
+    changes = first_arrivals(spark, root)
+    for c in changes:
+        if (c["database"], c["table_name"]) == ("shop", "order_info") and c["operation"] in ("create", "read"):
+            orders.setdefault(c["after"].get("id"), c["after"])
+    for c in changes:
+        image = (c["before"] if c["operation"] == "delete" else c["after"]) or {}
+        if c["database"] == "shop" and c["table_name"] in ("sku_info", "user_info"):
+            rows[c["table_name"], image.get("id")] = c["after"] if c["operation"] != "delete" else {}
+        if (c["database"], c["table_name"], c["operation"]) == ("shop", "order_detail", "create") and image.get("id") not in {None, *lines}:
+            lines.add(image["id"])
+            order = orders.get(image.get("order_id"), {})
+            values = {"all": None, "province": order.get("province_id"), "category": (rows.get(("sku_info", image.get("sku_id"))) or {}).get("category3_id"),
+                      "user_level": (rows.get(("user_info", order.get("user_id"))) or {}).get("user_level")}
+            for dimension, value in values.items():
+                row = expected[B.utc_day(c["captured_at"].astimezone(dt.timezone.utc)), dimension, B.text_of(value)]
+                row[0] |= {image.get("order_id")} - {None}
+                row[1] += image.get("sku_num") or 0
+                row[2] += (number(image.get("order_price"), Decimal) or 0) * (image.get("sku_num") or 0)
+    got = {tuple(r[:3]): list(r[3:]) for r in P.sales_report_job(spark, root).collect()}
+    assert got == {k: [len(v[0]), *v[1:]] for k, v in expected.items()}
+
+
+def test_purchase_funnel(spark, root):
+    expected, step = defaultdict(set), defaultdict(int)
+    views = [(f["received_at"], f["seq"], f["mid"], member(f, "page", "page_id")) for f in records(spark, root) if isinstance(f["rec"].get("page"), dict)]
+    for at, _, mid, page in sorted(views, key=lambda v: v[:2]):
+        day = B.utc_day(at.astimezone(dt.timezone.utc))
+        for i in range(4):
+            expected[day, i + 1] |= set()
+        if step[day, mid] < 4 and page == P.FUNNEL[step[day, mid]]:
+            step[day, mid] += 1
+            expected[day, step[day, mid]].add(mid)
+    got = {(r.day, r.step): (r.page_id, r.devices) for r in P.purchase_funnel_job(spark, root).collect()}
+    assert got == {(day, i): (P.FUNNEL[i - 1], len(v)) for (day, i), v in expected.items()}
+
+
+def test_change_loss_audit(spark, root):
+    known, expected = {}, {}
+    for c in first_arrivals(spark, root):
+        image = (c["before"] if c["operation"] == "delete" else c["after"]) or {}
+        if c["database"] != "shop" or image.get("id") is None:
+            continue
+        key, before = (c["table_name"], image["id"]), B.image_without_nulls(c["before"]) or {}
+        if c["operation"] in ("update", "delete") and known.get(key) != before or c["operation"] == "create" and key in known:
+            expected[c["seq"]] = (*key, c["operation"], known.get(key))
+        known.pop(key, None)
+        if c["operation"] != "delete":
+            known[key] = B.image_without_nulls(c["after"]) or {}
+    rows = P.change_loss_audit_job(spark, root).collect()
+    assert len(rows) == len(expected) and {r.seq: (r.table_name, r.id, r.operation, r.known_json and json.loads(r.known_json)) for r in rows} == expected
+
+
 def test_next_and_latest_over_the_borders_of_spans(spark):
     rng = random.Random(3)  # one key has most rows, and many events share a time
     rows = [(rng.choice([None, "a", "b", "c", *["hot"] * 8]), at, str(at)) for at in rng.sample(range(900), 300)]
