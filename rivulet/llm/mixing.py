@@ -5,9 +5,11 @@ weight, a source that would repeat more than ``max_epochs`` times is held at tha
 it cannot take is shared by weight among the others until no source is above its cap.
 
 Documents then repeat whole: each one as often as its source's whole number of epochs, and
-a seeded part of them once more, so that the source's words meet its target. Which part is
-set by a hash of the document and a per-source histogram of hash buckets, so no source is
-ever sorted or held in one task, and reruns choose the same documents.
+a seeded part of them more often, so that the source's words meet its target. A document that
+alone has more words than are missing is not in that part; the others may then be taken several
+times, up to ``max_epochs`` in all. Which part is set by a hash of the document and a per-source
+histogram of hash buckets, so no source is ever sorted or held in one task, and reruns choose the
+same documents.
 
 Null text has no words. Null sources form one source of their own. Sources without words get a target of
 0. An empty table gives an empty mix. Columns of the input pass through unchanged.
@@ -66,35 +68,44 @@ def water_filled(sources: DataFrame, max_epochs: float) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * level, cap))
 
 
-def repetition_plan(histogram: DataFrame, targets: DataFrame) -> DataFrame:
-    """How often documents repeat: per source, ``whole`` times, once more up to bucket ``last``.
+def repetition_plan(histogram: DataFrame, targets: DataFrame, max_epochs: float) -> DataFrame:
+    """Add to ``targets`` (source, whole, missing, ...) how often documents repeat beyond ``whole`` times.
 
-    ``histogram``: source, _bucket, words; ``targets``: source, size, target.
+    ``histogram`` (source, _bucket, words) counts the documents that are small enough for what is
+    missing. They all come ``more`` times again, and once more up to bucket ``last``.
     """
-    sized = histogram.join(
-        targets.select(F.col("source").alias("_s"), "size", "target"), F.col("source").eqNullSafe(F.col("_s"))
-    ).drop("_s")
-    epochs = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)
-    middle = F.sum("words").over(W.partitionBy("source").orderBy("_bucket")) - F.col("words") / 2
-    extra = (epochs - F.floor(epochs)) * F.col("size")
-    return (sized.withColumn("whole", F.floor(epochs)).withColumn("_in", middle <= extra)
-            .groupBy("source", "size", "target", "whole")
-            .agg(F.coalesce(F.max(F.when(F.col("_in") & (F.col("words") > 0), F.col("_bucket"))), F.lit(-1)).alias("last")))
+    by_source = W.partitionBy("source")
+    pool, upto = F.sum("words").over(by_source), F.sum("words").over(by_source.orderBy("_bucket"))
+    known = histogram.join(targets.select(F.col("source").alias("_s"), "whole", "missing"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    placed = known.withColumns({"pool": pool, "middle": upto - F.col("words") / 2})
+    room = F.lit(float(max_epochs)) - F.col("whole")
+    placed = placed.withColumn("more", F.least(F.floor(F.col("missing") / F.col("pool")), room))
+    rest = F.when(F.col("more") < room, F.col("missing") - F.col("more") * F.col("pool")).otherwise(0.0)
+    return placed.groupBy("source").agg(F.max("more").alias("more"), F.coalesce(
+        F.max(F.when(F.col("middle") <= rest, F.col("_bucket"))), F.lit(-1)).alias("last"))
 
 
 def mixed(docs: DataFrame, n_words: Column, text_hash: Column, cycle: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3.0,
           seed: int = 1) -> DataFrame:
     """``docs`` (doc_id, source, ...) with ``_source_size``, ``_target`` and ``_repeats``."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_hash), F.lit(BUCKETS)).cast("int")
-    placed = docs.withColumn("_bucket", bucket)
-    histogram = stored(placed.groupBy("source", "_bucket").agg(F.sum(n_words).alias("words")), "mix-histogram")
-    sizes = histogram.groupBy("source").agg(F.sum("words").alias("size"))
-    targets = stored(water_filled(stored(cycled_weights(sizes, cycle), "mix-sources"), max_epochs), "mix-targets")
-    plan = stored(repetition_plan(histogram, targets), "mix-plan").select(
-        F.col("source").alias("_s"), F.col("size").alias("_source_size"), F.col("target").alias("_target"), "whole", "last")
-    repeats = F.col("whole") + F.when(F.col("_bucket") <= F.col("last"), 1).otherwise(0)
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("_s")))
-            .withColumn("_repeats", repeats).drop("_s", "_bucket", "whole", "last"))
+    placed = docs.withColumns({"_bucket": bucket, "_words": n_words})
+    sizes = stored(placed.groupBy("source").agg(F.sum("_words").alias("size")), "mix-sizes")
+    filled = water_filled(stored(cycled_weights(sizes, cycle), "mix-sources"), max_epochs)
+    epochs = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)
+    targets = stored(filled.withColumn("whole", F.floor(epochs)).withColumn("missing", F.col("target") - F.col("whole") * F.col("size")), "mix-targets")
+
+    plan = targets.select(F.col("source").alias("_s"), F.col("size").alias("_source_size"), F.col("target").alias("_target"),
+                          F.col("whole").alias("_whole"), F.col("missing").alias("_missing"))
+    known = placed.join(plan, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    fits = (F.col("_words") > 0) & (F.col("_words") <= F.col("_missing"))
+    histogram = stored(known.where(fits).groupBy("source", "_bucket").agg(F.sum("_words").alias("words")), "mix-histogram")
+    further = stored(repetition_plan(histogram, targets, max_epochs), "mix-plan").select(
+        F.col("source").alias("_s"), F.col("more").alias("_more"), F.col("last").alias("_last"))
+    again = F.when(fits, F.coalesce("_more", F.lit(0)) + (F.col("_bucket") <= F.coalesce("_last", F.lit(-1))).cast("int")).otherwise(0)
+    return (known.join(further, F.col("source").eqNullSafe(F.col("_s")), "left")
+            .withColumn("_repeats", (F.col("_whole") + again).cast("long"))
+            .drop("_s", "_bucket", "_words", "_whole", "_missing", "_more", "_last"))
 
 
 def mix_report(docs: DataFrame, **settings) -> DataFrame:

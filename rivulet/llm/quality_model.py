@@ -31,6 +31,7 @@ RATE = 0.1
 MIN_DOCUMENTS = 10
 PENALTY = 8.0  # of squared weights, against the likelihood of the whole sample
 MAX_CACHED = 400_000
+PART = 1 << 18
 
 
 def features(text: str | None) -> set[str]:
@@ -76,16 +77,23 @@ def fit(hashed: list[np.ndarray], grades: np.ndarray, top: int) -> tuple[np.ndar
     sizes = np.array([len(h) for h in hashed])
     flat = np.concatenate([*hashed, np.zeros(0, np.int32)])
     common = np.bincount(flat, minlength=1 << BITS) >= MIN_DOCUMENTS
-    rows = np.repeat(np.arange(len(sizes)), sizes)[common[flat]]
-    used, columns = np.unique(flat[common[flat]], return_inverse=True)
+    used, kept = np.flatnonzero(common), common[flat]
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept]
+    columns = (np.cumsum(common) - 1).astype(np.int32)[flat[kept]]
     n, weights = len(grades), np.zeros(len(used))
+    parts = [slice(at, at + PART) for at in range(0, len(rows), PART)]
+
+    def summed(to: np.ndarray, values: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
+        """Sum of ``values[by]`` for each of ``to``; in parts, as whole copies would fill the memory."""
+        return sum((np.bincount(to[p], values[by[p]], size) for p in parts), np.zeros(size))
+
     # Thresholds are a first one and positive gaps, so they stay in order.
     values = np.concatenate([weights, [-1.0], np.zeros(top - 1)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         weights, gaps = values[: len(used)], np.exp(values[len(used) + 1:])
         thresholds = values[len(used)] + np.concatenate([[0.0], np.cumsum(gaps)])
-        score = np.bincount(rows, weights[columns], n)
+        score = summed(rows, weights, columns, n)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         above = 1 - _sigmoid(edges[grades] - score)        # P(grade >= own)
         beyond = 1 - _sigmoid(edges[grades + 1] - score)   # P(grade > own)
@@ -95,7 +103,7 @@ def fit(hashed: list[np.ndarray], grades: np.ndarray, top: int) -> tuple[np.ndar
         by_score = (lower - upper) / n
         by_threshold = (np.bincount(grades, upper, top + 1)[:top] - np.bincount(grades, lower, top + 1)[1:]) / n
         tails = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate([np.bincount(columns, by_score[rows], len(used)) - PENALTY / n * weights,
+        slope = np.concatenate([summed(columns, by_score, rows, len(used)) - PENALTY / n * weights,
                                 [tails[0]], tails[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values = values + RATE * (1 - step / (STEPS + 1)) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -71,6 +71,16 @@ def test_mix_meets_targets_and_caps(spark):
     assert mixed.count() == sum(r.repeats for r in got)
 
 
+def test_mix_comes_near_its_target_despite_a_huge_document(spark):
+    rows = [(0, "w " * 2000, "a"), *[(i, "w " * 5, "a") for i in range(1, 50)], *[(100 + i, "w " * 50, "b") for i in range(40)]]
+    docs = documents(spark, rows).withColumns({"last": F.lit(1), "whole": F.lit("own")})
+    got = mixing.mix_report(docs).collect()
+    taken, target = sum(r.taken for r in got if r.source == "a"), next(r.target for r in got if r.source == "a")
+    # The nearest that whole documents can come: the huge one once, all others three times.
+    assert all(r.taken <= 3 * r.size for r in got) and target > 3000 and taken == 2000 + 3 * 49 * 5
+    assert {(r["last"], r.whole) for r in mixing.mix(docs).collect()} == {(1, "own")}
+
+
 def test_line_dedup_removes_what_a_site_repeats(spark):
     rng = random.Random(2)
     rows = [(i, f"Site menu\n{prose(rng, 30)}\n footer ", "busy") for i in range(40)]
