@@ -19,16 +19,17 @@ def _span(at: str, span: int) -> Column:
     return F.floor(F.col(at) / span).cast("bigint").alias("_span")
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], at: str, value: str, span: int, name: str = "next") -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], at: str, value: str, span: int, name: str = "next", ties: Sequence[str] = ()) -> DataFrame:
     """``rows`` with ``name``: the ``value`` of the next row of the same ``keys`` by ``at``, null for the last.
 
-    ``at`` is unique within a key. Rows with a null key follow no other row.
+    ``at``, together with the columns ``ties``, is unique within a key. Rows with a null key
+    follow no other row.
     """
     placed = rows.withColumn("_span", _span(at, span))
-    first = F.min(F.struct(at, F.col(value).alias("_value"))).alias("_first")
+    first = F.min(F.struct(at, *ties, F.col(value).alias("_value"))).alias("_first")
     borders = placed.groupBy(*keys, "_span").agg(first).select(
         *keys, "_span", F.lead("_first._value").over(W.partitionBy(*keys).orderBy("_span")).alias("_beyond"))
-    inside = W.partitionBy(*keys, "_span").orderBy(at)
+    inside = W.partitionBy(*keys, "_span").orderBy(at, *ties)
     last = F.lead(F.lit(True)).over(inside).isNull()
     found = placed.withColumns({"_last": last, "_inside": F.lead(value).over(inside)}).join(borders, [*keys, "_span"], "left")
     return found.select(*rows.columns, F.when(F.col("_last"), F.col("_beyond")).otherwise(F.col("_inside")).alias(name))

@@ -29,6 +29,8 @@ from rivulet.streaming.jobs import (
     CurrentTableJob,
     FirstSeenJob,
     LogCleaningJob,
+    Route,
+    RoutingJob,
     VisitorRepairJob,
     run_stream,
 )
@@ -144,6 +146,27 @@ def configured_capture_job(spark: SparkSession, root: str) -> DataFrame:
     return _captured(spark, root, "configured_capture_job", CAPTURES).withColumnRenamed("topic", "sink")
 
 
+# Which changes the warehouse's facts and dimensions are made of.
+ROUTES = [
+    Route("shop.order_info", "dwd_order_info", ["id", "user_id", "province_id", "total_amount"], ["create"]),
+    Route("shop.order_info", "dwd_order_change", ["id", "order_status", "operate_time"], ["update"], since=START_MOMENT),
+    Route("shop.order_detail", "dwd_order_detail", ["id", "order_id", "sku_id", "sku_num", "order_price"], ["create"]),
+    Route("shop.user_info", "dim_user", ["id", "user_level", "gender", "birthday"], dimension=True),
+    Route("shop.sku_info", "dim_sku", ["id", "sku_name", "price", "category3_id"], dimension=True),
+]
+
+
+def change_routing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Captured changes as fact topics and current dimension tables, by the table ``ROUTES``."""
+    table = read_table(spark, root, BINLOG_FEED).where(C.topic_is_of(["shop"]))
+    folder = run_folder(spark, "change_routing_job")
+    sink = FolderSink(f"{folder}/facts", "topic STRING, seq BIGINT, value STRING")
+    job = RoutingJob(ROUTES, sink, f"{folder}/dimensions")
+    _in_runs(table, f"{folder}/binlog", lambda feed: run_stream(feed, job.process, f"{folder}/checkpoint"))
+    facts = sink.read(spark).select(F.col("topic").alias("sink"), "seq", F.col("value").alias("row_json"))
+    return facts.unionByName(job.tables.read_current(spark).select("sink", F.col("last_seq").alias("seq"), "row_json"))
+
+
 def changing_table_sql_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """SQL over the typed test.cate_info table while it changes: additions and retractions as they arrive."""
     table = read_table(spark, root, BINLOG_FEED).where(C.topic_is_of(["test"], ["test.cate_info"]))

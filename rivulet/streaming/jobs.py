@@ -6,6 +6,7 @@ Every job takes a stream and hands each micro-batch to a sink (see :mod:`rivulet
   flag against claims kept beside the checkpoint and writes the start, display, page and reject
   topics. Each micro-batch is read once and all four outputs come from one pass over it.
 * :class:`CaptureJob` turns the changes of chosen databases and tables into JSON envelopes.
+* :class:`RoutingJob` splits changes by a table of routes into fact topics and dimension tables.
 * :class:`FirstSeenJob` writes the first row of each key, once.
 * :class:`BounceJob` finds visits that end on their first page.
 * :class:`CurrentTableJob` keeps current copies of keyed tables.
@@ -145,6 +146,57 @@ class CaptureJob:
         return run_stream(self.envelopes(feed, start_at), sink.write, f"{folder}/checkpoint", **trigger)
 
 
+@dataclass(frozen=True)
+class Route:
+    """Where changes of one table go, and which columns of the new row go with them.
+
+    ``operations`` None takes all. A ``dimension`` sink holds the table's current rows; others get
+    a row for each change, captured from ``since`` (UTC) on.
+    """
+
+    table: str
+    sink: str
+    columns: Sequence[str]
+    operations: Sequence[str] | None = None
+    dimension: bool = False
+    since: dt.datetime | None = None
+
+    def column(self) -> Column:
+        """The rule as data, which :class:`RoutingJob` holds against each change."""
+        listed = [F.array(*map(F.lit, x)).cast("array<string>") for x in (self.operations or C.OPERATIONS.values(), self.columns)]
+        since = F.lit(None).cast("timestamp") if self.since is None else utc_moment(self.since)
+        return F.struct(F.lit(self.table).alias("table"), F.lit(self.sink).alias("sink"), listed[0].alias("operations"),
+                        listed[1].alias("columns"), F.lit(self.dimension).alias("dimension"), since.alias("since"))
+
+
+class RoutingJob:
+    """Splits captured changes by a table of routes into fact topics and current dimension tables."""
+
+    def __init__(self, routes: Sequence[Route], sink: Sink, dimensions: str, every: int = 10):
+        self.routes, self.sink = routes, sink
+        self.tables = CurrentTableJob(dimensions, {"sink": "STRING", "id": "BIGINT"}, {"row_json": "STRING"}, lambda rows: rows, every)
+
+    def routed(self, feed: DataFrame) -> DataFrame:
+        """``sink, dimension, seq, id, deleted, row_json`` for each change and route that fits it."""
+        rules = F.array(*[route.column() for route in self.routes])
+        changes = C.with_row_id(C.normalize_changes(feed.where(C.topic_is_of({r.table.split(".")[0] for r in self.routes}, {r.table for r in self.routes}))))
+        table, operation, at = F.concat_ws(".", "database", "table_name"), F.col("operation"), F.col("captured_at")
+        fitting = F.filter(rules, lambda r: (r["table"] == table) & F.array_contains(r["operations"], operation) & (r["since"].isNull() | (at >= r["since"])))
+        found = changes.select("seq", "id", "operation", "after", F.explode(fitting).alias("rule"))
+        members = F.coalesce(F.try_variant_get("after", "$", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
+        kept = F.map_filter(members, lambda k, v: F.array_contains("rule.columns", k) & ~F.is_variant_null(v))
+        return found.select("rule.sink", "rule.dimension", "seq", "id", (F.col("operation") == "delete").alias("deleted"), F.to_json(kept).alias("row_json"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.routed(batch).persist()
+        try:
+            current = rows.where(F.col("dimension") & F.col("id").isNotNull())
+            self.tables.process(current.select("sink", "id", F.col("seq").alias("last_seq"), "deleted", "row_json"), batch_id)
+            self.sink.write(rows.where(~F.col("dimension")).select(F.col("sink").alias("topic"), "seq", F.col("row_json").alias("value")), batch_id)
+        finally:
+            rows.unpersist()
+
+
 class FirstSeenJob:
     """Writes the first row of each key over a whole stream, once.
 

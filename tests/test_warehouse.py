@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import brute_force as B
 import pytest
 
 from rivulet.operators import timeline
+from rivulet.plans import streams as S
 from rivulet.plans import warehouse as P
 from rivulet.plans.cdc import feed
 from rivulet.sources.tables import read_table
@@ -273,6 +276,56 @@ def test_change_loss_audit(spark, root):
     assert len(rows) == len(expected) and {r.seq: (r.table_name, r.id, r.operation, r.known_json and json.loads(r.known_json)) for r in rows} == expected
 
 
+def test_search_phrases(spark, root):
+    by_device, expected = defaultdict(list), defaultdict(lambda: [0, set(), 0])
+    for f in records(spark, root):
+        if isinstance(f["rec"].get("page"), dict):
+            by_device[f["mid"]].append((f["received_at"], f["seq"], f["rec"]["page"]))
+    for mid, views in by_device.items():
+        views.sort(key=lambda v: v[:2])
+        for (at, _, page), following in zip(views, [*views[1:], None]):
+            if page.get("item_type") == "keyword" and isinstance(page.get("item"), str):
+                phrase = " ".join(unicodedata.normalize("NFC", page["item"].lower()).split())
+                if phrase:
+                    row = expected[B.utc_day(at.astimezone(dt.timezone.utc)), phrase]
+                    row[0] += 1
+                    row[1].add(mid)
+                    row[2] += following is not None and following[2].get("page_id") == "good_detail"
+    got = {(r.day, r.phrase): [r.searches, r.devices, r.opened] for r in P.search_phrase_stats_job(spark, root).collect()}
+    assert got == {k: [v[0], len(v[1]), v[2]] for k, v in expected.items()} and got
+
+
+def test_bought_together(spark, root):
+    lines, orders = set(), defaultdict(set)
+    for c in captured(spark, root):
+        line = c["after"] or {}
+        if (c["database"], c["table_name"], c["operation"]) == ("shop", "order_detail", "create") and line.get("id") not in {None, *lines}:
+            lines.add(line["id"])
+            if line.get("order_id") is not None and line.get("sku_id") is not None:
+                orders[line["order_id"]].add(line["sku_id"])
+    alone = Counter(sku for skus in orders.values() for sku in skus)
+    pairs = Counter(pair for skus in orders.values() for pair in combinations(sorted(skus), 2))
+    got = {(r.sku_a, r.sku_b): (r.orders, r.lift) for r in P.bought_together_job(spark, root).collect()}
+    assert got == {(a, b): (n, pytest.approx(n * len(orders) / alone[a] / alone[b])) for (a, b), n in pairs.items()}
+
+
+def test_change_routing(spark, root):
+    expected, current_rows = {}, {}
+    for c in captured(spark, root):
+        for route in S.ROUTES:
+            image = (c["before"] if c["operation"] == "delete" else c["after"]) or {}
+            if route.table != f"{c['database']}.{c['table_name']}" or (route.operations and c["operation"] not in route.operations):
+                continue
+            row = {k: v for k, v in (c["after"] or {}).items() if k in route.columns and v is not None}
+            if route.dimension and image.get("id") is not None:
+                current_rows[route.sink, image["id"]] = None if c["operation"] == "delete" else (c["seq"], row)
+            elif not route.dimension and (route.since is None or c["captured_at"].astimezone(dt.timezone.utc).replace(tzinfo=None) >= route.since):
+                expected[route.sink, c["seq"]] = row
+    expected |= {(sink, row[0]): row[1] for (sink, _), row in current_rows.items() if row}
+    rows = S.change_routing_job(spark, root).collect()
+    assert len(rows) == len(expected) and {(r.sink, r.seq): json.loads(r.row_json) for r in rows} == expected
+
+
 def test_next_and_latest_over_the_borders_of_spans(spark):
     rng = random.Random(3)  # one key has most rows, and many events share a time
     rows = [(rng.choice([None, "a", "b", "c", *["hot"] * 8]), at, str(at)) for at in rng.sample(range(900), 300)]
