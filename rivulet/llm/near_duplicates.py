@@ -6,18 +6,15 @@ text holds them and, mildly, by how few documents do. Improved consistent weight
 Jaccard similarity; bands of samples bring similar texts into common buckets, and every
 candidate is verified on its whole text.
 
-Exact copies are reduced to one text first. A bucket is never expanded into pairs: each text
-is compared with its bucket's leader, then with the next ``LEADERS`` texts, which is every
-pair of a small bucket. Large buckets that still hold several classes go on with further
-leaders until a pass links nothing new. The texts of those still open then get ``FURTHER``
-more samples and are sorted by them, ``ORDERS`` times with other samples first, and each is
-compared with its ``NEIGHBOURS`` in every order. That splits the texts by sample after sample
-until a part is small enough to be compared completely. Links are joined into classes as
-connected components.
-
-Texts whose samples rule out the similarity are not read: with a true similarity of 0.8, two
-texts share fewer than ``LEAST_SHARED`` of their 27 samples about once in 2,000 pairs, and no
-band in less than 1 in 500.
+Exact copies are reduced to one text first. No bucket is expanded into pairs. A text is paired
+with the leader of each of its buckets, likeliest first. Texts of buckets that still hold several
+classes get ``FURTHER`` more samples and are sorted by them, in ``ORDERS`` orders that start at
+different ones. In some of these orders, the texts that are most alike stand side by side, however
+large their bucket is; each text is compared with its neighbour in every order.
+
+A pair is read only if its samples allow the similarity: with a true one of 0.8, two texts share
+too few of them about once in 2,000 pairs, and no band in 1 of 5,000. Texts found to be alike form
+classes (connected components), and pairs within a class are never read.
 
 Document frequencies are counted over all documents, in ``2 ** DF_BITS`` hashed buckets, so
 the table sent to the tasks has a fixed size. Texts without words (null, empty) are in no
@@ -27,8 +24,6 @@ class. Repeated rows share a class. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -43,11 +38,14 @@ from rivulet.workspace import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 9, 3
-LEADERS = 12
-LEAST_SHARED = 15
-FURTHER, ORDERS, NEIGHBOURS = 128, 16, 12
-LEAST_FURTHER = 87  # of FURTHER; as rarely missed as LEAST_SHARED
+BANDS, ROWS = 16, 4
+SAMPLES = BANDS * ROWS
+LEAST_SHARED = 41  # of SAMPLES
+FURTHER, ORDERS = 256, 64
+LEAST_FURTHER = 187  # of FURTHER; as rarely missed as LEAST_SHARED
+LIKELIEST = 4  # leaders that a text meets before all other partners
+FOLLOWERS = 1000  # texts that are compared with one partner in one task
+FILTER_BITS = 27
 DF_BITS = 18
 BLOCK = 1 << 20
 
@@ -62,10 +60,10 @@ _FOLDED = bytes(_FOLDED)
 
 # Random numbers of the samples: two gamma variables by twelve bits each, one uniform.
 _rng = np.random.default_rng(23)
-_FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _rng.integers(0, 1 << 63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+_FURTHER_FACTORS = _rng.integers(0, 1 << 63, FURTHER, np.uint64) * np.uint64(2) + np.uint64(1)
 _GAMMA = _rng.gamma(2, 1, 1 << 12).astype(np.float32)
 _LOG_GAMMA = np.log(_rng.gamma(2, 1, 1 << 12)).astype(np.float32)
-_FURTHER_FACTORS = _rng.integers(0, 1 << 63, FURTHER, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -173,51 +171,106 @@ def _signer(rare: np.ndarray) -> Column:
 
 
 def _further_signer(rare: np.ndarray) -> Column:
+    """``FURTHER`` samples of four bits each; about one in 16 different ones looks equal."""
+
     def sign(texts: pd.Series) -> pd.Series:
-        return pd.Series([sampled(*weighted(t, rare), _FURTHER_FACTORS).astype(np.uint8).tobytes() for t in texts], dtype=object)
+        samples = (sampled(*weighted(t, rare), _FURTHER_FACTORS).astype(np.uint8) for t in texts)
+        return pd.Series([(x[::2] << 4 | x[1::2] & 15).tobytes() for x in samples], dtype=object)
 
     return F.pandas_udf(sign, "binary")("text")
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different classes among sorted rows (turn, samples, id, class) that share enough samples."""
+    """Neighbours of different classes among sorted rows (turn, samples, id, class) that share enough samples."""
     before = None
     for batch in batches:
         rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-        new, before = len(rows) - len(batch), rows.tail(NEIGHBOURS)
-        samples = np.frombuffer(b"".join(rows["samples"]), np.uint8).reshape(-1, FURTHER)
+        before = rows.tail(1)
+        samples = np.frombuffer(b"".join(rows["samples"]), np.uint8).reshape(len(rows), -1)
         turns, ids, classes = (rows[c].to_numpy() for c in ("turn", "id", "class"))
-        for step in range(1, NEIGHBOURS + 1):
-            one = np.arange(max(new, step), len(rows))
-            one = one[(turns[one] == turns[one - step]) & (classes[one] != classes[one - step])]
-            one = one[(samples[one] == samples[one - step]).sum(axis=1) >= LEAST_FURTHER]
-            two = one - step
-            yield pd.DataFrame({"id": ids[one], "leader": ids[two], "class": classes[one], "leader_class": classes[two]})
+        unequal = samples[1:] ^ samples[:-1]
+        shared = (unequal < 16).sum(axis=1) + (unequal & 15 == 0).sum(axis=1)
+        near = np.flatnonzero((turns[1:] == turns[:-1]) & (classes[1:] != classes[:-1]) & (shared >= LEAST_FURTHER))
+        yield pd.DataFrame({"id": ids[near + 1], "partner": ids[near], "shared": shared[near]})
+
 
+PAIRS = "id string, partner string, shared long"
 
-def _sorted_pairs(texts: DataFrame, rare: np.ndarray) -> DataFrame:
-    """Likely near duplicates among ``texts`` (id, class, text) of different classes."""
-    signed = stored(texts.select("id", "class", _further_signer(rare).alias("further")), "near-further")
+
+def _sorted_pairs(signed: DataFrame) -> DataFrame:
+    """Likely near duplicates among ``signed`` (id, class, further) of different classes."""
     turns = signed.select("*", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
-    start = F.col("turn") * (FURTHER // ORDERS)
+    start = F.col("turn") * (FURTHER // 2 // ORDERS)
     rotated = F.concat(F.substring("further", start + 1, F.lit(FURTHER)), F.substring("further", F.lit(1), start))
     order = ["turn", "samples", "id"]
     placed = turns.select("turn", rotated.alias("samples"), "id", "class").repartitionByRange(*order).sortWithinPartitions(*order)
-    return placed.mapInPandas(_neighbours, "id string, leader string, class string, leader_class string")
+    return placed.mapInPandas(_neighbours, PAIRS)
+
+
+def _probably_in(ids: DataFrame) -> Column:
+    """Whether the column ``id`` is one of ``ids``; some others pass, too.
+
+    Eight bits or more for each id, ``2 ** FILTER_BITS`` at most, go to all tasks. They keep most
+    other texts out of the shuffle of a join that follows.
+    """
+    bits = 1 << min(FILTER_BITS, max(10, int(8 * ids.count()).bit_length()))
+    at = F.pmod(F.xxhash64("id"), F.lit(bits))
+    marks = ids.select(at.alias("at")).groupBy(F.shiftright("at", 5).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 32).cast("int"))).alias("marks")).toPandas()
+    words = np.zeros(bits >> 5, np.uint32)
+    words[marks["word"]] = marks["marks"].astype(np.uint32)
+
+    def known(places: pd.Series) -> pd.Series:
+        places = places.to_numpy()
+        return pd.Series(words[places >> 5] >> (places & 31).astype(np.uint32) & 1 == 1)
+
+    return F.pandas_udf(known, "boolean")(at)
 
 
 def _verifier(rare: np.ndarray) -> Column:
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        last, leader = None, None
-        for texts, leaders in batches:
+        last, partner = None, None
+        for texts, partners in batches:
             found = []
-            for text, other in zip(texts, leaders):
-                if other != last:  # rows of one leader follow each other
-                    last, leader = other, weighted(other, rare)
-                found.append(similarity(weighted(text, rare), leader))
+            for text, other in zip(texts, partners):
+                if other != last:  # rows of one partner follow each other
+                    last, partner = other, weighted(other, rare)
+                found.append(similarity(weighted(text, rare), partner))
             yield pd.Series(found, dtype=float)
 
-    return F.pandas_udf(verify, "double")("text", "leader_text")
+    return F.pandas_udf(verify, "double")("text", "partner_text")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (id, partner) with ``text`` and ``partner_text`` from ``texts`` (id, text).
+
+    A partner of very many texts is copied, so that they are not all compared in one task.
+    """
+    counted = pairs.groupBy("partner").agg((F.count("*") / FOLLOWERS).cast("int").alias("copies"))
+    busy = stored(counted.where("copies > 0"), "near-busy")  # few; the planner sends them to all tasks
+    copies = F.coalesce("copies", F.lit(0))
+    partners = texts.select(F.col("id").alias("partner"), F.col("text").alias("partner_text")).join(busy, "partner", "left").select(
+        "partner", "partner_text", F.explode(F.sequence(F.lit(0), copies)).alias("copy"))
+    dealt = pairs.join(busy, "partner", "left").withColumn("copy", F.pmod(F.xxhash64("id"), copies + 1).cast("int")).drop("copies")
+    return dealt.join(texts, "id").join(partners, ["partner", "copy"])
+
+
+def _open_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (id, partner, shared) that part two classes, with their ``place``, likeliest first."""
+    other = classes.select(F.col("id").alias("partner"), F.col("class").alias("other"))
+    likeliest = W.partitionBy("id").orderBy(F.desc("shared"), "partner")
+    open_ = pairs.join(classes, "id").join(other, "partner").where("class != other")
+    return stored(open_.withColumn("place", F.row_number().over(likeliest)), "near-pairs")
+
+
+def _joined(classes: DataFrame, pairs: DataFrame, texts: DataFrame, rare: np.ndarray) -> DataFrame:
+    """``classes`` (id, class) after joining those of open ``pairs`` whose texts are similar."""
+    verified = _with_texts(pairs, texts).select("class", "other", _verifier(rare).alias("s")).where(F.col("s") >= SIMILARITY)
+    links = stored(verified.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct(), "near-links")
+    if links.isEmpty():
+        return classes
+    joined = connected_components(links).select(F.col("id").alias("class"), "component")
+    return stored(classes.join(joined, "class", "left").select("id", F.coalesce("component", "class").alias("class")), "near-classes")
 
 
 def text_classes(docs: DataFrame) -> DataFrame:
@@ -230,62 +283,35 @@ def text_classes(docs: DataFrame) -> DataFrame:
     signed = stored(signed, "near-signs").where("signs is not null")
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("signs", 8 * i + 1, F.lit(8)))
     placed = signed.select("id", F.posexplode(keys).alias("band", "key"))
-    shared = placed.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(placed.join(shared, ["band", "key"]), "near-members")
-    central = stored(members.groupBy("id").agg(F.sum("size").alias("met")).join(signed, "id").select(
-        "id", "met", F.substring("signs", 1, 8 * BANDS).alias("keys"),
-        F.substring("signs", 8 * BANDS + 1, BANDS * ROWS).alias("sketch")), "near-ids")
-    wanted = docs.select(F.md5("text").alias("id"), "text").join(central.select("id"), "id")
-    candidates = stored(wanted.dropDuplicates(["id"]), "near-texts")
-    leader_texts = candidates.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
-
-    # The text that most others are like leads its buckets first.
-    order = W.partitionBy("band", "key").orderBy(F.desc("met"), "id")
-    # Written out for each sample and band: higher-order functions are many times slower here.
-    equal = sum((_same("sketch", i + 1, 1).cast("int") for i in range(BANDS * ROWS)), F.lit(0))
-    # A text meets a leader once, in the first of the buckets where that one leads it.
-    met_before = reduce(or_, ((F.col("band") > i) & F.array_contains("leads", F.lit(i)) & _same("keys", 8 * i + 1, 8)
-                              for i in range(BANDS - 1)))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """``a, b``: classes to join, from pairs (id, leader, class, leader_class) that may be similar."""
-        single = pairs.groupBy(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")).agg(
-            F.min(F.least("class", "leader_class")).alias("a"), F.max(F.greatest("class", "leader_class")).alias("b"))
-        verified = single.join(candidates, "id").join(leader_texts, "leader").select("a", "b", _verifier(rare).alias("s"))
-        return stored(verified.where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
-
-    def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-        joined = connected_components(links).select(F.col("id").alias("class"), "component")
-        return stored(classes.join(joined, "class", "left")
-                      .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
-
-    classes, first, last = central.select("id", F.col("id").alias("class")), 0, 1
-    while True:
-        placed = members.where(F.col("size") > first).join(classes, "id")
-        several = placed.groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
-        known = stored(placed.join(several.select("band", "key"), ["band", "key"]).join(central, "id"), "near-open")
-        leaders = (known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= last)
-                   .where(F.col("place") > first)
-                   .withColumn("leads", F.collect_list("band").over(W.partitionBy("id")))  # BANDS at most
-                   .select("band", "key", "leads", F.col("id").alias("leader"), F.col("class").alias("leader_class"),
-                           F.col("sketch").alias("leader_sketch"), F.col("keys").alias("leader_keys")))
-        links = linked(known.join(leaders, ["band", "key"])
-                       .where((F.col("class") != F.col("leader_class")) & (equal >= LEAST_SHARED) & ~met_before))
-        if not links.isEmpty():
-            classes = merged(classes, links)
-        elif first:
-            break
-        first, last = last, last + LEADERS
-    rest = known.where(F.col("size") > last).select("id", "class").distinct()
-    if rest.isEmpty():
-        return classes
-    links = linked(_sorted_pairs(rest.join(candidates, "id"), rare))
-    return classes if links.isEmpty() else merged(classes, links)
-
-
-def _same(name: str, start: int, size: int) -> Column:
-    """Whether a text and a leader have the same bytes there."""
-    return F.substring(name, F.lit(start), F.lit(size)) == F.substring(f"leader_{name}", F.lit(start), F.lit(size))
+    # The smallest id leads a bucket.
+    shared = placed.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("id").alias("partner")).where("size > 1")
+    members = stored(placed.join(shared, ["band", "key"]).drop("size"), "near-members")
+    sketches = stored(members.select("id").distinct().join(signed, "id").select(
+        "id", F.substring("signs", 8 * BANDS + 1, SAMPLES).alias("sketch")), "near-sketches")
+    known = docs.select(F.md5("text").alias("id"), "text").where("id is not null")
+    wanted = known.where(_probably_in(sketches.select("id"))).join(sketches.select("id"), "id")
+    texts = stored(wanted.dropDuplicates(["id"]), "near-texts")
+
+    # Written out for each sample: higher-order functions are many times slower here.
+    equal = sum((_same(i + 1).cast("long") for i in range(SAMPLES)), F.lit(0))
+    led = members.where("id != partner").select("id", "partner").distinct().join(sketches, "id").join(
+        sketches.select(F.col("id").alias("partner"), F.col("sketch").alias("partner_sketch")), "partner")
+    led = led.select("id", "partner", equal.alias("shared")).where(F.col("shared") >= LEAST_SHARED)
+    classes = sketches.select("id", F.col("id").alias("class"))
+    first = _open_pairs(led, classes)
+    classes = _joined(classes, first.where(F.col("place") <= LIKELIEST), texts, rare)
+
+    several = members.join(classes, "id").groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
+    rest = members.join(several, ["band", "key"]).select("id").distinct().join(texts, "id")
+    signed = stored(rest.select("id", _further_signer(rare).alias("further")), "near-further")
+    more = _sorted_pairs(signed.join(classes, "id")).union(first.where(F.col("place") > LIKELIEST).select("id", "partner", "shared"))
+    single = more.groupBy(F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner")).agg(F.max("shared").alias("shared"))
+    return _joined(classes, _open_pairs(single, classes), texts, rare)
+
+
+def _same(at: int) -> Column:
+    """Whether a text and its partner have the same sample there."""
+    return F.substring("sketch", F.lit(at), F.lit(1)) == F.substring("partner_sketch", F.lit(at), F.lit(1))
 
 
 def _classed_texts(docs: DataFrame) -> DataFrame:
