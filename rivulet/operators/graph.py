@@ -17,17 +17,18 @@ from rivulet.workspace import stored
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Point neighbours at each node's smallest neighbour (or itself).
 
-    ``larger``: move the neighbours above the node; otherwise those below it, and the node.
+    ``larger``: move the neighbours above the node; otherwise those below it, and the node. Only
+    the latter gives each edge once.
     """
     if larger:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
         moved = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        low = down.groupBy("a").agg(F.min("b").alias("low"))
-        moved = down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        moved = moved.union(low.select("a", F.col("low").alias("b")))
+        return moved.where("a != b")
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    low = down.groupBy("a").agg(F.min("b").alias("low"))
+    moved = down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = moved.union(low.select("a", F.col("low").alias("b")))
     return moved.where("a != b").distinct()
 
 
