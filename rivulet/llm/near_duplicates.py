@@ -42,7 +42,7 @@ BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
 LEAST_SHARED = 41  # of SAMPLES
 FURTHER, ORDERS = 256, 64
-LEAST_FURTHER = 187  # of FURTHER; as rarely missed as LEAST_SHARED
+LEAST_FURTHER = 184  # of FURTHER; as rarely missed as LEAST_SHARED
 LIKELIEST = 4  # leaders that a text meets before all other partners
 FOLLOWERS = 1000  # texts that are compared with one partner in one task
 FILTER_BITS = 27
@@ -171,11 +171,8 @@ def _signer(rare: np.ndarray) -> Column:
 
 
 def _further_signer(rare: np.ndarray) -> Column:
-    """``FURTHER`` samples of four bits each; about one in 16 different ones looks equal."""
-
     def sign(texts: pd.Series) -> pd.Series:
-        samples = (sampled(*weighted(t, rare), _FURTHER_FACTORS).astype(np.uint8) for t in texts)
-        return pd.Series([(x[::2] << 4 | x[1::2] & 15).tobytes() for x in samples], dtype=object)
+        return pd.Series([sampled(*weighted(t, rare), _FURTHER_FACTORS).astype(np.uint8).tobytes() for t in texts], dtype=object)
 
     return F.pandas_udf(sign, "binary")("text")
 
@@ -186,10 +183,9 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
         before = rows.tail(1)
-        samples = np.frombuffer(b"".join(rows["samples"]), np.uint8).reshape(len(rows), -1)
+        samples = np.frombuffer(b"".join(rows["samples"]), np.uint8).reshape(-1, FURTHER)
         turns, ids, classes = (rows[c].to_numpy() for c in ("turn", "id", "class"))
-        unequal = samples[1:] ^ samples[:-1]
-        shared = (unequal < 16).sum(axis=1) + (unequal & 15 == 0).sum(axis=1)
+        shared = (samples[1:] == samples[:-1]).sum(axis=1)
         near = np.flatnonzero((turns[1:] == turns[:-1]) & (classes[1:] != classes[:-1]) & (shared >= LEAST_FURTHER))
         yield pd.DataFrame({"id": ids[near + 1], "partner": ids[near], "shared": shared[near]})
 
@@ -200,7 +196,7 @@ PAIRS = "id string, partner string, shared long"
 def _sorted_pairs(signed: DataFrame) -> DataFrame:
     """Likely near duplicates among ``signed`` (id, class, further) of different classes."""
     turns = signed.select("*", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
-    start = F.col("turn") * (FURTHER // 2 // ORDERS)
+    start = F.col("turn") * (FURTHER // ORDERS)
     rotated = F.concat(F.substring("further", start + 1, F.lit(FURTHER)), F.substring("further", F.lit(1), start))
     order = ["turn", "samples", "id"]
     placed = turns.select("turn", rotated.alias("samples"), "id", "class").repartitionByRange(*order).sortWithinPartitions(*order)
