@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rivulet.llm import token_alignment, vocabularies
