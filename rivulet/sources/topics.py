@@ -50,8 +50,11 @@ def append_in_order(df: DataFrame, topic: str, staging: str, order: list[str | C
     landed.withColumn("seq", F.col("seq") + F.lit(last)).write.mode("append").parquet(topic)
 
 
-# Most rows that are landed, and so read by one micro-batch, at a time.
+# Most rows that are landed, and so read by one micro-batch, at a time, and most rows in one file.
+# A file is often a single row group, which only one task can read; many files let every core take
+# a share of the micro-batch, however large the files are from which the topic is landed.
 SEGMENT_ROWS = 20_000_000
+FILE_ROWS = 50_000
 
 
 def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_rows: int = SEGMENT_ROWS) -> list[tuple]:
@@ -72,15 +75,16 @@ def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_ro
 def land_segment(df: DataFrame, path: str, low: int | None, high: int | None, key: Column | None = None) -> None:
     """Append the rows with ``low <= key < high`` to a topic folder.
 
-    One write per segment, with the DataFrame's own parallelism. The file source takes
-    files oldest first, so segments landed one after another are replayed in order.
+    One write per segment, with the DataFrame's own parallelism, into files of at most
+    ``FILE_ROWS`` rows. The file source takes files oldest first, so segments landed one after
+    another are replayed in order.
     """
     key = F.col("seq") if key is None else key
     if low is not None:
         df = df.where(key >= low)
     if high is not None:
         df = df.where(key < high)
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").option("maxRecordsPerFile", FILE_ROWS).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
