@@ -53,7 +53,7 @@ def append_in_order(df: DataFrame, topic: str, staging: str, order: list[str | C
 # Most rows that are landed, and so read by one micro-batch, at a time, and most rows in one file.
 # A file is often a single row group, which only one task can read; many files let every core take
 # a share of the micro-batch, however large the files are from which the topic is landed.
-SEGMENT_ROWS = 20_000_000
+SEGMENT_ROWS = 2_000_000
 FILE_ROWS = 50_000
 
 
