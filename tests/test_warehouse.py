@@ -348,3 +348,18 @@ def test_busy_keys_are_reduced_before_windows(spark, root):
     plan = P.device_sessions(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     windows = plan.index("Window [")
     assert "Aggregate [mid" in plan[windows:]  # the window reads what an aggregate by device and span gives
+
+
+@pytest.mark.parametrize("job", [P.visitor_identities])
+def test_lines_and_messages_are_parsed_once(spark, tmp_path, job):
+    # A log line and a change made up for this test.
+    line = json.dumps({"common": {"mid": "m", "uid": "1"}, "page": {"page_id": "search", "item_type": "keyword", "item": "tea"}})
+    change = json.dumps({"before": None, "after": {"id": 1}, "op": "u", "ts_ms": 1, "source": {"db": "shop", "table": "t", "snapshot": "false"}})
+    at = dt.datetime(2024, 6, 1)
+    spark.createDataFrame([(1, at, line)], "seq BIGINT, received_at TIMESTAMP, value STRING").write.parquet(f"{tmp_path}/raw_app_logs.parquet")
+    spark.createDataFrame([(1, "s.shop.t", '{"id":1}', change, at)], "seq BIGINT, topic STRING, msg_key STRING, value STRING, captured_at TIMESTAMP").write.parquet(
+        f"{tmp_path}/binlog_feed.parquet")
+    found = job(spark, str(tmp_path))
+    assert found.count() > 0
+    # The result comes from what the job kept, so none of its steps goes back to the table.
+    assert not [name for name in found.inputFiles() if str(tmp_path) in name]
