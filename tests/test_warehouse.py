@@ -350,7 +350,7 @@ def test_busy_keys_are_reduced_before_windows(spark, root):
     assert "Aggregate [mid" in plan[windows:]  # the window reads what an aggregate by device and span gives
 
 
-@pytest.mark.parametrize("job", [P.visitor_identities, P.search_phrase_stats_job])
+@pytest.mark.parametrize("job", [P.visitor_identities, P.search_phrase_stats_job, P.change_loss_audit_job])
 def test_lines_and_messages_are_parsed_once(spark, tmp_path, job):
     # A log line and a change made up for this test.
     line = json.dumps({"common": {"mid": "m", "uid": "1"}, "page": {"page_id": "search", "item_type": "keyword", "item": "tea"}})
