@@ -103,8 +103,7 @@ def topic_sink(spark: SparkSession, root: str) -> DataFrame:
 
     Returns, per topic and value text, how many rows the destinations hold.
     """
-    written = log_cleaning_job(spark, root)
-    return written.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("count"))
+    return L.count_texts(log_cleaning_job(spark, root))
 
 
 def _captured(spark: SparkSession, root: str, name: str, jobs: list[CaptureJob]) -> DataFrame:

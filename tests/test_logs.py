@@ -473,3 +473,15 @@ def test_page_ids_and_items_come_from_objects(spark, tmp_path):
     assert {r.page_id for r in P.log_display_typed(spark, root).collect()} == {None}
     assert [(r.page_id, r.moves) for r in P.page_transitions_by_day(spark, root).collect()] == [("yes", 1)]
     assert [(r.rank, r.item) for r in P.top_display_items(spark, root).collect()] == [(1, "7")]
+
+
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_only_repeated_texts_are_grouped(spark, broadcast_limit):
+    # Made-up texts: 500 that occur once, one that is sent again 300 times, and a few missing ones.
+    texts = [("a", f"text {n}") for n in range(500)] + [("a", "resent")] * 300 + [("b", "resent"), ("a", None), ("b", None), ("b", None), ("b", "")]
+    counted = L.count_texts(spark.createDataFrame(texts, "topic STRING, value STRING"), broadcast_limit)
+    rows = [tuple(r) for r in counted.collect()]
+    assert len(rows) == len(set(texts)) and {(topic, value): n for topic, value, n in rows} == Counter(texts)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    single, grouped = plan.split("LeftAnti")[0], plan.split("LeftAnti")[1]
+    assert "Aggregate" not in single and grouped.index("Aggregate [topic") < grouped.index("LeftSemi")
