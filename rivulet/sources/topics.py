@@ -58,17 +58,21 @@ FILE_ROWS = 50_000
 
 
 def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_rows: int = SEGMENT_ROWS) -> list[tuple]:
-    """``(low, high)`` ranges of the whole number ``key`` (default: ``seq``) that cut ``df`` into segments.
+    """``(low, high)`` ranges of the whole number ``key`` (default: ``seq``) that cut ``df`` into segments of about equal size.
 
-    There are ``least`` segments, or more when they would hold over ``most_rows`` rows on average.
-    One pass over a single column finds them. ``None`` leaves a side open.
+    There are ``least`` segments, or as many as keep each below ``most_rows`` rows. They are cut by rank, so busy hours and
+    gaps in the numbers make no segment larger; only rows of one and the same key stay together.
+    ``None`` leaves a side open.
     """
-    key = F.col("seq") if key is None else key
-    first, last, rows = df.agg(F.min(key), F.max(key), F.count("*")).first()
+    value = F.col("seq") if key is None else key
+    first, rows = df.agg(F.min(value), F.count("*")).first()
     if not rows:
         return [(None, None)]
-    segments = max(least, -(-rows // most_rows))
-    edges = [None, *sorted({first + (last - first) * i // segments for i in range(1, segments)}), None]
+    # A twentieth is left for the error of the ranks, which is at most a hundredth of a segment on each side.
+    segments = max(least, -(-rows * 20 // (most_rows * 19)))
+    shares = [i / segments for i in range(1, segments)]
+    cuts = df.agg(F.percentile_approx(value, shares, max(10_000, 100 * segments))).first()[0] if shares else []
+    edges = [None, *sorted({cut for cut in cuts or [] if cut > first}), None]
     return list(zip(edges[:-1], edges[1:]))
 
 
