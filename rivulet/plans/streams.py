@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import object_member_text
@@ -40,7 +40,7 @@ from rivulet.workspace import run_folder
 SEGMENTS = 3
 
 
-def _in_runs(table: DataFrame, topic: str, run: Callable[[DataFrame], object], key: Column | None = None) -> None:
+def _in_runs(table: DataFrame, topic: str, run: Callable[[DataFrame], object], key: str = "seq") -> None:
     """Land ``table`` in order of ``key``, segment by segment, calling ``run`` with the stream after each.
 
     Each call starts the job from its checkpoint, takes what was landed since the last
@@ -94,7 +94,7 @@ def log_topics_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "log_topics_job")
     sink = FolderSink(f"{folder}/topics", CLEANED_SCHEMA)
     job = LogCleaningJob(sink, f"{folder}/visitor_state", order=DELIVERY)
-    _in_runs(table, f"{folder}/ods_base_log", lambda stream: job.run(stream, f"{folder}/checkpoint"), F.unix_micros("received_at"))
+    _in_runs(table, f"{folder}/ods_base_log", lambda stream: job.run(stream, f"{folder}/checkpoint"), "received_at")
     return sink.read(spark).select("topic", "seq", "pos", "value")
 
 

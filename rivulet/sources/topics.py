@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from rivulet.sources.tables import file_number
 from rivulet.workspace import read_if_present
@@ -57,14 +58,15 @@ SEGMENT_ROWS = 2_000_000
 FILE_ROWS = 50_000
 
 
-def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_rows: int = SEGMENT_ROWS) -> list[tuple]:
-    """``(low, high)`` ranges of the whole number ``key`` (default: ``seq``) that cut ``df`` into segments of about equal size.
+def segment_bounds(df: DataFrame, least: int, key: str = "seq", most_rows: int = SEGMENT_ROWS) -> list[tuple]:
+    """``(low, high)`` ranges of the column ``key`` that cut ``df`` into segments of about equal size.
 
-    There are ``least`` segments, or as many as keep each below ``most_rows`` rows. They are cut by rank, so busy hours and
+    ``key`` is a whole number or a timestamp, whose bounds are epoch microseconds. There are ``least``
+    segments, or as many as keep each below ``most_rows`` rows. They are cut by rank, so busy hours and
     gaps in the numbers make no segment larger; only rows of one and the same key stay together.
     ``None`` leaves a side open.
     """
-    value = F.col("seq") if key is None else key
+    value = F.unix_micros(key) if _is_time(df, key) else F.col(key)
     first, rows = df.agg(F.min(value), F.count("*")).first()
     if not rows:
         return [(None, None)]
@@ -76,18 +78,23 @@ def segment_bounds(df: DataFrame, least: int, key: Column | None = None, most_ro
     return list(zip(edges[:-1], edges[1:]))
 
 
-def land_segment(df: DataFrame, path: str, low: int | None, high: int | None, key: Column | None = None) -> None:
+def _is_time(df: DataFrame, key: str) -> bool:
+    return isinstance(df.schema[key].dataType, TimestampType)
+
+
+def land_segment(df: DataFrame, path: str, low: int | None, high: int | None, key: str = "seq") -> None:
     """Append the rows with ``low <= key < high`` to a topic folder.
 
     One write per segment, with the DataFrame's own parallelism, into files of at most
     ``FILE_ROWS`` rows. The file source takes files oldest first, so segments landed one after
-    another are replayed in order.
+    another are replayed in order. The column itself is compared, so that the scan skips files and
+    row groups outside the segment.
     """
-    key = F.col("seq") if key is None else key
+    bound = (lambda edge: F.timestamp_micros(F.lit(edge))) if _is_time(df, key) else F.lit
     if low is not None:
-        df = df.where(key >= low)
+        df = df.where(F.col(key) >= bound(low))
     if high is not None:
-        df = df.where(key < high)
+        df = df.where(F.col(key) < bound(high))
     df.write.mode("append").option("maxRecordsPerFile", FILE_ROWS).parquet(path)
 
 
